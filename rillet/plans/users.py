@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet.operators.aggregate import upsert_latest
-from rillet.operators.records import bad_user_lines, delimited_to_rows, valid_user_lines
+from rillet.operators.records import bad_user_lines, delimited_to_rows, rows_to_json, valid_user_lines
 from rillet.session import work_dir
 from rillet.sinks.changelog import all_rows, batch_writer
 from rillet.sources.files import read_table, stream_table
@@ -116,3 +116,64 @@ def user_upsert_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
     q = start_user_upsert_job(spark, table(data_dir, "user_lines"), f"{base}/out", f"{base}/checkpoint")
     q.awaitTermination()
     return read_user_table(spark, f"{base}/out", read_table(spark, table(data_dir, "user_accounts")))
+
+
+def rows_to_json_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``user_accounts`` rows as JSON objects with fields id, name, age, updated_at."""
+    accounts = read_table(spark, table(data_dir, "user_accounts"))
+    return rows_to_json(accounts, ["id", "name", "age", "updated_at"], keep=("id",))
+
+
+# DuckDB statements over the same tables, stating what the queries return.
+_PARSED_LINES = """
+WITH parts AS (
+    SELECT seq, value,
+           CASE WHEN regexp_full_match(value, ',+') THEN CAST([] AS VARCHAR[])
+                ELSE string_split(regexp_replace(value, ',+$', ''), ',') END AS f
+    FROM user_lines
+), parsed AS (
+    SELECT seq, value,
+           CASE WHEN len(f) >= 3 AND regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS id,
+           f[2] AS name,
+           CASE WHEN len(f) >= 3 AND regexp_full_match(f[3], '[+-]?[0-9]+') THEN TRY_CAST(f[3] AS INTEGER) END AS age
+    FROM parts
+), lines AS (
+    SELECT seq, value, id, name, age, (id IS NOT NULL AND age IS NOT NULL) AS good FROM parsed
+)"""
+
+DELIMITED_TO_ROWS_SQL = _PARSED_LINES + """
+SELECT seq, CASE WHEN good THEN id END AS id, CASE WHEN good THEN name END AS name,
+       CASE WHEN good THEN age END AS age, NOT good AS bad
+FROM lines
+"""
+
+USER_LINES_QUARANTINE_SQL = _PARSED_LINES + """
+SELECT seq, value FROM lines WHERE NOT good
+"""
+
+UPSERT_LATEST_SQL = _PARSED_LINES + """
+SELECT id, arg_max(name, seq) AS name, arg_max(age, seq) AS age, max(seq) AS seq
+FROM lines WHERE good GROUP BY id
+"""
+
+USER_UPSERT_REPORT_SQL = _PARSED_LINES + """
+, latest AS (
+    SELECT id, count(*) AS lines, arg_max(name, seq) AS name, arg_max(age, seq) AS age
+    FROM lines WHERE good GROUP BY id
+)
+SELECT l.id, CAST(l.lines AS BIGINT) AS lines,
+       CASE WHEN a.id IS NULL THEN 'insert'
+            WHEN l.name = a.name AND l.age = a.age THEN 'same'
+            ELSE 'update' END AS action
+FROM latest l LEFT JOIN user_accounts a ON l.id = a.id
+"""
+
+USER_UPSERT_JOB_SQL = _PARSED_LINES + """
+, latest AS (
+    SELECT id, arg_max(name, seq) AS name, arg_max(age, seq) AS age
+    FROM lines WHERE good GROUP BY id
+)
+SELECT id, name, age FROM latest
+UNION ALL
+SELECT id, name, age FROM user_accounts a WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.id = a.id)
+"""

@@ -14,7 +14,7 @@ from rillet.operators.aggregate import running_count, word_count
 from rillet.operators.records import tokenize
 from rillet.session import work_dir
 from rillet.sinks.changelog import all_rows, batch_writer, latest_per_key
-from rillet.sources.files import read_table, stream_table
+from rillet.sources.files import read_table, read_text_lines, stream_table
 from rillet.streaming.running_total import running_totals_stream
 
 
@@ -87,3 +87,46 @@ def word_count_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
     q = start_word_count_job(spark, table(data_dir, "feed_lines"), f"{base}/out", f"{base}/checkpoint")
     q.awaitTermination()
     return read_word_totals(spark, f"{base}/out")
+
+
+def start_text_line_source(spark: SparkSession, folder: str, output_path: str, checkpoint: str,
+                           available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Watch a folder of ``<seq>,<value>`` text lines and write ``(seq, value)``
+    rows to Parquet, exactly once through the file sink's commit log."""
+    rows = read_text_lines(spark, folder, leading_seq=True, streaming=True,
+                           max_files_per_trigger=max_files_per_trigger)
+    writer = (rows.writeStream.format("parquet").option("path", output_path)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+# DuckDB statements over the same tables, stating what the queries return.
+_TOKEN_LISTS = """
+WITH lines AS (
+    SELECT seq,
+           CASE WHEN regexp_full_match(value, ',+') THEN CAST([] AS VARCHAR[])
+                ELSE string_split(regexp_replace(value, ',+$', ''), ',') END AS toks
+    FROM feed_lines
+)"""
+
+TOKENIZE_SQL = _TOKEN_LISTS + """
+SELECT seq, CAST(generate_subscripts(toks, 1) AS INTEGER) AS pos, unnest(toks) AS token, CAST(1 AS INTEGER) AS n
+FROM lines
+"""
+
+WORD_COUNT_SQL = _TOKEN_LISTS + """
+SELECT token AS word, CAST(count(*) AS BIGINT) AS cnt
+FROM (SELECT unnest(toks) AS token FROM lines)
+GROUP BY token
+"""
+
+RUNNING_TOTALS_SQL = _TOKEN_LISTS + """
+, occ AS (
+    SELECT seq, CAST(generate_subscripts(toks, 1) AS INTEGER) AS pos, unnest(toks) AS word FROM lines
+)
+SELECT seq, pos, word, CAST(row_number() OVER (PARTITION BY word ORDER BY seq, pos) AS BIGINT) AS total
+FROM occ
+"""
+
+TEXT_LINES_SQL = "SELECT seq, value FROM feed_lines"

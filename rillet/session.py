@@ -7,20 +7,26 @@ from the session and never replaced by a machine-local one.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder named by the session.
+
+    On a cluster it must be configured (``spark.checkpoint.dir``).  Only a
+    local-mode session without one gets a new folder of its own, since
+    there every task runs on this machine.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for checkpoints"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for checkpoints")
+        root = tempfile.mkdtemp(prefix="rillet-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
@@ -85,3 +91,22 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def read_lines(spark: SparkSession, path: str) -> list[str]:
+    """Lines of a small marker or manifest file; empty when it is absent."""
+    fs, hpath, jvm = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    stream = fs.open(hpath)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        out = []
+        line = reader.readLine()
+        while line is not None:
+            if line:
+                out.append(line)
+            line = reader.readLine()
+        return out
+    finally:
+        stream.close()
