@@ -242,3 +242,126 @@ def start_change_publisher(spark: SparkSession, changes_path: str, checkpoint: s
     changes = stream_table(spark, changes_path, max_files_per_trigger=max_files_per_trigger)
     writer = topic_messages(changes, zone).writeStream.format(sink_format).options(**(sink_options or {}))
     return _start(writer, checkpoint, available_now, "3 seconds")
+
+
+# DuckDB statements over the same tables, stating what the queries return.
+_IMAGE_FIELDS = ["order_id", "customer_id", "item", "qty", "amount", "status", "order_date", "created_at",
+                 "updated_at", "paid_at", "synced_ns", "slot_us", "note"]
+
+
+def _duck_floor_div(x: str, d: int) -> str:
+    return f"(({x}) - ((({x}) % {d}) + {d}) % {d}) // {d}"
+
+
+def _duck_time_text(expr: str, field: str) -> str:
+    """DuckDB text of one image field, rendered as the capture job renders it."""
+    fmt = "'%Y-%m-%d %H:%M:%S'"
+    if field == "order_date":
+        return f"strftime(DATE '1970-01-01' + CAST({expr} AS INTEGER), '%Y-%m-%d')"
+    if field == "created_at":
+        return f"strftime(make_timestamp(CAST({_duck_floor_div(expr, 1000)} AS BIGINT) * 1000000), {fmt})"
+    if field == "updated_at":
+        return f"strftime(make_timestamp(CAST({_duck_floor_div(expr, 1000000)} AS BIGINT) * 1000000), {fmt})"
+    if field == "synced_ns":
+        return f"strftime(make_timestamp(CAST({_duck_floor_div(expr, 1000000000)} AS BIGINT) * 1000000), {fmt})"
+    if field == "paid_at":
+        return (f"CASE WHEN regexp_full_match({expr}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:"
+                f"[0-9]{{2}}(\\.[0-9]+)?Z') THEN strftime(timezone('Asia/Shanghai', "
+                f"timezone('UTC', strptime(substr({expr}, 1, 19), '%Y-%m-%dT%H:%M:%S'))), {fmt}) END")
+    return expr
+
+
+def _duck_image_columns(image: str, prefix: str, normalize: bool) -> str:
+    cols = []
+    for f in _IMAGE_FIELDS:
+        expr = f"({image}).{f}"
+        cols.append(f"{_duck_time_text(expr, f) if normalize else expr} AS {prefix}{f}")
+    return ", ".join(cols)
+
+
+_LIVE = "live AS (SELECT * FROM order_changes WHERE value IS NOT NULL)"
+_DATA = "CASE WHEN value.op IN ('c', 'r', 'u') THEN value.after WHEN value.op = 'd' THEN value.before END"
+
+CDC_FILTER_TABLES_SQL = f"""
+WITH {_LIVE}
+SELECT lsn, value.source.db AS db, value.source."table" AS "table", value.op AS op FROM live
+WHERE regexp_full_match(value.source.db, '(shop_east)|(shop_west)')
+  AND regexp_full_match(value.source.db || '.' || value.source."table", '(shop_east\\.orders_[01])|(shop_west\\..*)')
+"""
+
+CDC_FLATTEN_SQL = f"""
+WITH {_LIVE}, flat AS (SELECT lsn, key.order_id AS pk, value.op AS op, value.source."table" AS "table",
+                             value.source.db AS db, value.source.ts_ms AS ts, {_DATA} AS data FROM live)
+SELECT lsn, pk, op, "table", db, ts, data IS NOT NULL AS has_data, {_duck_image_columns("data", "data_", False)}
+FROM flat
+"""
+
+CDC_NORMALIZE_TEMPORALS_SQL = f"""
+WITH {_LIVE}
+SELECT lsn, {_duck_time_text("value.after.order_date", "order_date")} AS order_date,
+       {_duck_time_text("value.after.created_at", "created_at")} AS created_at,
+       {_duck_time_text("value.after.updated_at", "updated_at")} AS updated_at,
+       {_duck_time_text("value.after.paid_at", "paid_at")} AS paid_at,
+       {_duck_time_text("value.after.synced_ns", "synced_ns")} AS synced_ns,
+       value.after.slot_us AS slot_us
+FROM live WHERE value.after IS NOT NULL
+"""
+
+CDC_CHANGE_COUNTS_SQL = f"""
+WITH {_LIVE}
+SELECT value.source.db AS db, value.source."table" AS "table", value.op AS op,
+       strftime(epoch_ms(value.source.ts_ms), '%Y%m%d%H') AS hour, CAST(count(DISTINCT lsn) AS BIGINT) AS changes
+FROM live GROUP BY 1, 2, 3, 4
+"""
+
+SOURCE_CDC_SNAPSHOT_SQL = """
+SELECT order_id, 'r' AS op, db_name AS db, table_name AS "table", customer_id, item, qty, amount, status,
+       order_date, created_at, updated_at, paid_at, synced_ns, slot_us, note
+FROM shop_orders
+WHERE regexp_full_match(db_name, '(shop_.*)') AND regexp_full_match(db_name || '.' || table_name, '(.*)')
+"""
+
+SOURCE_CDC_CHANGES_SQL = f"""
+WITH {_LIVE}
+SELECT lsn, key.order_id AS order_id, value.op AS op, value.source.db AS db, value.source."table" AS "table",
+       value.source.ts_ms AS source_ts_ms, value.ts_ms AS ts_ms,
+       value.before IS NOT NULL AS has_before, {_duck_image_columns("value.before", "before_", False)},
+       value.after IS NOT NULL AS has_after, {_duck_image_columns("value.after", "after_", False)}
+FROM live
+"""
+
+_SNAPSHOT_IMAGE = "{" + ", ".join(f"'{f}': {f}" for f in _IMAGE_FIELDS) + "}"
+
+CDC_CAPTURE_JOB_SQL = f"""
+WITH {_LIVE}, records AS (
+    SELECT order_id AS pk, 'r' AS op, table_name AS "table", CAST(NULL AS BIGINT) AS ts, {_SNAPSHOT_IMAGE} AS data
+    FROM shop_orders WHERE regexp_full_match(db_name, '(shop_.*)')
+    UNION ALL
+    SELECT key.order_id, value.op, value.source."table", value.source.ts_ms, {_DATA}
+    FROM live WHERE regexp_full_match(value.source.db, '(shop_.*)')
+)
+SELECT pk, op, "table", ts, data IS NOT NULL AS has_data, {_duck_image_columns("data", "data_", True)}
+FROM records
+"""
+
+CDC_MIRROR_JOB_SQL = f"""
+WITH live AS (
+    SELECT * FROM order_changes WHERE value IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY lsn ORDER BY lsn) = 1
+), events AS (
+    SELECT order_id, CAST(NULL AS BIGINT) AS lsn, false AS deleted, db_name, table_name, {_SNAPSHOT_IMAGE} AS img
+    FROM shop_orders
+    UNION ALL
+    SELECT key.order_id, lsn, value.op = 'd', value.source.db, value.source."table", value.after
+    FROM live WHERE value.op = 'd' OR (value.op IN ('c', 'r', 'u') AND value.after IS NOT NULL)
+), last AS (
+    SELECT * FROM events QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY lsn DESC NULLS LAST) = 1
+), truncated AS (
+    SELECT value.source.db AS db_name, value.source."table" AS table_name, max(lsn) AS at_lsn
+    FROM live WHERE value.op = 't' GROUP BY 1, 2
+)
+SELECT l.order_id, l.db_name, l.table_name,
+       {", ".join(f"l.img.{f} AS {f}" for f in _IMAGE_FIELDS if f != "order_id")}
+FROM last l LEFT JOIN truncated t ON l.db_name = t.db_name AND l.table_name = t.table_name
+WHERE NOT l.deleted AND (t.at_lsn IS NULL OR (l.lsn IS NOT NULL AND l.lsn > t.at_lsn))
+"""

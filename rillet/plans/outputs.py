@@ -77,3 +77,15 @@ def sink_text_rolling_query(spark: SparkSession, data_dir: str) -> DataFrame:
     q.awaitTermination()
     return file_sinks.read_text_buckets(spark, f"{base}/out")
 
+
+
+# DuckDB statements over the same tables, stating what the queries return.
+TIME_BUCKET_SQL = "SELECT seq, strftime(arrived, '%Y%m%d%H') AS bucket FROM feed_lines"
+
+SINK_JSONL_SQL = "SELECT id, name, age, updated_at FROM user_accounts"
+
+SINK_BUCKETED_ORDERS_SQL = """
+SELECT *, strftime(epoch_ms(created_at), '%Y%m%d%H') AS bucket FROM shop_orders
+"""
+
+SINK_TEXT_ROLLING_SQL = "SELECT strftime(arrived, '%Y%m%d%H') AS bucket, value AS line FROM feed_lines"

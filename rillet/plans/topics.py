@@ -114,3 +114,94 @@ def hourly_course_revenue_query(spark: SparkSession, data_dir: str) -> DataFrame
 def course_json_quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Course-topic records that are not valid course-order messages."""
     return bad_course_messages(course_records(spark, data_dir))
+
+
+# DuckDB statements over the same tables, stating what the queries return.
+# ``duck_course_parse`` builds the shared parsing step: a record is good
+# when its text is one JSON object whose present, non-null fields convert.
+def duck_course_parse(source: str, fields: list[tuple[str, str, object]] = COURSE_FIELDS,
+                      keep: str = 'topic, "partition", "offset", "timestamp"') -> str:
+    duck_types = {"int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE", "string": "VARCHAR"}
+    conv = ",\n           ".join(
+        f"TRY_CAST(json_extract_string(j, '$.{n}') AS {duck_types[t]}) AS c_{n}, "
+        f"coalesce(json_type(json_extract(j, '$.{n}')) <> 'NULL', false) AS p_{n}"
+        for n, t, _ in fields
+    )
+    good = " AND ".join(f"NOT (p_{n} AND c_{n} IS NULL)" for n, _, _ in fields)
+    typed = ", ".join(
+        f"CASE WHEN good THEN {f'coalesce(c_{n}, {d})' if d is not None else f'c_{n}'} END AS {n}"
+        for n, _, d in fields
+    )
+    return f"""
+src AS (SELECT {keep}, decode(value) AS txt FROM {source}),
+valid AS (SELECT *, CASE WHEN json_valid(txt) THEN txt END AS j FROM src),
+conv AS (
+    SELECT {keep}, txt, coalesce(json_type(j) = 'OBJECT', false) AS is_obj,
+           {conv}
+    FROM valid
+),
+checked AS (SELECT *, is_obj AND {good} AS good FROM conv),
+parsed AS (SELECT {keep}, txt, good, {typed} FROM checked)"""
+
+
+COURSE_RECORDS_SQL = """
+records AS (
+    SELECT * FROM course_events WHERE topic = 'course-orders'
+    QUALIFY row_number() OVER (PARTITION BY "partition", "offset" ORDER BY "timestamp") = 1
+)"""
+
+SOURCE_KAFKA_VALUES_SQL = "WITH" + COURSE_RECORDS_SQL + """
+SELECT "partition", "offset", decode(value) AS value FROM records
+"""
+
+SOURCE_KAFKA_FROM_TIMESTAMP_SQL = "WITH" + COURSE_RECORDS_SQL + """,
+starts AS (
+    SELECT "partition", min("offset") AS start FROM records
+    WHERE epoch_ms("timestamp") >= 1773532800000 GROUP BY "partition"
+)
+SELECT r."partition", r."offset", r."timestamp", decode(r.value) AS value
+FROM records r JOIN starts s ON r."partition" = s."partition" AND r."offset" >= s.start
+"""
+
+TOPIC_OFFSET_RANGES_SQL = """
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset,
+       CAST(count(DISTINCT "offset") AS BIGINT) AS records,
+       min("timestamp") AS first_time, max("timestamp") AS last_time
+FROM course_events GROUP BY topic, "partition"
+"""
+
+JSON_TO_ROWS_SQL = "WITH" + duck_course_parse("course_events WHERE value IS NOT NULL") + """
+SELECT topic, "partition", "offset", categoryId, description, id, ip, name, money, os, status, ts, NOT good AS bad
+FROM parsed
+"""
+
+COUNT_BY_JSON_FIELD_SQL = """
+WITH src AS (SELECT decode(value) AS txt FROM course_events WHERE value IS NOT NULL),
+valid AS (SELECT CASE WHEN json_valid(txt) THEN txt END AS j FROM src)
+SELECT CASE WHEN coalesce(json_type(j) = 'OBJECT', false) THEN json_extract_string(j, '$.os') END AS os,
+       CAST(count(*) AS BIGINT) AS cnt
+FROM valid GROUP BY 1
+"""
+
+KAFKA_DEDUP_REPLAYS_SQL = "WITH" + COURSE_RECORDS_SQL + """
+SELECT "partition", "offset", decode(value) AS value FROM records WHERE value IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY key, value ORDER BY "timestamp", "partition", "offset") = 1
+"""
+
+LATE_COURSE_ORDERS_SQL = "WITH" + COURSE_RECORDS_SQL + "," + duck_course_parse(
+    "records WHERE value IS NOT NULL", [("ts", "bigint", None)], keep='"partition", "offset", "timestamp"') + """
+SELECT "partition", "offset", c_ts AS ts, epoch_ms("timestamp") - c_ts AS lag_ms
+FROM checked WHERE is_obj AND c_ts IS NOT NULL AND epoch_ms("timestamp") - c_ts > 5000
+"""
+
+HOURLY_COURSE_REVENUE_SQL = "WITH" + COURSE_RECORDS_SQL + "," + duck_course_parse(
+    "records WHERE value IS NOT NULL", REVENUE_FIELDS, keep='"partition", "offset"') + """
+SELECT strftime(epoch_ms(ts), '%Y%m%d%H') AS hour, categoryId, CAST(count(*) AS BIGINT) AS orders,
+       sum(money) AS revenue
+FROM parsed WHERE good AND ts IS NOT NULL GROUP BY 1, 2
+"""
+
+COURSE_JSON_QUARANTINE_SQL = "WITH" + COURSE_RECORDS_SQL + "," + duck_course_parse(
+    "records WHERE value IS NOT NULL", keep='"partition", "offset"') + """
+SELECT "partition", "offset", txt AS value FROM parsed WHERE NOT good
+"""

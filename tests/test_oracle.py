@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_matches_sql
-from rillet.plans import users, words
+from rillet.plans import cdc, courses, outputs, topics, users, words
 
 CASES = [
     ("word_count", words.word_count_query, words.WORD_COUNT_SQL),
@@ -24,3 +24,63 @@ CASES = [
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_query_matches_sql(spark, sf_dir, name, query, sql):
     assert_matches_sql(query(spark, sf_dir), sf_dir, sql)
+
+
+TOPIC_CASES = [
+    ("source_kafka_values", topics.source_kafka_values_query, topics.SOURCE_KAFKA_VALUES_SQL),
+    ("source_kafka_from_timestamp", topics.source_kafka_from_timestamp_query,
+     topics.SOURCE_KAFKA_FROM_TIMESTAMP_SQL),
+    ("topic_offset_ranges", topics.topic_offset_ranges_query, topics.TOPIC_OFFSET_RANGES_SQL),
+    ("json_to_rows", topics.json_to_rows_query, topics.JSON_TO_ROWS_SQL),
+    ("count_by_json_field", topics.count_by_json_field_query, topics.COUNT_BY_JSON_FIELD_SQL),
+    ("kafka_dedup_replays", topics.kafka_dedup_replays_query, topics.KAFKA_DEDUP_REPLAYS_SQL),
+    ("late_course_orders", topics.late_course_orders_query, topics.LATE_COURSE_ORDERS_SQL),
+    ("hourly_course_revenue", topics.hourly_course_revenue_query, topics.HOURLY_COURSE_REVENUE_SQL),
+    ("course_json_quarantine", topics.course_json_quarantine_rows, topics.COURSE_JSON_QUARANTINE_SQL),
+]
+
+
+@pytest.mark.parametrize("name,query,sql", TOPIC_CASES, ids=[c[0] for c in TOPIC_CASES])
+def test_topic_query_matches_sql(spark, sf_dir, name, query, sql):
+    assert_matches_sql(query(spark, sf_dir), sf_dir, sql)
+
+
+CDC_CASES = [
+    ("cdc_filter_tables", cdc.cdc_filter_tables_query, cdc.CDC_FILTER_TABLES_SQL),
+    ("cdc_flatten", cdc.cdc_flatten_query, cdc.CDC_FLATTEN_SQL),
+    ("cdc_normalize_temporals", cdc.cdc_normalize_temporals_query, cdc.CDC_NORMALIZE_TEMPORALS_SQL),
+    ("cdc_change_counts", cdc.cdc_change_counts_query, cdc.CDC_CHANGE_COUNTS_SQL),
+    ("source_cdc_snapshot", cdc.source_cdc_snapshot_query, cdc.SOURCE_CDC_SNAPSHOT_SQL),
+    ("source_cdc_changes", cdc.source_cdc_changes_query, cdc.SOURCE_CDC_CHANGES_SQL),
+    ("cdc_capture_job", cdc.cdc_capture_job_query, cdc.CDC_CAPTURE_JOB_SQL),
+    ("cdc_mirror_job", cdc.cdc_mirror_job_query, cdc.CDC_MIRROR_JOB_SQL),
+]
+
+
+@pytest.mark.parametrize("name,query,sql", CDC_CASES, ids=[c[0] for c in CDC_CASES])
+def test_cdc_query_matches_sql(spark, sf_dir, name, query, sql):
+    assert_matches_sql(query(spark, sf_dir), sf_dir, sql)
+
+
+OUTPUT_CASES = [
+    ("generate_courses", courses.generate_courses_query, courses.GENERATE_COURSES_SQL),
+    ("assign_ipv4", courses.assign_ipv4_query, courses.ASSIGN_IPV4_SQL),
+    ("course_export_jsonl", courses.course_export_jsonl_query, courses.GENERATE_COURSES_SQL),
+    ("course_landing_job", courses.course_landing_job_query, courses.COURSE_LANDING_SQL),
+    ("course_landing_parquet_job", courses.course_landing_parquet_job_query, courses.COURSE_LANDING_SQL),
+    ("course_landing_text_job", courses.course_landing_text_job_query, courses.COURSE_LANDING_TEXT_SQL),
+    ("course_json_quarantine", courses.course_json_quarantine_query, topics.COURSE_JSON_QUARANTINE_SQL),
+    ("course_topic_count_job", courses.course_topic_count_job_query, courses.COURSE_TOPIC_COUNT_SQL),
+    ("stream_watermark", courses.stream_watermark_query, courses.STREAM_WATERMARK_SQL),
+    ("time_bucket", outputs.time_bucket_query, outputs.TIME_BUCKET_SQL),
+    ("sink_jsonl", outputs.sink_jsonl_query, outputs.SINK_JSONL_SQL),
+    ("sink_parquet", outputs.sink_parquet_query, outputs.SINK_BUCKETED_ORDERS_SQL),
+    ("sink_orc", outputs.sink_orc_query, outputs.SINK_BUCKETED_ORDERS_SQL),
+    ("sink_orc_positional", outputs.sink_orc_positional_query, outputs.SINK_BUCKETED_ORDERS_SQL),
+    ("sink_text_rolling", outputs.sink_text_rolling_query, outputs.SINK_TEXT_ROLLING_SQL),
+]
+
+
+@pytest.mark.parametrize("name,query,sql", OUTPUT_CASES, ids=[c[0] for c in OUTPUT_CASES])
+def test_output_query_matches_sql(spark, sf_dir, name, query, sql):
+    assert_matches_sql(query(spark, sf_dir), sf_dir, sql)
