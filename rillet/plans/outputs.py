@@ -42,7 +42,8 @@ def _bucketed_orders(spark: SparkSession, data_dir: str, fmt: str, positional: b
     rows = file_sinks.with_bucket(stream_table(spark, path), "created_at", unit="ms")
     if positional:
         rows = file_sinks.positional_names(rows)
-    q = file_sinks.start_bucketed_stream(rows, fmt, f"{base}/out", f"{base}/checkpoint")
+    q = file_sinks.start_bucketed_stream(rows, fmt, f"{base}/out", f"{base}/checkpoint",
+                                         salt_cols=[rows.columns[0]])
     q.awaitTermination()
     if positional:
         from pyspark.sql.types import StructField, StructType

@@ -9,12 +9,18 @@ arrives in no particular order and possibly in several Arrow chunks.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+# The state function runs in executor Python workers; shipping this module
+# by value means workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 OUTPUT_SCHEMA = "seq long, pos int, word string, total long"
 STATE_SCHEMA = "total long"
 
