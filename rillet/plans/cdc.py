@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet.operators import cdc
+from rillet.operators.records import rows_to_string_json
 from rillet.session import exists, work_dir
 from rillet.sinks.changelog import all_rows, batch_writer
 from rillet.sources import kafka
@@ -50,6 +51,12 @@ def cdc_filter_tables_query(spark: SparkSession, data_dir: str,
                        v["op"].alias("op"))
 
 
+def rows_to_string_json_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every captured row as a JSON object of string values keyed by column label."""
+    rows = read_table(spark, table(data_dir, "shop_orders"))
+    return rows_to_string_json(rows, keep=(ORDER_KEY,))
+
+
 def flat_changes(changes: DataFrame) -> DataFrame:
     """Flattened changes with ``has_data`` and ``data_*`` columns."""
     return cdc.expand(cdc.flatten(cdc.live_changes(changes), ORDER_KEY), "data", "data_", flag="has_data")

@@ -177,3 +177,7 @@ SELECT id, name, age FROM latest
 UNION ALL
 SELECT id, name, age FROM user_accounts a WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.id = a.id)
 """
+
+VALID_USER_LINES_SQL = _PARSED_LINES + """
+SELECT seq, id, name, age FROM lines WHERE good
+"""
