@@ -43,6 +43,15 @@ def sf_dir() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def any_dir(request) -> str:
+    """The regular tables and the small copy with nulls and repeated keys."""
+    path = os.path.join(data_root(), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"{path} is missing")
+    return path
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(data_root(), "sf0.001")

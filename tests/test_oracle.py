@@ -22,8 +22,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_query_matches_sql(spark, sf_dir, name, query, sql):
-    assert_matches_sql(query(spark, sf_dir), sf_dir, sql)
+def test_query_matches_sql(spark, any_dir, name, query, sql):
+    assert_matches_sql(query(spark, any_dir), any_dir, sql)
 
 
 TOPIC_CASES = [
@@ -41,8 +41,8 @@ TOPIC_CASES = [
 
 
 @pytest.mark.parametrize("name,query,sql", TOPIC_CASES, ids=[c[0] for c in TOPIC_CASES])
-def test_topic_query_matches_sql(spark, sf_dir, name, query, sql):
-    assert_matches_sql(query(spark, sf_dir), sf_dir, sql)
+def test_topic_query_matches_sql(spark, any_dir, name, query, sql):
+    assert_matches_sql(query(spark, any_dir), any_dir, sql)
 
 
 CDC_CASES = [
@@ -58,8 +58,8 @@ CDC_CASES = [
 
 
 @pytest.mark.parametrize("name,query,sql", CDC_CASES, ids=[c[0] for c in CDC_CASES])
-def test_cdc_query_matches_sql(spark, sf_dir, name, query, sql):
-    assert_matches_sql(query(spark, sf_dir), sf_dir, sql)
+def test_cdc_query_matches_sql(spark, any_dir, name, query, sql):
+    assert_matches_sql(query(spark, any_dir), any_dir, sql)
 
 
 OUTPUT_CASES = [
@@ -82,5 +82,5 @@ OUTPUT_CASES = [
 
 
 @pytest.mark.parametrize("name,query,sql", OUTPUT_CASES, ids=[c[0] for c in OUTPUT_CASES])
-def test_output_query_matches_sql(spark, sf_dir, name, query, sql):
-    assert_matches_sql(query(spark, sf_dir), sf_dir, sql)
+def test_output_query_matches_sql(spark, any_dir, name, query, sql):
+    assert_matches_sql(query(spark, any_dir), any_dir, sql)
