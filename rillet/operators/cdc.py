@@ -202,3 +202,62 @@ def normalize_schema(schema: StructType, encodings: dict[str, str]) -> StructTyp
     return StructType([
         StructField(f.name, StringType(), True) if f.name in encodings else f for f in schema.fields
     ])
+
+
+def _unwrap(message: Column) -> Column:
+    """The payload of a ``{schema, payload}`` message, or the message itself."""
+    has_both = F.try_variant_get(message, "$.schema", "variant").isNotNull() & \
+        F.try_variant_get(message, "$.payload", "variant").isNotNull()
+    return F.when(has_both, F.try_variant_get(message, "$.payload", "variant")).otherwise(message)
+
+
+def _logical_types(message: Column, image_field: Column) -> Column:
+    """``MAP<field, logical type name>`` of one image from a message's schema block."""
+    fields = F.try_variant_get(message, "$.schema.fields", "array<variant>")
+    image = F.get(F.filter(fields, lambda f: F.try_variant_get(f, "$.field", "string") == image_field), 0)
+    cols = F.try_variant_get(image, "$.fields", "array<variant>")
+    entries = F.transform(cols, lambda f: F.struct(F.try_variant_get(f, "$.field", "string").alias("k"),
+                                                   F.try_variant_get(f, "$.name", "string").alias("v")))
+    return F.map_from_entries(F.filter(entries, lambda e: e["k"].isNotNull()))
+
+
+def _render_variant(value: Column, logical: Column, zone: str) -> Column:
+    """A temporal variant rendered as text by its logical type; others unchanged."""
+    out = value
+    for name, enc in LOGICAL_TIME_TYPES.items():
+        typed = F.try_variant_get(value, "$", "string" if enc == "zoned" else "bigint")
+        text = render_time(typed, enc, zone)
+        out = F.when(logical == F.lit(name), F.when(text.isNotNull(), text.cast("variant"))).otherwise(out)
+    return F.when(F.is_variant_null(value), value).otherwise(out)
+
+
+def flatten_schema_messages(messages: DataFrame, key_col: str = "key", value_col: str = "value",
+                            zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Flatten change messages of many tables, each with its own schema.
+
+    Each value is JSON text, either a bare envelope or ``{schema,
+    payload}``; null values (tombstones) are skipped.  The image's temporal
+    fields are rendered as text by the logical type names in the schema
+    block.  Output: ``pk`` (the key payload as JSON text), ``op``, ``db``,
+    ``table``, ``ts`` (``source.ts_ms``) and ``data``, the image as a JSON
+    object, or null for operations without one.
+    """
+    msg = F.try_parse_json(F.col(value_col).cast("string"))
+    payload = _unwrap(msg)
+    op = F.try_variant_get(payload, "$.op", "string")
+    image_field = F.when(op == F.lit("d"), F.lit("before")).otherwise(F.lit("after"))
+    image = F.when(op.isin(*UPSERT_OPS), F.try_variant_get(payload, "$.after", "variant")) \
+        .when(op == F.lit("d"), F.try_variant_get(payload, "$.before", "variant"))
+    fields = F.try_variant_get(image, "$", "map<string,variant>")
+    types = _logical_types(msg, image_field)
+    rendered = F.transform_values(fields, lambda k, x: _render_variant(x, F.element_at(types, k), zone))
+    key = _unwrap(F.try_parse_json(F.col(key_col).cast("string")))
+    src = F.try_variant_get(payload, "$.source", "variant")
+    return messages.where(F.col(value_col).isNotNull()).select(
+        F.to_json(key).alias("pk"),
+        op.alias("op"),
+        F.try_variant_get(src, "$.db", "string").alias("db"),
+        F.try_variant_get(src, "$.table", "string").alias("table"),
+        F.try_variant_get(src, "$.ts_ms", "bigint").alias("ts"),
+        F.when(fields.isNotNull(), F.to_json(rendered)).alias("data"),
+    )

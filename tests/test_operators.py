@@ -141,3 +141,36 @@ def test_generator_does_not_depend_on_partitioning(spark, sf_dir):
     many = generator.generate_courses(spark, 500, catalog, ranges, num_partitions=7)
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
     assert one.count() == 500
+
+
+# Made-up change messages: a bare envelope, a schema-and-payload message,
+# a delete, a truncate and a tombstone.
+SCHEMA_BLOCK = ('{"type":"struct","fields":[{"field":"after","type":"struct","fields":['
+                '{"field":"id","type":"int64"},{"field":"d","type":"int32","name":"io.debezium.time.Date"},'
+                '{"field":"t","type":"int64","name":"io.debezium.time.MicroTime"},'
+                '{"field":"z","type":"string","name":"io.debezium.time.ZonedTimestamp"}]},'
+                '{"field":"before","type":"struct","fields":['
+                '{"field":"id","type":"int64"},{"field":"ms","type":"int64","name":"io.debezium.time.Timestamp"}]}]}')
+MESSAGES = [
+    ('{"id":1}', '{"op":"c","after":{"id":1,"d":19723},"source":{"db":"a","table":"t1","ts_ms":5}}'),
+    ('{"schema":{},"payload":{"id":2}}',
+     '{"schema":' + SCHEMA_BLOCK + ',"payload":{"op":"u","after":{"id":2,"d":19723,"t":3600000000,'
+     '"z":"2024-01-01T16:30:00.5Z"},"source":{"db":"b","table":"t2","ts_ms":6}}}'),
+    ('{"id":3}', '{"schema":' + SCHEMA_BLOCK + ',"payload":{"op":"d","before":{"id":3,"ms":-1},'
+     '"after":null,"source":{"db":"b","table":"t2","ts_ms":7}}}'),
+    ('{"id":4}', '{"op":"t","source":{"db":"b","table":"t2","ts_ms":8}}'),
+    ('{"id":5}', None),
+]
+
+
+def test_flatten_schema_messages(spark):
+    import json as _json
+
+    df = spark.createDataFrame(MESSAGES, "key string, value string")
+    rows = {_json.loads(r["pk"])["id"]: r for r in cdc.flatten_schema_messages(df).collect()}
+    assert set(rows) == {1, 2, 3, 4}
+    assert _json.loads(rows[1]["data"]) == {"id": 1, "d": 19723}
+    assert (rows[1]["db"], rows[1]["table"], rows[1]["ts"]) == ("a", "t1", 5)
+    assert _json.loads(rows[2]["data"]) == {"id": 2, "d": "2024-01-01", "t": 3600000000, "z": "2024-01-02 00:30:00"}
+    assert _json.loads(rows[3]["data"]) == {"id": 3, "ms": "1969-12-31 23:59:59"}
+    assert rows[4]["data"] is None and rows[4]["op"] == "t"
