@@ -26,9 +26,15 @@ def table(data_dir: str, name: str) -> str:
 
 
 def course_records(spark: SparkSession, data_dir: str, with_values_only: bool = True) -> DataFrame:
-    """Distinct records of the course-order topic, optionally without tombstones."""
-    df = kafka.topic_records(read_table(spark, table(data_dir, "course_events")), COURSE_TOPIC)
-    return df.where(F.col("value").isNotNull()) if with_values_only else df
+    """Distinct records of the course-order topic, optionally without tombstones.
+
+    Copies of a record are identical, so tombstones are dropped before the
+    copies are folded and never reach the shuffle.
+    """
+    df = read_table(spark, table(data_dir, "course_events"))
+    if with_values_only:
+        df = df.where(F.col("value").isNotNull())
+    return kafka.topic_records(df, COURSE_TOPIC)
 
 
 def source_kafka_values_query(spark: SparkSession, data_dir: str) -> DataFrame:
