@@ -87,6 +87,9 @@ JSON_CASES = [
     (' {"ts": 1772323200000, "name": "Spark实战"}\n', dict(ts=1772323200000, name="Spark实战"), False),
     ('{"name": "a\\"b}", "status": 2}', dict(name='a"b}', status=2), False),
     ('{"id": 3000000000}', None, True),
+    ('{"a":{"b":{"c":{"d":{"e":[1,{"f":2}]}}}},"id":4}', dict(id=4), False),
+    ('{"a":{"b":{"c":{"d":{"e":[1,{"f":2}]}}}},"id":4}}', None, True),
+    ('{"a":[[[[[]]]]]}{"b":1}', None, True),
 ]
 
 
