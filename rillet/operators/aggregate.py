@@ -35,24 +35,22 @@ def count_by_json_field(df: DataFrame, field: str, text_col: str = "value") -> D
     )
 
 
-def upsert_latest(rows: DataFrame, key: str, seq: str, base: DataFrame | None = None,
-                  base_seq: object = None) -> DataFrame:
+def upsert_latest(rows: DataFrame, key: str, seq: str, base: DataFrame | None = None) -> DataFrame:
     """Reduce rows to the last row per ``key`` by ``seq``.
 
-    With ``base`` (a keyed table holding the same value columns), keys
-    without rows keep their base row and the rows win over it.  ``seq``
-    must be unique per key; ``max_by`` is a partial aggregate, so hot keys
-    are reduced on the map side.
+    With ``base`` (a keyed table holding the same value columns, and
+    optionally ``seq`` from an earlier reduction), keys without rows keep
+    their base row; a row wins over the base row unless the base row has a
+    higher ``seq``, so replays of old rows change nothing.  ``seq`` must be
+    unique per key; ``max_by`` is a partial aggregate, so hot keys are
+    reduced on the map side.
     """
     values = [c for c in rows.columns if c not in (key, seq)]
     if base is not None:
-        order = F.lit(base_seq).cast(rows.schema[seq].dataType) if base_seq is not None else F.lit(None)
-        b = base.select(key, *values, order.alias(seq), F.lit(0).alias("_src"))
-        r = rows.select(key, *values, seq, F.lit(1).alias("_src"))
-        rows = b.unionByName(r)
-        rank = F.struct(F.col("_src"), F.col(seq))
-    else:
-        rank = F.col(seq)
+        base_seq = F.col(seq) if seq in base.columns else F.lit(None)
+        b = base.select(key, *values, base_seq.cast(rows.schema[seq].dataType).alias(seq))
+        rows = b.unionByName(rows.select(key, *values, seq))
+    rank = F.struct(F.col(seq).isNotNull(), F.col(seq))
     latest = rows.groupBy(key).agg(F.max_by(F.struct(*values, F.col(seq)), rank).alias("_row"))
     return latest.select(key, *[F.col("_row")[c].alias(c) for c in values], F.col("_row")[seq].alias(seq))
 

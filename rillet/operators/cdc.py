@@ -142,19 +142,36 @@ def snapshot_changes(rows: DataFrame, key: str, db_col: str = "db_name", table_c
     )
 
 
-def mirror(base: DataFrame, changes: DataFrame, key: str = "order_id", db_col: str = "db_name",
-           table_col: str = "table_name") -> DataFrame:
-    """The table after applying change records in log order to ``base``.
-
-    Each key ends in the state of its last event by ``lsn``: the base row
-    (before every change), an upsert (c/r/u: the after image, located at
-    ``source.db``/``source.table``) or a delete.  A truncate at ``lsn`` T
-    removes a row located in its table whose last event is before T.  Rows
-    sharing an ``lsn`` are one change.  All of it is two grouped
-    aggregates and a join; the truncate side has one row per table.
+EVENT_COLUMNS = ("_lsn", "_deleted")
+
+
+def base_events(base: DataFrame, image_type: StructType, key: str = "order_id", db_col: str = "db_name",
+                table_col: str = "table_name") -> DataFrame:
+    """Rows of a table as events that come before every change (``_lsn`` null)."""
+    return base.select(
+        key,
+        F.lit(None).cast("long").alias("_lsn"),
+        F.lit(False).alias("_deleted"),
+        db_col,
+        table_col,
+        F.struct(*[F.col(c).cast(image_type[c].dataType).alias(c) for c in image_type.fieldNames()]).alias("_image"),
+    )
+
+
+def last_events(start: DataFrame, changes: DataFrame, key: str = "order_id", db_col: str = "db_name",
+                table_col: str = "table_name") -> DataFrame:
+    """The last event of each key: ``(key, _lsn, _deleted, db, table, _image)``.
+
+    ``start`` holds earlier events in the same shape (a table's rows from
+    :func:`base_events`, or a compacted result of this function).  Events
+    are ordered by ``lsn``: an upsert (c/r/u) sets the after image and its
+    location ``source.db``/``source.table``; a delete leaves a tombstone.
+    A truncate at ``lsn`` T turns every row located in its table whose last
+    event is before T into a tombstone at T.  Rows sharing an ``lsn`` are
+    one change.  Tombstones keep later replays of older changes from
+    bringing rows back.  The work is two grouped aggregates and a join; the
+    truncate side has one row per table.
     """
-    image_type = changes.schema["value"].dataType["after"].dataType
-    image_fields = image_type.fieldNames()
     v = F.col("value")
     live = live_changes(changes).dropDuplicates(["lsn"])
     events = live.where(v["op"].isin(*UPSERT_OPS, "d")).select(
@@ -165,34 +182,41 @@ def mirror(base: DataFrame, changes: DataFrame, key: str = "order_id", db_col: s
         v["source"]["table"].alias(table_col),
         v["after"].alias("_image"),
     ).where(F.col("_deleted") | F.col("_image").isNotNull())
-    start = base.select(
-        key,
-        F.lit(None).cast("long").alias("_lsn"),
-        F.lit(False).alias("_deleted"),
-        db_col,
-        table_col,
-        F.struct(*[F.col(c).cast(image_type[c].dataType).alias(c) for c in image_fields]).alias("_image"),
-    )
     order = F.struct(F.col("_lsn").isNotNull(), F.col("_lsn"))
-    last = start.unionByName(events).groupBy(key).agg(
+    last = start.select(*events.columns).unionByName(events).groupBy(key).agg(
         F.max_by(F.struct("_lsn", "_deleted", db_col, table_col, "_image"), order).alias("_e")
-    )
-    current = last.where(~F.col("_e._deleted")).select(
-        key,
-        F.col("_e._lsn").alias("_lsn"),
-        F.col(f"_e.{db_col}").alias(db_col),
-        F.col(f"_e.{table_col}").alias(table_col),
-        F.col("_e._image").alias("_image"),
-    )
+    ).select(key, "_e.*")
     truncates = live.where(v["op"] == F.lit("t")).groupBy(
         v["source"]["db"].alias(db_col), v["source"]["table"].alias(table_col)
     ).agg(F.max("lsn").alias("_truncated_at"))
-    kept = current.join(truncates, [db_col, table_col], "left").where(
-        F.col("_truncated_at").isNull()
-        | (F.col("_lsn").isNotNull() & (F.col("_lsn") > F.col("_truncated_at")))
+    joined = last.join(truncates, [db_col, table_col], "left")
+    cut = (~F.col("_deleted") & F.col("_truncated_at").isNotNull()
+           & (F.col("_lsn").isNull() | (F.col("_lsn") < F.col("_truncated_at"))))
+    return joined.select(
+        key,
+        F.when(cut, F.col("_truncated_at")).otherwise(F.col("_lsn")).alias("_lsn"),
+        (F.col("_deleted") | cut).alias("_deleted"),
+        db_col,
+        table_col,
+        "_image",
     )
-    return kept.select(key, db_col, table_col,
-                       *[F.col("_image")[c].alias(c) for c in image_fields if c != key])
+
+
+def current_rows(events: DataFrame, key: str = "order_id", db_col: str = "db_name",
+                 table_col: str = "table_name") -> DataFrame:
+    """The live rows of :func:`last_events`, with the table's columns."""
+    fields = events.schema["_image"].dataType.fieldNames()
+    return events.where(~F.col("_deleted")).select(
+        key, db_col, table_col, *[F.col("_image")[c].alias(c) for c in fields if c != key])
+
+
+def mirror(base: DataFrame, changes: DataFrame, key: str = "order_id", db_col: str = "db_name",
+           table_col: str = "table_name") -> DataFrame:
+    """The table after applying change records in log order to ``base``
+    (see :func:`last_events`)."""
+    image_type = changes.schema["value"].dataType["after"].dataType
+    start = base_events(base, image_type, key, db_col, table_col)
+    return current_rows(last_events(start, changes, key, db_col, table_col), key, db_col, table_col)
 
 
 def normalize_schema(schema: StructType, encodings: dict[str, str]) -> StructType:

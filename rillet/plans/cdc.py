@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from rillet.operators import cdc
 from rillet.operators.records import rows_to_string_json
 from rillet.session import exists, work_dir
-from rillet.sinks.changelog import all_rows, batch_writer
+from rillet.sinks.changelog import SNAPSHOTS, batch_ids, batch_writer, latest_snapshot, rows_after
 from rillet.sources import kafka
 from rillet.sources.files import read_table, stream_table
 
@@ -207,10 +208,39 @@ def start_mirror_job(spark: SparkSession, snapshot_rows: DataFrame, changes_path
     return _start(writer, checkpoint, available_now, "3 seconds")
 
 
+def _mirror_events(spark: SparkSession, output_path: str, through: int | None = None) -> DataFrame:
+    changes_path = f"{output_path}/changes"
+    snap, upto = latest_snapshot(spark, changes_path)
+    changes = rows_after(spark, changes_path, upto, through=through)
+    if snap is not None:
+        start = spark.read.parquet(snap)
+    else:
+        base = spark.read.parquet(f"{output_path}/base")
+        image_type = (changes.schema["value"].dataType["after"].dataType if changes is not None
+                      else StructType([f for f in base.schema.fields if f.name not in ("db_name", "table_name")]))
+        start = cdc.base_events(base, image_type, ORDER_KEY)
+    if changes is None:
+        return start
+    return cdc.last_events(start, changes.drop("batch"), ORDER_KEY)
+
+
 def read_mirror(spark: SparkSession, output_path: str) -> DataFrame:
-    base = spark.read.parquet(f"{output_path}/base")
-    changes = all_rows(spark, f"{output_path}/changes")
-    return cdc.mirror(base, changes, ORDER_KEY)
+    """The current copy: the snapshot (or newest compacted events) with
+    every later recorded change applied in log order."""
+    return cdc.current_rows(_mirror_events(spark, output_path), ORDER_KEY)
+
+
+def compact_mirror(spark: SparkSession, output_path: str) -> int:
+    """Fold the recorded changes into the last event per key, tombstones
+    of deletes and truncates included, so later replays of older changes
+    still lose; returns the last folded micro-batch id."""
+    changes_path = f"{output_path}/changes"
+    ids = batch_ids(spark, changes_path)
+    if not ids:
+        return -1
+    events = _mirror_events(spark, output_path, through=ids[-1])
+    events.write.mode("overwrite").parquet(f"{changes_path}/{SNAPSHOTS}/upto={ids[-1]}")
+    return ids[-1]
 
 
 def cdc_mirror_job_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rillet.operators.aggregate import upsert_latest
 from rillet.operators.records import bad_user_lines, delimited_to_rows, rows_to_json, valid_user_lines
 from rillet.session import work_dir
-from rillet.sinks.changelog import all_rows, batch_writer
+from rillet.sinks.changelog import SNAPSHOTS, all_rows, batch_ids, batch_writer, latest_snapshot, rows_after
 from rillet.sources.files import read_table, stream_table
 
 
@@ -99,11 +99,33 @@ def start_user_upsert_job(spark: SparkSession, lines_path: str, output_path: str
     return writer.start()
 
 
+def _user_table(spark: SparkSession, output_path: str, accounts: DataFrame, through: int | None = None) -> DataFrame:
+    updates_path = f"{output_path}/updates"
+    snap, upto = latest_snapshot(spark, updates_path)
+    base = spark.read.parquet(snap) if snap is not None else accounts.select("id", "name", "age")
+    updates = rows_after(spark, updates_path, upto, through=through)
+    if updates is None:
+        updates = base.limit(0).select("id", "name", "age", F.lit(None).cast("long").alias("seq"))
+    return upsert_latest(updates.select("id", "name", "age", "seq"), "id", "seq", base=base)
+
+
 def read_user_table(spark: SparkSession, output_path: str, accounts: DataFrame) -> DataFrame:
-    """The keyed table: ``accounts`` with every recorded update applied."""
-    updates = all_rows(spark, f"{output_path}/updates").select("id", "name", "age", "seq")
-    base = accounts.select("id", "name", "age")
-    return upsert_latest(updates, "id", "seq", base=base).select("id", "name", "age")
+    """The keyed table: ``accounts`` (or the newest snapshot) with every
+    later recorded update applied."""
+    return _user_table(spark, output_path, accounts).select("id", "name", "age")
+
+
+def compact_user_table(spark: SparkSession, output_path: str, accounts: DataFrame) -> int:
+    """Fold the recorded updates into a snapshot of the table that keeps
+    each row's ``seq``, so replays of older lines still lose; returns the
+    last folded micro-batch id."""
+    updates_path = f"{output_path}/updates"
+    ids = batch_ids(spark, updates_path)
+    if not ids:
+        return -1
+    table = _user_table(spark, output_path, accounts, through=ids[-1])
+    table.write.mode("overwrite").parquet(f"{updates_path}/{SNAPSHOTS}/upto={ids[-1]}")
+    return ids[-1]
 
 
 def read_quarantine(spark: SparkSession, output_path: str) -> DataFrame:

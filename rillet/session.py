@@ -110,3 +110,11 @@ def read_lines(spark: SparkSession, path: str) -> list[str]:
         return out
     finally:
         stream.close()
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` (metadata only)."""
+    fs, hpath, _ = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [str(st.getPath().getName()) for st in fs.listStatus(hpath) if st.isDirectory()]

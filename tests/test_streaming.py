@@ -139,3 +139,46 @@ def test_landing_job_restart_keeps_every_record_once(spark, sf_dir, scratch):
                 .dropDuplicates(["partition", "offset"]).count())
     assert rows.count() + bad.count() == distinct
     assert_same_rows(rows, spark_rows(courses.course_landing_parquet_job_query(spark, sf_dir)))
+
+
+def test_compaction_keeps_results_and_ignores_old_replays(spark, sf_dir, scratch):
+    from rillet.plans import cdc as cdc_plans
+    from rillet.sinks.changelog import compact_latest
+
+    # Word totals: compact between runs.
+    feed = f"{sf_dir}/feed_lines.parquet"
+    write_parts(feed, f"{scratch}/feed", 4, 0, 2)
+    words.start_word_count_job(spark, f"{scratch}/feed", f"{scratch}/wc", f"{scratch}/wck",
+                               max_files_per_trigger=1).awaitTermination()
+    assert compact_latest(spark, f"{scratch}/wc", ["word"]) >= 1
+    write_parts(feed, f"{scratch}/feed", 4, 2, 4)
+    words.start_word_count_job(spark, f"{scratch}/feed", f"{scratch}/wc", f"{scratch}/wck",
+                               max_files_per_trigger=1).awaitTermination()
+    assert_same_rows(words.read_word_totals(spark, f"{scratch}/wc"), spark_rows(words.word_count_query(spark, sf_dir)))
+
+    # User table: old lines replayed as a new micro-batch after compaction lose.
+    lines = f"{sf_dir}/user_lines.parquet"
+    accounts = read_table(spark, f"{sf_dir}/user_accounts.parquet")
+    write_parts(lines, f"{scratch}/lines", 3)
+    users.start_user_upsert_job(spark, f"{scratch}/lines", f"{scratch}/ut", f"{scratch}/utk",
+                                max_files_per_trigger=1).awaitTermination()
+    expected = spark_rows(users.read_user_table(spark, f"{scratch}/ut", accounts))
+    users.compact_user_table(spark, f"{scratch}/ut", accounts)
+    users._apply_lines(f"{scratch}/ut")(spark.read.parquet(f"{scratch}/lines/part-000.parquet"), 99)
+    assert_same_rows(users.read_user_table(spark, f"{scratch}/ut", accounts), expected)
+
+    # Mirror: replayed changes after compaction leave the copy unchanged.
+    changes = f"{sf_dir}/order_changes.parquet"
+    write_parts(changes, f"{scratch}/changes", 3)
+    snapshot = read_table(spark, f"{sf_dir}/shop_orders.parquet")
+    cdc_plans.start_mirror_job(spark, snapshot, f"{scratch}/changes", f"{scratch}/mi", f"{scratch}/mik",
+                               max_files_per_trigger=1).awaitTermination()
+    expected = spark_rows(cdc_plans.cdc_mirror_job_query(spark, sf_dir))
+    assert_same_rows(cdc_plans.read_mirror(spark, f"{scratch}/mi"), expected)
+    cdc_plans.compact_mirror(spark, f"{scratch}/mi")
+    assert_same_rows(cdc_plans.read_mirror(spark, f"{scratch}/mi"), expected)
+    replay = spark.read.parquet(f"{scratch}/changes/part-000.parquet").where("value IS NOT NULL")
+    from rillet.sinks.changelog import batch_writer
+
+    batch_writer(f"{scratch}/mi/changes")(replay, 99)
+    assert_same_rows(cdc_plans.read_mirror(spark, f"{scratch}/mi"), expected)
