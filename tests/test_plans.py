@@ -89,3 +89,14 @@ def test_watermark_follows_the_largest_event_time(spark, sf_dir, scratch, delay)
     distinct = (spark.read.parquet(f"{sf_dir}/course_events.parquet").where("topic = 'course-orders'")
                 .dropDuplicates(["partition", "offset"]).count())
     assert out.count() == distinct
+
+
+def test_processing_time_bucket_is_the_current_hour(spark, sf_dir):
+    import datetime as dt
+
+    from rillet.plans.outputs import time_bucket_processing_query
+
+    before = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H")
+    buckets = {r["bucket"] for r in time_bucket_processing_query(spark, sf_dir).select("bucket").distinct().collect()}
+    after = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H")
+    assert buckets <= {before, after} and len(buckets) == 1
