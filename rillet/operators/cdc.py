@@ -285,3 +285,38 @@ def flatten_schema_messages(messages: DataFrame, key_col: str = "key", value_col
         F.try_variant_get(src, "$.ts_ms", "bigint").alias("ts"),
         F.when(fields.isNotNull(), F.to_json(rendered)).alias("data"),
     )
+
+
+def envelope_schema(image_type: StructType) -> StructType:
+    """The change envelope for rows of ``image_type``."""
+    from pyspark.sql.types import LongType, StringType, StructField
+
+    source = StructType([StructField("db", StringType()), StructField("table", StringType()),
+                         StructField("ts_ms", LongType())])
+    return StructType([
+        StructField("op", StringType()),
+        StructField("before", image_type),
+        StructField("after", image_type),
+        StructField("source", source),
+        StructField("ts_ms", LongType()),
+    ])
+
+
+def envelopes_from_json(messages: DataFrame, image_type: StructType, key_type: StructType,
+                        key_col: str = "key", value_col: str = "value") -> DataFrame:
+    """Typed change records ``(key, value)`` from JSON text messages of one table.
+
+    Each message is a bare envelope or a ``{schema, payload}`` wrapper,
+    which is unwrapped.  Null values (tombstones) stay null; other columns
+    of ``messages`` are kept.
+    """
+    def unwrap(col: str, schema: StructType) -> Column:
+        wrapped = StructType().add("schema", "string").add("payload", schema)
+        w = F.from_json(F.col(col).cast("string"), wrapped)
+        bare = F.from_json(F.col(col).cast("string"), schema)
+        return F.when(F.col(col).isNull(), F.lit(None).cast(schema)) \
+            .when(w["payload"].isNotNull(), w["payload"]).otherwise(bare)
+
+    keep = [c for c in messages.columns if c not in (key_col, value_col)]
+    return messages.select(*keep, unwrap(key_col, key_type).alias("key"),
+                           unwrap(value_col, envelope_schema(image_type)).alias("value"))

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from rillet.operators import cdc
 from rillet.operators.records import rows_to_string_json
-from rillet.session import exists, work_dir
+from rillet.session import exists, read_lines, work_dir, write_marker
 from rillet.sinks.changelog import SNAPSHOTS, batch_ids, batch_writer, latest_snapshot, rows_after
 from rillet.sources import kafka
 from rillet.sources.files import read_table, stream_table
@@ -160,6 +160,7 @@ def start_capture_job(spark: SparkSession, snapshot_rows: DataFrame, changes_pat
     image_type = changes.schema["value"].dataType["after"].dataType
     snap_dir = f"{output_path}/snapshot"
     if not exists(spark, f"{snap_dir}/_SUCCESS"):
+        mark_snapshot_start(spark, output_path)
         snap = cdc.snapshot_changes(snapshot_rows, ORDER_KEY, databases=databases, tables=tables)
         image = F.struct(*[F.col("after")[f].cast(image_type[f].dataType).alias(f) for f in image_type.fieldNames()])
         flat = snap.select(F.col(ORDER_KEY).alias("pk"), "op", "table", F.lit(None).cast("long").alias("ts"),
@@ -171,6 +172,28 @@ def start_capture_job(spark: SparkSession, snapshot_rows: DataFrame, changes_pat
     return _start(writer, checkpoint, available_now, "3 seconds")
 
 
+def mark_snapshot_start(spark: SparkSession, output_path: str) -> int:
+    """Record the time just before the snapshot scan (epoch ms) and return it.
+
+    A change stream read from a topic starts from this time
+    (:func:`snapshot_start_ms` with ``start_timestamp_ms`` of
+    :func:`rillet.sources.kafka.read_topic`), so no change made during the
+    scan is missed; changes the snapshot already holds may repeat, which
+    keyed consumers absorb.
+    """
+    import time
+
+    started = int(time.time() * 1000)
+    write_marker(spark, f"{output_path}/_snapshot_started_ms", str(started))
+    return started
+
+
+def snapshot_start_ms(spark: SparkSession, output_path: str) -> int | None:
+    """The recorded snapshot start time, if the snapshot was taken."""
+    lines = read_lines(spark, f"{output_path}/_snapshot_started_ms")
+    return int(lines[0]) if lines else None
+
+
 def read_capture_records(spark: SparkSession, output_path: str, image_type) -> DataFrame:
     """Parse a capture job's JSON lines back into flat columns."""
     data_type = cdc.normalize_schema(image_type, ORDER_TIME_ENCODINGS)

@@ -174,3 +174,22 @@ def test_flatten_schema_messages(spark):
     assert _json.loads(rows[2]["data"]) == {"id": 2, "d": "2024-01-01", "t": 3600000000, "z": "2024-01-02 00:30:00"}
     assert _json.loads(rows[3]["data"]) == {"id": 3, "ms": "1969-12-31 23:59:59"}
     assert rows[4]["data"] is None and rows[4]["op"] == "t"
+
+
+def test_envelopes_from_json_round_trip(spark, sf_dir):
+    changes = spark.read.parquet(f"{sf_dir}/order_changes.parquet")
+    value_type = changes.schema["value"].dataType
+    image_type = value_type["after"].dataType
+    key_type = changes.schema["key"].dataType
+    trimmed = changes.withColumn("value", F.when(F.col("value").isNotNull(),
+                                                 F.col("value").withField("source", F.col("value.source").dropFields("snapshot"))))
+    bare = trimmed.select("lsn", F.to_json("key").alias("key"), F.to_json("value").alias("value"))
+    wrapped = trimmed.select("lsn", F.concat(F.lit('{"schema":{},"payload":'), F.to_json("key"), F.lit("}")).alias("key"),
+                             F.when(F.col("value").isNotNull(),
+                                    F.concat(F.lit('{"schema":{"type":"struct"},"payload":'), F.to_json("value"),
+                                             F.lit("}"))).alias("value"))
+    want = sorted(map(tuple, trimmed.select("lsn", F.to_json("key"), F.to_json("value")).collect()))
+    for msgs in (bare, wrapped):
+        back = cdc.envelopes_from_json(msgs, image_type, key_type)
+        got = sorted(map(tuple, back.select("lsn", F.to_json("key"), F.to_json("value")).collect()))
+        assert got == want
