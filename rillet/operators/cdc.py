@@ -127,6 +127,23 @@ def change_counts(changes: DataFrame) -> DataFrame:
     )
 
 
+def capture_lag(changes: DataFrame, late_ms: int = 60_000) -> DataFrame:
+    """Per ``(db, table)``: distinct changes, the largest and the median lag
+    of capture (``value.ts_ms - source.ts_ms``) and how many changes were
+    captured more than ``late_ms`` after they happened.  Replays of one
+    change (equal ``lsn``) count once."""
+    v = F.col("value")
+    per_change = live_changes(changes).dropDuplicates(["lsn"]).select(
+        v["source"]["db"].alias("db"), v["source"]["table"].alias("table"),
+        (v["ts_ms"] - v["source"]["ts_ms"]).alias("lag_ms"))
+    return per_change.groupBy("db", "table").agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.max("lag_ms").alias("max_lag_ms"),
+        F.percentile_approx("lag_ms", 0.5, 10000).alias("median_lag_ms"),
+        F.count(F.when(F.col("lag_ms") > F.lit(late_ms), True)).alias("late_changes"),
+    )
+
+
 def snapshot_changes(rows: DataFrame, key: str, db_col: str = "db_name", table_col: str = "table_name",
                      databases: str | list[str] = ".*", tables: str | list[str] = ".*") -> DataFrame:
     """Rows of captured tables as snapshot changes ``(key, op='r', db, table,

@@ -83,6 +83,11 @@ def cdc_change_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.change_counts(_changes(spark, data_dir))
 
 
+def cdc_capture_lag_query(spark: SparkSession, data_dir: str, late_ms: int = 60_000) -> DataFrame:
+    """How far capture trails the database, per database and table."""
+    return cdc.capture_lag(_changes(spark, data_dir), late_ms)
+
+
 def source_cdc_snapshot_query(spark: SparkSession, data_dir: str, databases: str = "shop_.*",
                               tables: str = ".*") -> DataFrame:
     """Snapshot records of the captured rows of the matching tables."""
@@ -425,3 +430,16 @@ SELECT l.order_id, l.db_name, l.table_name,
 FROM last l LEFT JOIN truncated t ON l.db_name = t.db_name AND l.table_name = t.table_name
 WHERE NOT l.deleted AND (t.at_lsn IS NULL OR (l.lsn IS NOT NULL AND l.lsn > t.at_lsn))
 """
+
+CDC_CAPTURE_LAG_SQL = """
+WITH live AS (
+    SELECT * FROM order_changes WHERE value IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY lsn ORDER BY lsn) = 1
+), lags AS (
+    SELECT value.source.db AS db, value.source."table" AS "table", value.ts_ms - value.source.ts_ms AS lag_ms
+    FROM live
+)
+SELECT db, "table", CAST(count(*) AS BIGINT) AS changes, max(lag_ms) AS max_lag_ms,
+       CAST(count(*) FILTER (WHERE lag_ms > 60000) AS BIGINT) AS late_changes
+FROM lags GROUP BY db, "table"
+"""

@@ -84,3 +84,10 @@ OUTPUT_CASES = [
 @pytest.mark.parametrize("name,query,sql", OUTPUT_CASES, ids=[c[0] for c in OUTPUT_CASES])
 def test_output_query_matches_sql(spark, any_dir, name, query, sql):
     assert_matches_sql(query(spark, any_dir), any_dir, sql)
+
+
+def test_capture_lag_matches_sql(spark, any_dir):
+    df = cdc.cdc_capture_lag_query(spark, any_dir).drop("median_lag_ms")
+    assert_matches_sql(df, any_dir, cdc.CDC_CAPTURE_LAG_SQL)
+    med = cdc.cdc_capture_lag_query(spark, any_dir).where("median_lag_ms > max_lag_ms").count()
+    assert med == 0
