@@ -76,6 +76,7 @@ def test_record_ids_survive_a_round_trip(spark):
     assert sorted((r["record_id"], bytes(r["value"]).decode()) for r in back.collect()) == [("1", "a"), ("2", "b")]
 
 
+# Change records below are made up for the tests.
 CHANGE_SCHEMA = ("lsn long, key struct<id:long>, value struct<op:string, before:struct<id:long,n:string>, "
                  "after:struct<id:long,n:string>, source:struct<db:string,table:string,ts_ms:long>, ts_ms:long>")
 

@@ -42,6 +42,7 @@ def test_tokenize_positions_and_counts(spark):
     assert rows == [(1, 1, "a", 1), (1, 2, "b", 1), (2, 1, "", 1), (2, 2, "a", 1), (4, 1, "", 1)]
 
 
+# Made-up id,name,age lines, bad ones included.
 USER_LINES = [
     (1, "1,ann,30", (1, "ann", 30, False)),
     (2, "2,bo,41,extra", (2, "bo", 41, False)),

@@ -105,7 +105,7 @@ def test_jdbc_exactly_once_survives_replay_and_failure(spark, scratch):
     with open(f"{ck}/metadata", "w") as f:
         json.dump({"id": str(uuid.uuid4())}, f)
     cols = ["seq", "id", "name", "age"]
-    rows = [(1, 10, "a", 1), (2, 11, "", 2), (3, 12, "ü", 3)]
+    rows = [(1, 10, "a", 1), (2, 11, "", 2), (3, 12, "ü", 3)]  # made-up log rows
     batch = spark.createDataFrame(rows, "seq long, id long, name string, age int")
     broken = jdbc_sinks.exactly_once_writer(url, "LOG", cols, ck, casts={"name": "NOT_A_TYPE"})
     try:
