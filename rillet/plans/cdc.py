@@ -280,17 +280,34 @@ def cdc_mirror_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_mirror(spark, f"{base}/out")
 
 
-def topic_messages(changes: DataFrame, zone: str = cdc.DEFAULT_ZONE) -> DataFrame:
+def topic_messages(changes: DataFrame, zone: str = cdc.DEFAULT_ZONE, keep_lsn: bool = False) -> DataFrame:
     """Change messages: key the order id as text, value the JSON record with
     pk, op, table, ts and the time-normalised data, and ``lsn`` as the
-    replay-stable record id."""
+    replay-stable record id (also kept as ``_lsn`` with ``keep_lsn``)."""
     image_type = changes.schema["value"].dataType["after"].dataType
     flat = cdc.flatten(cdc.live_changes(changes), ORDER_KEY)
     rec = F.struct(F.col("pk"), F.col("op"), F.col("table"), F.col("ts"),
                    cdc.normalize_temporals(F.col("data"), image_type, ORDER_TIME_ENCODINGS, zone).alias("data"))
     out = flat.select("lsn", F.col("pk").cast("string").alias("key"),
                       F.to_json(rec, {"ignoreNullFields": "false"}).alias("value"))
-    return kafka.to_messages(out, "value", key_col="key", record_id_col="lsn")
+    if keep_lsn:
+        out = out.withColumn("_lsn", F.col("lsn"))
+    return kafka.to_messages(out, "value", key_col="key", record_id_col="lsn",
+                             keep=("_lsn",) if keep_lsn else ())
+
+
+def ordered_publisher(sink_format: str = "kafka", sink_options: dict[str, str] | None = None,
+                      partitions: int | None = None):
+    """A ``foreachBatch`` function that writes change messages so that each
+    key's messages leave in ``lsn`` order: one task per key, sorted by
+    ``lsn`` within the task, and micro-batches one after another."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        n = partitions or int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ordered = batch.repartition(n, "key").sortWithinPartitions("key", "_lsn").drop("_lsn")
+        ordered.write.format(sink_format).options(**(sink_options or {})).mode("append").save()
+
+    return write
 
 
 def start_change_publisher(spark: SparkSession, changes_path: str, checkpoint: str, sink_format: str = "kafka",
@@ -299,16 +316,17 @@ def start_change_publisher(spark: SparkSession, changes_path: str, checkpoint: s
     """Publish change messages keyed by order id.
 
     With the Kafka sink, messages of one key land in one partition (the
-    default partitioner hashes the key), so consumers see each row's
-    changes in log order.  Delivery is at least once; every message
-    carries its ``lsn`` as the ``record_id`` header for readers to drop
-    repeats (:func:`rillet.sources.kafka.drop_repeated_record_ids`).
+    default partitioner hashes the key) and are written in ``lsn`` order
+    (:func:`ordered_publisher`), so consumers see each row's changes in
+    log order.  Delivery is at least once; every message carries its
+    ``lsn`` as the ``record_id`` header for readers to drop repeats
+    (:func:`rillet.sources.kafka.drop_repeated_record_ids`).
     """
     changes = stream_table(spark, changes_path, max_files_per_trigger=max_files_per_trigger)
-    writer = topic_messages(changes, zone).writeStream.format(sink_format).options(**(sink_options or {}))
+    messages = topic_messages(changes, zone, keep_lsn=True)
+    writer = messages.writeStream.foreachBatch(ordered_publisher(sink_format, sink_options))
     return _start(writer, checkpoint, available_now, "3 seconds")
 
-
 # DuckDB statements over the same tables, stating what the queries return.
 _IMAGE_FIELDS = ["order_id", "customer_id", "item", "qty", "amount", "status", "order_date", "created_at",
                  "updated_at", "paid_at", "synced_ns", "slot_us", "note"]

@@ -127,17 +127,18 @@ def topic_offset_ranges(df: DataFrame) -> DataFrame:
 
 
 def to_messages(df: DataFrame, value_col: str, key_col: str | None = None,
-                record_id_col: str | None = None) -> DataFrame:
+                record_id_col: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Shape rows for Spark's Kafka sink: ``key``, ``value`` as UTF-8 bytes
     and, with ``record_id_col``, a ``record_id`` header that stays the same
-    when the row is written again after a retry."""
+    when the row is written again after a retry.  ``keep`` columns are
+    carried along (drop them before the sink)."""
     key = F.col(key_col).cast("string").cast("binary") if key_col else F.lit(None).cast("binary")
     cols = [key.alias("key"), F.col(value_col).cast("string").cast("binary").alias("value")]
     if record_id_col:
         header = F.struct(F.lit(RECORD_ID_HEADER).alias("key"),
                           F.col(record_id_col).cast("string").cast("binary").alias("value"))
         cols.append(F.array(header).alias("headers"))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
 def sink_options(servers: str, topic: str, extra: dict[str, str] | None = None) -> dict[str, str]:
