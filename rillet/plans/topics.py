@@ -112,6 +112,33 @@ def hourly_revenue(rows: DataFrame) -> DataFrame:
     )
 
 
+def start_hourly_revenue(spark: SparkSession, records: DataFrame, output_path: str, checkpoint: str,
+                         delay: str = "1 hour", trigger: dict | None = None):
+    """Stream orders and revenue per event-time hour and category.
+
+    The record time carries a watermark (``delay``), so hours that the
+    watermark has passed are known to be complete in the output; the
+    grouping is on the hour text rather than an event-time window, so the
+    state keeps every hour and late orders still update their own hour.
+    Changed totals are written per micro-batch (update mode); read them
+    with :func:`read_hourly_revenue`.
+    """
+    from rillet.sinks.changelog import batch_writer
+
+    tracked = records.where(F.col("value").isNotNull()).withWatermark("timestamp", delay)
+    totals = hourly_revenue(revenue_rows(tracked))
+    writer = (totals.writeStream.outputMode("update").foreachBatch(batch_writer(output_path))
+              .option("checkpointLocation", checkpoint))
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def read_hourly_revenue(spark: SparkSession, output_path: str) -> DataFrame:
+    from rillet.sinks.changelog import latest_per_key
+
+    return latest_per_key(spark, output_path, ["hour", "categoryId"]).select(
+        "hour", "categoryId", "orders", "revenue")
+
+
 def hourly_course_revenue_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue per event-time hour and category, late orders included."""
     return hourly_revenue(revenue_rows(course_records(spark, data_dir)))

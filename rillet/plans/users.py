@@ -30,8 +30,12 @@ def delimited_to_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_lines_quarantine_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user lines that cannot be applied, as ``(seq, value)``."""
-    return bad_user_lines(read_table(spark, table(data_dir, "user_lines"))).select("seq", "value")
+    """Write the user lines that cannot be applied to a quarantine table
+    and read it back as ``(seq, value)``."""
+    path = work_dir(spark, "user_quarantine") + "/quarantine"
+    bad_user_lines(read_table(spark, table(data_dir, "user_lines"))).select("seq", "value") \
+        .write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def upsert_latest_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -182,3 +182,45 @@ def test_compaction_keeps_results_and_ignores_old_replays(spark, sf_dir, scratch
 
     batch_writer(f"{scratch}/mi/changes")(replay, 99)
     assert_same_rows(cdc_plans.read_mirror(spark, f"{scratch}/mi"), expected)
+
+
+def test_hourly_revenue_stream_counts_late_orders(spark, sf_dir, scratch):
+    from rillet.plans import topics
+
+    src = f"{sf_dir}/course_events.parquet"
+    write_parts(src, f"{scratch}/in", 4)
+    records = courses.topic_stream(spark, f"{scratch}/in", max_files_per_trigger=1)
+    topics.start_hourly_revenue(spark, records, f"{scratch}/out", f"{scratch}/ck",
+                                delay="5 seconds").awaitTermination()
+    got = topics.read_hourly_revenue(spark, f"{scratch}/out")
+    assert_same_rows(got, spark_rows(topics.hourly_course_revenue_query(spark, sf_dir)))
+
+
+def test_replays_dropped_within_the_delay(spark, sf_dir, scratch):
+    from rillet.sources import kafka
+
+    src = f"{sf_dir}/course_events.parquet"
+    records = courses.topic_stream(spark, src).where(F.col("value").isNotNull())
+    kept = kafka.drop_repeats_within(records, "3650 days").select("partition", "offset", "key", "value")
+    q = (kept.writeStream.format("parquet").option("path", f"{scratch}/out")
+         .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
+    q.awaitTermination()
+    out = spark.read.parquet(f"{scratch}/out")
+    distinct = (read_table(spark, src).where("topic = 'course-orders' AND value IS NOT NULL")
+                .select("key", "value").distinct().count())
+    assert out.count() == distinct == out.select("key", "value").distinct().count()
+
+
+def test_order_stream_continues_ids_after_restart(spark, sf_dir, scratch):
+    catalog = read_table(spark, f"{sf_dir}/course_catalog.parquet")
+    ranges = read_table(spark, f"{sf_dir}/ip_ranges.parquet")
+    for _ in range(2):
+        courses.start_course_stream(spark, catalog, ranges, f"{scratch}/out", f"{scratch}/ck",
+                                    rows_per_batch=40, available_now=True).awaitTermination()
+    got = spark.read.parquet(f"{scratch}/out")
+    ids = sorted(r["id"] for r in got.select("id").collect())
+    assert ids == list(range(1, 81))
+    from rillet.sources.generator import generate_courses
+
+    batch = generate_courses(spark, 80, catalog, ranges).drop("ts")
+    assert_same_rows(got.drop("ts"), spark_rows(batch))
