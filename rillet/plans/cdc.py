@@ -19,6 +19,7 @@ from rillet.session import exists, read_lines, work_dir, write_marker
 from rillet.sinks.changelog import SNAPSHOTS, batch_ids, batch_writer, latest_snapshot, rows_after
 from rillet.sources import kafka
 from rillet.sources.files import read_table, stream_table
+from rillet.plans import table
 
 # Encodings of the order row's temporal columns: epoch days, epoch ms,
 # epoch µs, ISO UTC text and epoch ns.  ``slot_us`` is a time of day and
@@ -34,10 +35,6 @@ ORDER_TIME_ENCODINGS = {
 ORDER_KEY = "order_id"
 
 
-def table(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
-
-
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table(data_dir, "order_changes"))
 

@@ -8,10 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rillet.session import work_dir
 from rillet.sinks import files as file_sinks
 from rillet.sources.files import read_table, stream_table
-
-
-def table(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+from rillet.plans import table
 
 
 def time_bucket_query(spark: SparkSession, data_dir: str, pattern: str = "yyyyMMddHH") -> DataFrame:

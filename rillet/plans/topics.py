@@ -17,14 +17,11 @@ from rillet.operators.aggregate import count_by_json_field
 from rillet.operators.records import COURSE_FIELDS, course_json_to_rows
 from rillet.sources import kafka
 from rillet.sources.files import read_table
+from rillet.plans import table
 
 COURSE_TOPIC = "course-orders"
 
 
-def table(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
-
-
 def course_records(spark: SparkSession, data_dir: str, with_values_only: bool = True) -> DataFrame:
     """Distinct records of the course-order topic, optionally without tombstones.
 

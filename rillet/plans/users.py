@@ -18,10 +18,7 @@ from rillet.operators.records import bad_user_lines, delimited_to_rows, rows_to_
 from rillet.session import work_dir
 from rillet.sinks.changelog import SNAPSHOTS, all_rows, batch_ids, batch_writer, latest_snapshot, rows_after
 from rillet.sources.files import read_table, stream_table
-
-
-def table(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+from rillet.plans import table
 
 
 def delimited_to_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,10 +16,7 @@ from rillet.session import work_dir
 from rillet.sinks.changelog import all_rows, batch_writer, latest_per_key
 from rillet.sources.files import read_table, read_text_lines, stream_table
 from rillet.streaming.running_total import running_totals_stream
-
-
-def table(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+from rillet.plans import table
 
 
 def tokenize_query(spark: SparkSession, data_dir: str) -> DataFrame:
