@@ -58,12 +58,12 @@ def delimited_user_fields(value: Column | str) -> tuple[Column, Column, Column,
 
 
 def delimited_to_rows(df: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ("seq",),
-                      mode: str = "flag") -> DataFrame:
-    """Turn ``id,name,age`` lines into ``keep + (id, name, age, bad)``.
+                      mode: str = "fail") -> DataFrame:
+    """Turn ``id,name,age`` lines into typed rows.
 
-    ``mode='flag'`` keeps bad lines with null fields and ``bad = true``;
-    ``mode='fail'`` drops the flag and makes the job fail on the first bad
-    line, as a strict loader would.
+    The default ``mode='fail'`` returns ``keep + (id, name, age)`` and
+    makes the job fail on the first bad line, as a strict loader would;
+    ``mode='flag'`` keeps bad lines with null fields and ``bad = true``.
     """
     id_, name, age, good = delimited_user_fields(value_col)
     out = df.select(
@@ -93,15 +93,24 @@ def bad_user_lines(df: DataFrame, value_col: str = "value") -> DataFrame:
     return df.where(~good)
 
 
-def course_json_to_rows(df: DataFrame, text_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Parse course-order JSON text into the nine typed fields plus ``bad``.
+def course_json_to_rows(df: DataFrame, text_col: str = "value", keep: tuple[str, ...] = (),
+                        mode: str = "flag") -> DataFrame:
+    """Parse course-order JSON text into the nine typed fields.
 
-    Good rows carry the fields with the defaults of :data:`COURSE_FIELDS`;
-    rows that are not exactly one JSON object with convertible fields
-    carry nulls and ``bad = true``.
+    Good rows carry the fields with the defaults of :data:`COURSE_FIELDS`.
+    With ``mode='flag'`` (used by the landing jobs, which quarantine bad
+    messages) a ``bad`` column is added and rows that are not exactly one
+    JSON object with convertible fields carry nulls and ``bad = true``;
+    ``mode='fail'`` makes the job fail on the first such message.
     """
     cols, bad = typed_object(F.col(text_col), COURSE_FIELDS)
-    return df.select(*keep, *cols, bad.alias("bad"))
+    out = df.select(*keep, *cols, bad.alias("bad"))
+    if mode == "flag":
+        return out
+    if mode != "fail":
+        raise ValueError(f"unknown mode {mode!r}")
+    failed = F.raise_error(F.lit("message is not a course-order JSON object"))
+    return out.where(F.when(F.col("bad"), failed).otherwise(F.lit(True))).drop("bad")
 
 
 def rows_to_json(df: DataFrame, fields: list[str], keep: tuple[str, ...] = (), json_col: str = "json") -> DataFrame:

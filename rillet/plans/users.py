@@ -23,7 +23,7 @@ from rillet.plans import table
 
 def delimited_to_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user line as typed ``(seq, id, name, age, bad)``."""
-    return delimited_to_rows(read_table(spark, table(data_dir, "user_lines")))
+    return delimited_to_rows(read_table(spark, table(data_dir, "user_lines")), mode="flag")
 
 
 def user_lines_quarantine_query(spark: SparkSession, data_dir: str) -> DataFrame:

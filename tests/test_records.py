@@ -63,14 +63,20 @@ USER_LINES = [
 
 def test_delimited_to_rows_flags_bad_lines(spark):
     df = spark.createDataFrame([(s, v) for s, v, _ in USER_LINES], "seq long, value string")
-    got = {r["seq"]: (r["id"], r["name"], r["age"], r["bad"]) for r in delimited_to_rows(df).collect()}
+    got = {r["seq"]: (r["id"], r["name"], r["age"], r["bad"]) for r in delimited_to_rows(df, mode="flag").collect()}
     assert got == {s: want for s, _, want in USER_LINES}
 
 
 def test_delimited_to_rows_fail_mode_raises(spark):
     df = spark.createDataFrame([(1, "1,a,2"), (2, "bad")], "seq long, value string")
     with pytest.raises(Exception):
-        delimited_to_rows(df, mode="fail").collect()
+        delimited_to_rows(df).collect()
+    good = spark.createDataFrame([(1, "1,a,2")], "seq long, value string")
+    assert [tuple(r) for r in delimited_to_rows(good).collect()] == [(1, 1, "a", 2)]
+    messages = spark.createDataFrame([('{"id": 1}',), ("{bad",)], "value string")
+    with pytest.raises(Exception):
+        course_json_to_rows(messages, mode="fail").collect()
+    assert course_json_to_rows(messages.limit(1), mode="fail").first()["id"] == 1
 
 
 # Made-up course-order messages, broken ones included.
