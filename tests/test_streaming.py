@@ -224,3 +224,20 @@ def test_order_stream_continues_ids_after_restart(spark, sf_dir, scratch):
 
     batch = generate_courses(spark, 80, catalog, ranges).drop("ts")
     assert_same_rows(got.drop("ts"), spark_rows(batch))
+
+
+def test_text_line_source_round_trip_across_restart(spark, scratch):
+    # Made-up feed lines with awkward text.
+    rows = [(1, "a,b,a"), (2, ""), (3, ",,,"), (4, " a ,A\r"), (5, "流量,ß,İ"), (6, "x,"), (7, "7,8,9")]
+    folder = f"{scratch}/lines"
+    os.makedirs(folder)
+
+    def write(name, part):
+        with open(f"{folder}/{name}.txt", "w", encoding="utf-8", newline="") as f:
+            f.write("".join(f"{s},{v}\n" for s, v in part))
+
+    write("a", rows[:4])
+    words.start_text_line_source(spark, folder, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    write("b", rows[4:])
+    words.start_text_line_source(spark, folder, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    assert_same_rows(spark.read.parquet(f"{scratch}/out"), rows)
