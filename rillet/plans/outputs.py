@@ -78,7 +78,7 @@ def sink_text_rolling_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # DuckDB statements over the same tables, stating what the queries return.
-TIME_BUCKET_SQL = "SELECT seq, strftime(arrived, '%Y%m%d%H') AS bucket FROM feed_lines"
+TIME_BUCKET_SQL = "SELECT seq, strftime(arrived AT TIME ZONE 'UTC', '%Y%m%d%H') AS bucket FROM feed_lines"
 
 SINK_JSONL_SQL = "SELECT id, name, age, updated_at FROM user_accounts"
 
@@ -86,4 +86,4 @@ SINK_BUCKETED_ORDERS_SQL = """
 SELECT *, strftime(epoch_ms(created_at), '%Y%m%d%H') AS bucket FROM shop_orders
 """
 
-SINK_TEXT_ROLLING_SQL = "SELECT strftime(arrived, '%Y%m%d%H') AS bucket, value AS line FROM feed_lines"
+SINK_TEXT_ROLLING_SQL = "SELECT strftime(arrived AT TIME ZONE 'UTC', '%Y%m%d%H') AS bucket, value AS line FROM feed_lines"
