@@ -76,6 +76,30 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def move_files(spark: SparkSession, moves: list[tuple[str, str]]) -> None:
+    """Move files to new paths, creating each target folder once.
+
+    A target that already exists (a file this writer published before) is
+    replaced.  Only metadata moves; no data passes through Python.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    made: set[str] = set()
+    fs = None
+    for src, dst in moves:
+        s, d = jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)
+        if fs is None:
+            fs = d.getFileSystem(conf)
+        parent = dst.rsplit("/", 1)[0]
+        if parent not in made:
+            fs.mkdirs(d.getParent())
+            made.add(parent)
+        if not fs.rename(s, d):
+            fs.delete(d, False)
+            if not fs.rename(s, d):
+                raise OSError(f"could not move {src} to {dst}")
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this process created earlier in the same run."""
     fs, hpath, _ = _fs_and_path(spark, path)

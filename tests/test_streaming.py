@@ -79,18 +79,21 @@ def test_rolling_text_writer_replay_and_byte_limit(spark, scratch):
     # Made-up lines of a few sizes in two hourly buckets.
     rows = [("2026030100", "x" * (i % 40)) for i in range(200)] + [("2026030101", "y,z")] * 5
     batch = spark.createDataFrame(rows, "bucket string, value string")
-    path = f"{scratch}/text"
-    write = file_sinks.rolling_text_writer(path, prefix="log", suffix=".txt", max_part_bytes=256)
-    write(batch, 7)
-    write(batch, 7)
-    back = file_sinks.read_text_buckets(spark, path)
-    assert_same_rows(back, rows)
-    for folder in ("bucket=2026030100", "bucket=2026030101"):
-        for name in os.listdir(f"{path}/{folder}"):
-            if name.startswith("."):
-                continue
-            assert name.startswith("log-7-") and name.endswith(".txt")
-            assert os.path.getsize(f"{path}/{folder}/{name}") <= 256
+    for prefix, suffix in (("log", ".txt"), ("part", ".txt")):
+        path = f"{scratch}/text-{prefix}"
+        write = file_sinks.rolling_text_writer(path, prefix=prefix, suffix=suffix, max_part_bytes=256)
+        write(batch, 7)
+        write(batch, 7)
+        write(batch.limit(0), 8)
+        back = file_sinks.read_text_buckets(spark, path)
+        assert_same_rows(back, rows)
+        for folder in ("bucket=2026030100", "bucket=2026030101"):
+            for root, _, names in os.walk(f"{path}/{folder}"):
+                for name in names:
+                    if name.startswith(".") or name.startswith("_"):
+                        continue
+                    assert name.startswith(f"{prefix}-") and name.endswith(suffix)
+                    assert os.path.getsize(os.path.join(root, name)) <= 256
 
 
 def _derby() -> str:
