@@ -244,3 +244,25 @@ def test_text_line_source_round_trip_across_restart(spark, scratch):
     write("b", rows[4:])
     words.start_text_line_source(spark, folder, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
     assert_same_rows(spark.read.parquet(f"{scratch}/out"), rows)
+
+
+def test_adaptive_spread_sizes_writers_per_bucket(spark, scratch):
+    # Made-up rows: one hot hour and one quiet hour.
+    rows = [("2026030100", i) for i in range(1000)] + [("2026030101", i) for i in range(3)]
+    batch = spark.createDataFrame(rows, "bucket string, n long")
+    path = f"{scratch}/spread"
+    write = file_sinks.bucketed_batch_writer(path, "parquet", salt_cols=["n"], rows_per_writer=100)
+    write(batch, 0)
+    write(batch, 0)
+
+    def files(bucket):
+        folder = f"{path}/bucket={bucket}/batch=0"
+        return [f for f in os.listdir(folder) if f.endswith(".parquet")]
+
+    # Up to ten writers for the hot hour (hashing may put two in one task).
+    assert 3 <= len(files("2026030100")) <= 10
+    assert len(files("2026030101")) == 1
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    back = file_sinks.read_bucketed_batches(spark, path, "parquet", StructType([StructField("n", LongType())]))
+    assert_same_rows(back.select("bucket", "n"), rows)
