@@ -53,29 +53,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def list_files(spark: SparkSession, path: str, recursive: bool = True) -> list[str]:
-    """Paths of the files under ``path`` (metadata only, no data)."""
-    fs, hpath, _ = _fs_and_path(spark, path)
-    if not fs.exists(hpath):
-        return []
-    it = fs.listFiles(hpath, recursive)
-    out = []
-    while it.hasNext():
-        out.append(str(it.next().getPath().toString()))
-    return out
-
-
-def rename(spark: SparkSession, src: str, dst: str) -> None:
-    """Move one file, creating the target folder; fails if the move fails."""
-    fs, s, jvm = _fs_and_path(spark, src)
-    d = jvm.org.apache.hadoop.fs.Path(dst)
-    fs.mkdirs(d.getParent())
-    if fs.exists(d):
-        fs.delete(d, False)
-    if not fs.rename(s, d):
-        raise OSError(f"could not move {src} to {dst}")
-
-
 def move_files(spark: SparkSession, moves: list[tuple[str, str]]) -> None:
     """Move files to new paths, creating each target folder once.
 
