@@ -81,6 +81,17 @@ def delimited_to_rows(df: DataFrame, value_col: str = "value", keep: tuple[str,
     return out.where(F.when(F.col("bad"), failed).otherwise(F.lit(True))).drop("bad")
 
 
+def user_line_error(value: Column | str) -> Column:
+    """Why an ``id,name,age`` line cannot be applied, or null when it can:
+    ``too_few_fields``, ``bad_id`` or ``bad_age`` (the first that applies)."""
+    parts = split_commas(value)
+    id_ = strict_integer(F.get(parts, 0), "bigint")
+    age = strict_integer(F.get(parts, 2), "int")
+    return (F.when(F.size(parts) < 3, F.lit("too_few_fields"))
+            .when(id_.isNull(), F.lit("bad_id"))
+            .when(age.isNull(), F.lit("bad_age")))
+
+
 def valid_user_lines(df: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ("seq",)) -> DataFrame:
     """Only the lines that parse, as ``keep + (id, name, age)``."""
     id_, name, age, good = delimited_user_fields(value_col)

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet.operators.aggregate import upsert_latest
-from rillet.operators.records import bad_user_lines, delimited_to_rows, rows_to_json, valid_user_lines
+from rillet.operators.records import (
+    bad_user_lines,
+    delimited_to_rows,
+    rows_to_json,
+    user_line_error,
+    valid_user_lines,
+)
 from rillet.session import work_dir
 from rillet.sinks.changelog import SNAPSHOTS, all_rows, batch_ids, batch_writer, latest_snapshot, rows_after
 from rillet.sources.files import read_table, stream_table
@@ -35,6 +41,13 @@ def user_lines_quarantine_query(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.read.parquet(path)
 
 
+def user_line_errors_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad user lines per reason: ``(reason, lines)``."""
+    lines = read_table(spark, table(data_dir, "user_lines"))
+    reasons = lines.select(user_line_error("value").alias("reason")).where(F.col("reason").isNotNull())
+    return reasons.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def upsert_latest_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest valid line per id: ``(id, name, age, seq)``."""
     valid = valid_user_lines(read_table(spark, table(data_dir, "user_lines")))
@@ -204,3 +217,13 @@ SELECT id, name, age FROM user_accounts a WHERE NOT EXISTS (SELECT 1 FROM latest
 VALID_USER_LINES_SQL = _PARSED_LINES + """
 SELECT seq, id, name, age FROM lines WHERE good
 """
+
+USER_LINE_ERRORS_SQL = _PARSED_LINES + """, reasons AS (
+    SELECT CASE WHEN len(f) < 3 THEN 'too_few_fields'
+                WHEN NOT regexp_full_match(f[1], '[+-]?[0-9]+') OR TRY_CAST(f[1] AS BIGINT) IS NULL THEN 'bad_id'
+                WHEN NOT regexp_full_match(f[3], '[+-]?[0-9]+') OR TRY_CAST(f[3] AS INTEGER) IS NULL THEN 'bad_age'
+           END AS reason
+    FROM parts
+)
+SELECT reason, CAST(count(*) AS BIGINT) AS lines FROM reasons WHERE reason IS NOT NULL GROUP BY reason
+"""

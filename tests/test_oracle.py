@@ -91,3 +91,9 @@ def test_capture_lag_matches_sql(spark, any_dir):
     assert_matches_sql(df, any_dir, cdc.CDC_CAPTURE_LAG_SQL)
     med = cdc.cdc_capture_lag_query(spark, any_dir).where("median_lag_ms > max_lag_ms").count()
     assert med == 0
+
+
+def test_user_line_errors_match_sql(spark, any_dir):
+    assert_matches_sql(users.user_line_errors_query(spark, any_dir), any_dir, users.USER_LINE_ERRORS_SQL)
+    total = users.user_line_errors_query(spark, any_dir).agg({"lines": "sum"}).first()[0] or 0
+    assert total == users.user_lines_quarantine_query(spark, any_dir).count()
