@@ -78,6 +78,23 @@ def kafka_dedup_replays_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return first.select("partition", "offset", F.col("value").cast("string").alias("value"))
 
 
+def topic_replays_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partition of the course topic: records with a value and how many
+    of them repeat a message sent earlier (``partition, records, replays``).
+
+    First copies come from a grouped minimum (partial aggregation keeps a
+    much-repeated message cheap); the replays are the records without a
+    first copy at their ``(partition, offset)``, an anti-join on unique keys.
+    """
+    recs = course_records(spark, data_dir).select("partition", "offset", "key", "value", "timestamp")
+    first = kafka.first_copy_of_each_message(recs).select("partition", "offset")
+    replays = recs.join(first, ["partition", "offset"], "left_anti").groupBy("partition").agg(
+        F.count(F.lit(1)).alias("replays"))
+    totals = recs.groupBy("partition").agg(F.count(F.lit(1)).alias("records"))
+    return totals.join(replays, "partition", "left").select(
+        "partition", "records", F.coalesce("replays", F.lit(0)).cast("long").alias("replays"))
+
+
 def event_ms(text_col: str = "value"):
     """The top-level ``ts`` field of JSON object text as BIGINT, else null."""
     parsed, is_object = parse_json_object(F.col(text_col))
@@ -235,3 +252,12 @@ COURSE_JSON_QUARANTINE_SQL = "WITH" + COURSE_RECORDS_SQL + "," + duck_course_par
     "records WHERE value IS NOT NULL", keep='"partition", "offset"') + """
 SELECT "partition", "offset", txt AS value FROM parsed WHERE NOT good
 """
+
+TOPIC_REPLAYS_SQL = "WITH" + COURSE_RECORDS_SQL + """,
+ranked AS (
+    SELECT "partition", row_number() OVER (PARTITION BY key, value ORDER BY "timestamp", "partition", "offset") AS rn
+    FROM records WHERE value IS NOT NULL
+)
+SELECT "partition", CAST(count(*) AS BIGINT) AS records, CAST(count(*) FILTER (WHERE rn > 1) AS BIGINT) AS replays
+FROM ranked GROUP BY "partition"
+"""

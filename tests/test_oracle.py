@@ -97,3 +97,7 @@ def test_user_line_errors_match_sql(spark, any_dir):
     assert_matches_sql(users.user_line_errors_query(spark, any_dir), any_dir, users.USER_LINE_ERRORS_SQL)
     total = users.user_line_errors_query(spark, any_dir).agg({"lines": "sum"}).first()[0] or 0
     assert total == users.user_lines_quarantine_query(spark, any_dir).count()
+
+
+def test_topic_replays_match_sql(spark, any_dir):
+    assert_matches_sql(topics.topic_replays_query(spark, any_dir), any_dir, topics.TOPIC_REPLAYS_SQL)
