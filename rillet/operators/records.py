@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillet.functions.jsonfields import typed_object
+from rillet.functions.jsonfields import typed_fields, with_parsed_json
 from rillet.functions.text import split_commas, strict_integer
 
 # The course-order message: field name, Spark type and the value a missing
@@ -114,8 +114,9 @@ def course_json_to_rows(df: DataFrame, text_col: str = "value", keep: tuple[str,
     JSON object with convertible fields carry nulls and ``bad = true``;
     ``mode='fail'`` makes the job fail on the first such message.
     """
-    cols, bad = typed_object(F.col(text_col), COURSE_FIELDS)
-    out = df.select(*keep, *cols, bad.alias("bad"))
+    staged = with_parsed_json(df, text_col, list(keep))
+    cols, bad = typed_fields(COURSE_FIELDS)
+    out = staged.select(*keep, *cols, bad.alias("bad"))
     if mode == "flag":
         return out
     if mode != "fail":

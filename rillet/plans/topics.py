@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions.jsonfields import field_value, parse_json_object, typed_object
+from rillet.functions.jsonfields import field_value, parse_json_object, typed_fields, with_parsed_json
 from rillet.functions.temporal import epoch_pattern
 from rillet.operators.aggregate import count_by_json_field
 from rillet.operators.records import COURSE_FIELDS, course_json_to_rows
@@ -62,8 +62,9 @@ def json_to_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def bad_course_messages(records: DataFrame) -> DataFrame:
     """Records whose value is not a valid course-order JSON object."""
     text = records.withColumn("value", F.col("value").cast("string"))
-    _, bad = typed_object(F.col("value"), COURSE_FIELDS)
-    return text.where(bad).select("partition", "offset", "value")
+    staged = with_parsed_json(text, "value", ["partition", "offset", "value"])
+    _, bad = typed_fields(COURSE_FIELDS)
+    return staged.where(bad).select("partition", "offset", "value")
 
 
 def count_by_json_field_query(spark: SparkSession, data_dir: str, field: str = "os") -> DataFrame:
@@ -115,8 +116,10 @@ REVENUE_FIELDS = [("categoryId", "int", 0), ("money", "double", 0.0), ("ts", "bi
 
 def revenue_rows(records: DataFrame) -> DataFrame:
     """``(hour, categoryId, money)`` of records that parse and carry a ts."""
-    cols, bad = typed_object(F.col("value").cast("string"), REVENUE_FIELDS)
-    parsed = records.select(*cols, bad.alias("bad")).where(~F.col("bad") & F.col("ts").isNotNull())
+    text = records.select(F.col("value").cast("string").alias("value"))
+    cols, bad = typed_fields(REVENUE_FIELDS)
+    parsed = with_parsed_json(text, "value", []).select(*cols, bad.alias("bad"))
+    parsed = parsed.where(~F.col("bad") & F.col("ts").isNotNull())
     return parsed.select(epoch_pattern("ts", "ms", "yyyyMMddHH").alias("hour"), "categoryId", "money")
 
 
