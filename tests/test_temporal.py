@@ -44,3 +44,11 @@ def test_epoch_text_ignores_session_zone(spark, zone):
         assert b == "2024031002"
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_custom_bucket_patterns(spark):
+    df = spark.createDataFrame([(1710037805123,), (-1,)], "x long")
+    got = [r[0] for r in df.select(epoch_pattern("x", "ms", "yyyy-MM-dd'T'HH:mm:ss")).collect()]
+    assert got == ["2024-03-10T02:30:05", "1969-12-31T23:59:59"]
+    days = [r[0] for r in df.select(epoch_pattern("x", "ms", "yyyyMMdd")).collect()]
+    assert days == ["20240310", "19691231"]
