@@ -266,3 +266,14 @@ def test_adaptive_spread_sizes_writers_per_bucket(spark, scratch):
 
     back = file_sinks.read_bucketed_batches(spark, path, "parquet", StructType([StructField("n", LongType())]))
     assert_same_rows(back.select("bucket", "n"), rows)
+
+
+def test_landing_job_positional_orc_names(spark, sf_dir, scratch):
+    src = f"{sf_dir}/course_events.parquet"
+    for q in courses.start_landing_job(spark, courses.topic_stream(spark, src), f"{scratch}/out", f"{scratch}/ck",
+                                       fmt="orc", positional=True):
+        q.awaitTermination()
+    files = [os.path.join(r, f) for r, _, fs in os.walk(f"{scratch}/out/rows") for f in fs if f.endswith(".orc")]
+    assert spark.read.orc(files[0]).columns == [f"_col{i}" for i in range(9)]
+    back = courses.read_landed(spark, f"{scratch}/out", "orc", positional=True)
+    assert_same_rows(back, spark_rows(courses.course_landing_job_query(spark, sf_dir)))
