@@ -6,6 +6,7 @@ operations over the whole batch.  Hashes are taken modulo 2**64.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,16 +47,21 @@ def word_spans(data: np.ndarray, blank: np.ndarray = _BLANK) -> tuple[np.ndarray
     return edges[::2], edges[1::2]
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of the bytes of each span, the same wherever they stand."""
-    powers = np.full(len(data) + 1, _BASE)
+@functools.lru_cache(maxsize=4)
+def _powers(base: np.uint64, size: int) -> np.ndarray:
+    powers = np.full(size, base)
     powers[0] = 1
-    powers = np.cumprod(powers)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:-1])])
-    back = np.full(len(data) + 1, _INVERSE)
-    back[0] = 1
-    hashes = (sums[ends] - sums[starts]) * np.cumprod(back)[starts]
-    return mixed(hashes + (ends - starts).astype(np.uint64))
+    return np.cumprod(powers)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, *ends: np.ndarray) -> list[np.ndarray]:
+    """For each of ``ends``, a hash of the bytes of each span from ``starts`` on;
+    equal spans have equal hashes, wherever they stand."""
+    size = 1 << len(data).bit_length()
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, size)[:len(data)], out=sums[1:])
+    back, before = _powers(_INVERSE, size)[starts], sums[starts]
+    return [mixed((sums[end] - before) * back + (end - starts).astype(np.uint64)) for end in ends]
 
 
 def mixed(hashes: np.ndarray) -> np.ndarray:

@@ -51,7 +51,7 @@ class Model(NamedTuple):
 def features(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all that has a vector, and the number of the text it is in."""
     starts, stops = hashed_text.word_spans(data)
-    words = hashed_text.span_hashes(data, starts, stops)
+    words, = hashed_text.span_hashes(data, starts, stops)
     text_of_word = np.searchsorted(ends, starts, "right").astype(np.int32)
     again = (words[1:] == words[:-1]) & (text_of_word[1:] == text_of_word[:-1])
     hashes = [(words >> np.uint64(64 - HASH_BITS)).astype(np.int32) + 1, np.full(again.sum(), _REPEATED, np.int32)]
