@@ -7,11 +7,12 @@ operations over the whole batch.  Hashes are taken modulo 2**64.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 #: Arrays made for a slice of a batch are some 50 times this size.
 SLICE_BYTES = 2 << 20
@@ -68,3 +69,12 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     """Spread the differences of ``hashes`` over all bits."""
     hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return hashes ^ (hashes >> np.uint64(32))
+
+
+def keep_rows(docs: DataFrame, wanted: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` is ``wanted``, with all their columns and no shuffle."""
+    def kept(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(wanted(batch.column("text"))))
+
+    return docs.mapInArrow(kept, docs.schema)

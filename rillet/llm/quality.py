@@ -12,7 +12,7 @@ one number for each hash, and a document's log-odds are the mean of its numbers.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -136,22 +136,31 @@ def train(texts: DataFrame) -> Model:
     return model
 
 
+def scorer(model: Model) -> Callable[[pa.Array], np.ndarray]:
+    """A function that gives each text of an array its odds of label 1, as ``score``."""
+    numbers = (model.vectors @ (model.layer[:, 1] - model.layer[:, 0])).astype(np.float64)
+    bias = float(model.bias[1] - model.bias[0])
+
+    def scores(texts: pa.Array) -> np.ndarray:
+        odds = [np.zeros(0)]
+        for data, ends in hashed_text.slices(texts):
+            hashes, text = features(data, ends)
+            total = np.bincount(text, numbers[hashes], len(ends))
+            odds.append(total / np.maximum(1, np.bincount(text, minlength=len(ends))))
+        return 1 / (1 + np.exp(-np.concatenate(odds) - bias))
+
+    return scores
+
+
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """``(doc_id, score)``: the odds of label 1 for each row's whole text.
 
     Null and empty texts have no vectors and get the odds of the bias."""
-    numbers = (model.vectors @ (model.layer[:, 1] - model.layer[:, 0])).astype(np.float64)
-    bias = float(model.bias[1] - model.bias[0])
+    scores = scorer(model)
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            odds = [np.zeros(0)]
-            for data, ends in hashed_text.slices(batch.column("text")):
-                hashes, texts = features(data, ends)
-                total = np.bincount(texts, numbers[hashes], len(ends))
-                odds.append(total / np.maximum(1, np.bincount(texts, minlength=len(ends))))
-            yield pa.record_batch({"doc_id": batch.column("doc_id"),
-                                   "score": 1 / (1 + np.exp(-np.concatenate(odds) - bias))})
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "score": scores(batch.column("text"))})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scored, "doc_id long, score double")
 
@@ -166,6 +175,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, training_docs: int = TRAIN
                                      (F.col("score") >= GOOD).cast("int").alias("predicted"))
 
 
+def keep_good(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS) -> DataFrame:
+    """The rows of ``docs``, all columns, that aren't predicted to be of bad quality."""
+    scores = scorer(train(training_texts(docs, labels, "quality", training_docs)))
+    return hashed_text.keep_rows(docs, lambda texts: scores(texts) >= GOOD)
+
+
 def quality_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of all ``documents``."""
     return score_quality(spark.read.parquet(table(data_dir, "documents")), spark.read.parquet(table(data_dir, "labels")))

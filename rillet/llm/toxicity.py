@@ -215,6 +215,10 @@ def train(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS
     return calibrate(Model(*lexicon(rows.where(~calibrating).select("text", "label"))), rows.where(calibrating))
 
 
+def _odds(segments: list[tuple[int, int, float]], words: int, model: Model) -> float:
+    return 1 / (1 + math.exp(min(500.0, model.even - evidence(segments, words, model))))
+
+
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """``(doc_id, score, passages)`` for each row's whole text.
 
@@ -224,7 +228,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         for batch in batches:
             scores, passages = [], []
             for words, segments, starts, stops in _scan(batch.column("text"), model):
-                scores.append(1 / (1 + math.exp(min(500.0, model.even - evidence(segments, words, model)))))
+                scores.append(_odds(segments, words, model))
                 passages.append([{"first": int(starts[a]), "last": int(stops[b]) - 1, "score": s}
                                  for a, b, s in segments if evidence([(a, b, s)], words, model) > SIGNIFICANT])
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "score": pa.array(scores, pa.float64()),
@@ -245,6 +249,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training_docs: int = TRAI
                                      (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
 
 
+def keep_clean(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS) -> DataFrame:
+    """The rows of ``docs``, all columns, that aren't predicted to be toxic."""
+    model = train(docs, labels, training_docs)
+    return hashed_text.keep_rows(docs, lambda texts: np.array(
+        [_odds(segments, words, model) < 0.5 for words, segments, _, _ in _scan(texts, model)], bool))
+
+
 def toxicity_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of all ``documents``."""
     return score_toxicity(spark.read.parquet(table(data_dir, "documents")), spark.read.parquet(table(data_dir, "labels")))
