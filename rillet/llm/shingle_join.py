@@ -7,9 +7,9 @@ shingles, and each document takes the length for which reading the lists of its
 shingles and comparing what they yield is expected to cost least.
 
 Three things keep large groups of copies from costing their square.  Documents
-with equal sets are one node.  Each node is first compared with one other that
-shares much of its prefix, which joins most of a group.  After that, only pairs
-from different components are looked for; those, all of them.
+with equal sets are one node.  Nodes are first compared with single others that
+share much of their prefix, in turns, which joins most of a group.  After that,
+only pairs from different components are looked for; those, all of them.
 """
 
 from __future__ import annotations
@@ -33,6 +33,9 @@ PERCENT = 75
 MOST_SHARED = 6
 #: Cost of comparing two documents, in steps along a shingle's list.
 COMPARING = 20.0
+#: Likely partners are compared in turns, until one links less than 1 in FEW nodes.
+MOST_TURNS = 12
+FEW = 200
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
@@ -166,12 +169,25 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)).select("a", "b"))
 
 
-def _first_partners(prefixes: DataFrame) -> DataFrame:
-    """``(a, b)``: for each node, the one that leads most lists of its prefix."""
-    prefixes = prefixes.where("level = 1").select("shingle", "node")
-    leaders = prefixes.groupBy("shingle").agg(F.min("node").alias("b"))
+def _placed(prefixes: DataFrame, known: DataFrame) -> DataFrame:
+    """Prefixes with each node's ``component`` and the ``home`` of each shingle,
+    the component that most of its nodes are in; only shingles of several components."""
+    placed = prefixes.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    homes = (placed.groupBy("shingle", "component").count()
+             .groupBy("shingle").agg(F.max(F.struct("count", "component"))["component"].alias("home"),
+                                     F.count("*").alias("components"))
+             .where("components > 1"))
+    return placed.join(homes, "shingle")
+
+
+def _likely_partners(prefixes: DataFrame, known: DataFrame, turn: int) -> DataFrame:
+    """``(a, b)``: for each node away from home, one node of the home that it
+    shares most of its prefix with; another one each ``turn``."""
+    placed = _placed(prefixes.where("level = 1"), known)
+    hosts = (placed.where("component = home").groupBy("shingle")
+             .agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node"))["node"].alias("b")))
     most = Window.partitionBy("a").orderBy(F.desc("count"), "b")
-    return (prefixes.join(leaders, "shingle").where("node <> b")
+    return (placed.where("component <> home").join(hosts, "shingle")
             .groupBy(F.col("node").alias("a"), "b").count()
             .withColumn("rank", F.row_number().over(most)).where("rank = 1").select("a", "b"))
 
@@ -179,14 +195,9 @@ def _first_partners(prefixes: DataFrame) -> DataFrame:
 def _candidates(prefixes: DataFrame, known: DataFrame, percent: int) -> DataFrame:
     """``(a, b)``: all pairs of different components whose prefixes share enough.
 
-    Most of a shingle's nodes may be in one component, its home.  Every pair has
-    a node from elsewhere, so only those are matched with the list."""
-    placed = prefixes.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    homes = (placed.groupBy("shingle", "component").count()
-             .groupBy("shingle").agg(F.max(F.struct("count", "component"))["component"].alias("home"),
-                                     F.count("*").alias("components"))
-             .where("components > 1"))
-    placed = placed.join(homes, "shingle")
+    Every such pair has a node away from home, so only those are matched with a
+    shingle's list."""
+    placed = _placed(prefixes, known)
     a, b = placed.where("component <> home").alias("a"), placed.alias("b")
     small, large = F.least("a.n_shingles", "b.n_shingles"), F.greatest("a.n_shingles", "b.n_shingles")
     met = (a.join(b, F.col("a.shingle") == F.col("b.shingle"))
@@ -231,10 +242,16 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     adaptive_prefixes(sets, percent).write.parquet(f"{path}/prefixes")
     prefixes = spark.read.parquet(f"{path}/prefixes")
 
-    _similar(_first_partners(prefixes), sets, percent).write.parquet(f"{path}/links/pass=0")
-    links = spark.read.parquet(f"{path}/links/pass=0")
-    joined = components(links, f"{path}/first")
-    _similar(_candidates(prefixes, joined, percent), sets, percent).write.parquet(f"{path}/links/pass=1")
+    links = spark.createDataFrame([], "a long, b long")
+    total = sets.count()
+    for turn in range(MOST_TURNS):
+        joined = components(links, f"{path}/components={turn}")
+        _similar(_likely_partners(prefixes, joined, turn), sets, percent).write.parquet(f"{path}/links/turn={turn}")
+        links = spark.read.parquet(f"{path}/links").select("a", "b")
+        if spark.read.parquet(f"{path}/links/turn={turn}").count() * FEW <= total:
+            break
+    joined = components(links, f"{path}/components=likely")
+    _similar(_candidates(prefixes, joined, percent), sets, percent).write.parquet(f"{path}/links/turn={MOST_TURNS}")
     links = spark.read.parquet(f"{path}/links").select("a", "b")
     groups = components(links, f"{path}/all")
 
