@@ -19,7 +19,8 @@ import pyarrow.compute as pc
 
 END_ID = 1
 _PIECES_PER_CALL = 20_000
-_PIECES_KEPT = 1_000_000
+_PIECES_KEPT = 400_000
+_SLICE_BYTES = 4 << 20
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -86,9 +87,18 @@ def encode(texts: pa.Array, json_text: str, end_id: int = END_ID) -> tuple[np.nd
 
     Every text ends with ``end_id``; a null text counts as empty.
     """
-    if isinstance(texts, pa.ChunkedArray):
-        texts = texts.combine_chunks()
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    found, first = [(np.zeros(0, np.uint32), np.zeros(0, np.int64))], 0
+    while first < len(texts):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + _SLICE_BYTES, "right")))
+        found.append(_encode_slice(texts.slice(first, last - first), json_text, end_id))
+        first = last
+    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+
+
+def _encode_slice(texts: pa.Array, json_text: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     pieces = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
     coded = pieces.flatten().dictionary_encode()
     ids = _piece_ids(coded.dictionary.to_pylist(), json_text) + [array("I", [end_id]).tobytes()]
