@@ -37,8 +37,9 @@ def batch_writer(path: str, fmt: str = "parquet", partitions: int | None = None)
 
 
 def batch_ids(spark: SparkSession, path: str) -> list[int]:
-    """Ids of the micro-batches written under ``path``."""
-    return sorted(int(d.split("=", 1)[1]) for d in list_dirs(spark, path) if d.startswith("batch="))
+    """Ids of the micro-batches written under ``path``; not of one that is still being written."""
+    return sorted(int(d.split("=", 1)[1]) for d in list_dirs(spark, path)
+                  if d.startswith("batch=") and exists(spark, f"{path}/{d}/_SUCCESS"))
 
 
 def latest_snapshot(spark: SparkSession, path: str) -> tuple[str | None, int]:

@@ -14,8 +14,10 @@ from helpers import assert_same_rows, spark_rows
 from rillet.operators.aggregate import running_count
 from rillet.operators.records import tokenize
 from rillet.plans import courses, users, words
+from rillet.sinks import changelog
 from rillet.sinks import files as file_sinks
 from rillet.sinks import jdbc as jdbc_sinks
+from rillet.sources import kafka
 from rillet.sources.files import read_table
 
 
@@ -118,11 +120,31 @@ def test_jdbc_exactly_once_survives_replay_and_failure(spark, scratch):
         assert "should fail" not in str(e)
     assert jdbc_sinks.read_table(spark, url, "LOG").count() == 0
     write = jdbc_sinks.exactly_once_writer(url, "LOG", cols, ck, casts={"name": "VARCHAR(100)"})
+    try:
+        jdbc_sinks.exactly_once_writer(url, "LOG", cols, ck, casts={"name": "VARCHAR(100)"})(
+            batch.withColumn("name", F.repeat(F.lit("x"), F.lit(101))), 0)
+        raise AssertionError("a text that would be cut should fail")
+    except ValueError as e:
+        assert "101 characters" in str(e)
     write(batch.unionByName(batch), 0)
     write(batch, 0)
     write(batch.limit(1).withColumn("seq", F.lit(4).cast("long")), 1)
     got = jdbc_sinks.read_table(spark, url, "LOG")
-    assert_same_rows(got, rows + [(4, 10, "a", 1)])
+    assert_same_rows(got, rows + rows + [(4, 10, "a", 1)])
+
+
+def test_messages_without_record_id_are_all_kept(spark):
+    made_up = [("a", [("record_id", b"1")]), ("a", [("record_id", b"1")]), ("b", []), ("b", []), ("c", None)]
+    sent = spark.createDataFrame(made_up, "value string, headers array<struct<key string, value binary>>")
+    assert sorted(r["value"] for r in kafka.drop_repeated_record_ids(sent).collect()) == ["a", "b", "b", "c"]
+
+
+def test_unfinished_batches_are_not_counted(spark, scratch):
+    write = changelog.batch_writer(f"{scratch}/log")
+    for i in range(2):
+        write(spark.range(2), i)
+    os.makedirs(f"{scratch}/log/batch=2/_temporary")
+    assert changelog.batch_ids(spark, f"{scratch}/log") == [0, 1]
 
 
 def test_landing_job_restart_keeps_every_record_once(spark, sf_dir, scratch):
