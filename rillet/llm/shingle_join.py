@@ -133,9 +133,11 @@ def shared_shingles(docs: DataFrame, words: int, buckets: int) -> DataFrame:
 
 
 def adaptive_prefixes(sets: DataFrame, percent: int, most_shared: int = MOST_SHARED) -> DataFrame:
-    """``(shingle, node, n_shingles, level, shared)`` from ``(node, n_shingles, shingles)``,
-    where shingles that other nodes have come in order, the rarest first, as
-    ``(found_in, shingle)``.
+    """``(shingle, node, n_shingles, before, after, level, shared)`` from
+    ``(node, n_shingles, shingles)``, where shingles that other nodes have come in
+    order, the rarest first, as ``(found_in, shingle)``.
+
+    ``before`` and ``after`` count those on either side of the shingle.
 
     ``shared`` is how many shingles the node's prefix must share, and ``level``
     the smallest such number for which the shingle is in its prefix.  Shingles
@@ -153,11 +155,13 @@ def adaptive_prefixes(sets: DataFrame, percent: int, most_shared: int = MOST_SHA
                 # At most a share of 1 / n of the documents met are met n times.
                 shared = int(np.argmin(steps + COMPARING * steps / np.arange(1, most + 1))) + 1
                 out.append(pd.DataFrame({"shingle": [s["shingle"] for s in shingles[:kept]], "node": node,
-                                         "n_shingles": size, "level": levels[:kept], "shared": shared}))
+                                         "n_shingles": size, "before": np.arange(kept),
+                                         "after": len(shingles) - 1 - np.arange(kept), "level": levels[:kept], "shared": shared}))
             if out:
                 yield pd.concat(out)
 
-    return sets.mapInPandas(prefixes, "shingle long, node long, n_shingles long, level int, shared int")
+    return sets.mapInPandas(prefixes, "shingle long, node long, n_shingles long, before int, after int, "
+                                     "level int, shared int")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -182,10 +186,14 @@ def _placed(prefixes: DataFrame, known: DataFrame) -> DataFrame:
 
 def _likely_partners(prefixes: DataFrame, known: DataFrame, turn: int) -> DataFrame:
     """``(a, b)``: for each node away from home, one node of the home that it
-    shares most of its prefix with; another one each ``turn``."""
+    shares most of its prefix with; another one each ``turn``.
+
+    The first turn takes the nodes with the fewest shingles of their own: what
+    copies were made from, or what is nearest to it, links to most of them."""
     placed = _placed(prefixes.where("level = 1"), known)
+    own = F.col("n_shingles") - F.col("before") - F.col("after") if turn == 0 else F.lit(0)
     hosts = (placed.where("component = home").groupBy("shingle")
-             .agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node"))["node"].alias("b")))
+             .agg(F.min(F.struct(own, F.xxhash64("node", F.lit(turn)), "node"))["node"].alias("b")))
     most = Window.partitionBy("a").orderBy(F.desc("count"), "b")
     return (placed.where("component <> home").join(hosts, "shingle")
             .groupBy(F.col("node").alias("a"), "b").count()
@@ -196,18 +204,26 @@ def _candidates(prefixes: DataFrame, known: DataFrame, percent: int) -> DataFram
     """``(a, b)``: all pairs of different components whose prefixes share enough.
 
     Every such pair has a node away from home, so only those are matched with a
-    shingle's list."""
+    shingle's list.  Both sets are in one order, so what they share lies before the
+    shingle in both or after it in both; the shorter sides bound how much that is.
+    Up to the last shingle that two prefixes share, the count is known."""
     placed = _placed(prefixes, known)
     a, b = placed.where("component <> home").alias("a"), placed.alias("b")
-    small, large = F.least("a.n_shingles", "b.n_shingles"), F.greatest("a.n_shingles", "b.n_shingles")
+    most = F.least("a.before", "b.before") + 1 + F.least("a.after", "b.after")
+    both = F.col("a.n_shingles") + F.col("b.n_shingles")
     met = (a.join(b, F.col("a.shingle") == F.col("b.shingle"))
-           .where((F.col("a.component") != F.col("b.component")) & (100 * small >= percent * large)
+           .where((F.col("a.component") != F.col("b.component")) & ((100 + percent) * most >= percent * both)
                   & ((F.col("b.component") == F.col("b.home")) | (F.col("a.node") < F.col("b.node"))))
            .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"),
-                   F.greatest("a.level", "b.level").alias("level"),
+                   F.greatest("a.level", "b.level").alias("level"), both.alias("both"),
+                   F.least("a.after", "b.after").alias("after"),
                    F.when(F.col("a.node") < F.col("b.node"), F.col("a.shared")).otherwise(F.col("b.shared")).alias("shared")))
-    return (met.where("level <= shared").groupBy("a", "b").agg(F.count("*").alias("common"), F.first("shared").alias("shared"))
-            .where("common >= shared").select("a", "b"))
+    return (met.where("level <= shared").groupBy("a", "b")
+            .agg(F.count("*").alias("common"), F.min("after").alias("after"),
+                 F.first("shared").alias("shared"), F.first("both").alias("both"))
+            .where((F.col("common") >= F.col("shared"))
+                   & ((100 + percent) * (F.col("common") + F.col("after")) >= percent * F.col("both")))
+            .select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
