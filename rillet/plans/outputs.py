@@ -70,8 +70,8 @@ def sink_text_rolling_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream feed lines into hourly rolling text files and read the lines back."""
     base = work_dir(spark, "sink_text")
     lines = file_sinks.with_bucket(stream_table(spark, table(data_dir, "feed_lines")), "arrived")
-    q = file_sinks.start_rolling_text(lines.select("bucket", "value"), f"{base}/out", f"{base}/checkpoint",
-                                      available_now=True)
+    q = file_sinks.start_rolling_text(lines, f"{base}/out", f"{base}/checkpoint", available_now=True,
+                                      salt_cols=["seq"])
     q.awaitTermination()
     return file_sinks.read_text_buckets(spark, f"{base}/out")
 

@@ -101,8 +101,12 @@ def first_copy_of_each_message(df: DataFrame) -> DataFrame:
 
 def drop_repeats_within(df: DataFrame, delay: str) -> DataFrame:
     """Streaming form of :func:`first_copy_of_each_message`: drop a message
-    sent again while its first copy is within the watermark delay."""
-    return df.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["key", "value"])
+    that arrives again within ``delay`` of its first copy.
+
+    The watermark follows the time of arrival, not the record time, so a first
+    copy that comes late is kept however old its record is."""
+    return (df.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", delay)
+            .dropDuplicatesWithinWatermark(["key", "value"]).drop("_arrived"))
 
 
 def with_event_time(df: DataFrame, delay: str, column: str = "timestamp") -> DataFrame:

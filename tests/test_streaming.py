@@ -151,13 +151,11 @@ def test_landing_job_restart_keeps_every_record_once(spark, sf_dir, scratch):
     src = f"{sf_dir}/course_events.parquet"
     inp, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
     write_parts(src, inp, 4, 0, 2)
-    for q in courses.start_landing_job(spark, courses.topic_stream(spark, inp, max_files_per_trigger=1), out, ck,
-                                       fmt="parquet"):
-        q.awaitTermination()
+    courses.start_landing_job(spark, courses.topic_stream(spark, inp, max_files_per_trigger=1), out, ck,
+                              fmt="parquet").awaitTermination()
     write_parts(src, inp, 4, 2, 4)
-    for q in courses.start_landing_job(spark, courses.topic_stream(spark, inp, max_files_per_trigger=1), out, ck,
-                                       fmt="parquet"):
-        q.awaitTermination()
+    courses.start_landing_job(spark, courses.topic_stream(spark, inp, max_files_per_trigger=1), out, ck,
+                              fmt="parquet").awaitTermination()
     rows = courses.read_landed(spark, out, "parquet")
     bad = spark.read.parquet(f"{out}/quarantine")
     distinct = (read_table(spark, src).where((F.col("topic") == "course-orders") & F.col("value").isNotNull())
@@ -268,7 +266,7 @@ def test_text_line_source_round_trip_across_restart(spark, scratch):
     assert_same_rows(spark.read.parquet(f"{scratch}/out"), rows)
 
 
-def test_adaptive_spread_sizes_writers_per_bucket(spark, scratch):
+def test_writers_are_sized_per_bucket(spark, scratch):
     # Made-up rows: one hot hour and one quiet hour.
     rows = [("2026030100", i) for i in range(1000)] + [("2026030101", i) for i in range(3)]
     batch = spark.createDataFrame(rows, "bucket string, n long")
@@ -292,10 +290,63 @@ def test_adaptive_spread_sizes_writers_per_bucket(spark, scratch):
 
 def test_landing_job_positional_orc_names(spark, sf_dir, scratch):
     src = f"{sf_dir}/course_events.parquet"
-    for q in courses.start_landing_job(spark, courses.topic_stream(spark, src), f"{scratch}/out", f"{scratch}/ck",
-                                       fmt="orc", positional=True):
-        q.awaitTermination()
+    courses.start_landing_job(spark, courses.topic_stream(spark, src), f"{scratch}/out", f"{scratch}/ck",
+                              fmt="orc", positional=True).awaitTermination()
     files = [os.path.join(r, f) for r, _, fs in os.walk(f"{scratch}/out/rows") for f in fs if f.endswith(".orc")]
     assert spark.read.orc(files[0]).columns == [f"_col{i}" for i in range(9)]
     back = courses.read_landed(spark, f"{scratch}/out", "orc", positional=True)
     assert_same_rows(back, spark_rows(courses.course_landing_job_query(spark, sf_dir)))
+
+
+def test_late_first_copies_are_kept(spark, scratch):
+    # Made-up messages; the third is older than any delay after the first.
+    schema = "key binary, value binary, timestamp timestamp"
+    for value, time in [("a", "2026-03-02"), ("a", "2026-03-02"), ("late", "2026-01-01")]:
+        (spark.createDataFrame([(None, value)], "key string, value string")
+         .select(F.col("key").cast("binary"), F.col("value").cast("binary"), F.lit(time).cast("timestamp").alias("timestamp"))
+         .coalesce(1).write.mode("append").parquet(f"{scratch}/in"))
+        kept = kafka.drop_repeats_within(spark.readStream.schema(schema).parquet(f"{scratch}/in"), "1 hour")
+        (kept.writeStream.format("parquet").option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/ck")
+         .trigger(availableNow=True).start().awaitTermination())
+    assert sorted(bytes(r["value"]) for r in spark.read.parquet(f"{scratch}/out").collect()) == [b"a", b"late"]
+
+
+def test_rows_without_a_time_are_written(spark, scratch):
+    rows = [("2026030100", "a"), (None, "b"), (None, "b")]  # made-up lines
+    batch = spark.createDataFrame(rows, "bucket string, value string")
+    file_sinks.bucketed_batch_writer(f"{scratch}/rows")(batch, 0)
+    back = file_sinks.read_bucketed_batches(spark, f"{scratch}/rows", "parquet", batch.select("value").schema)
+    assert_same_rows(back.select("bucket", "value"), rows)
+    for prefix in ("part", "log"):
+        file_sinks.rolling_text_writer(f"{scratch}/{prefix}", prefix=prefix)(batch, 0)
+        assert_same_rows(file_sinks.read_text_buckets(spark, f"{scratch}/{prefix}"), rows)
+
+
+def test_one_long_line_does_not_multiply_files(spark, scratch):
+    rows = [("2026030100", "x" * 50)] * 400 + [("2026030100", "y" * 9000)]  # made-up lines
+    batch = spark.createDataFrame(rows, "bucket string, value string")
+    file_sinks.rolling_text_writer(f"{scratch}/text", max_part_bytes=10_000)(batch, 0)
+    sizes = [os.path.getsize(os.path.join(r, f)) for r, _, fs in os.walk(f"{scratch}/text/bucket=2026030100")
+             for f in fs if f.endswith(".txt")]
+    assert len(sizes) <= 6 and max(sizes) <= 10_000
+    assert_same_rows(file_sinks.read_text_buckets(spark, f"{scratch}/text"), rows)
+
+
+def test_equal_lines_of_a_hot_hour_spread(spark):
+    made_up = spark.range(1000).select("id", F.lit("2026030100").alias("bucket"), F.lit("same").alias("value"))
+    writers = file_sinks.with_writer(made_up, ["id"], rows_per_writer=100).groupBy("_writer").count().collect()
+    assert len(writers) == 10 and max(w["count"] for w in writers) < 200
+
+
+def test_landing_job_puts_every_message_in_one_output(spark, scratch):
+    # Made-up messages of one hour, one of them cut short.
+    values = ['{"id": 1, "name": "a"}', '{"id": 2}', '{"id": 3']
+    (spark.createDataFrame(list(enumerate(values)), "offset long, text string")
+     .select(F.lit("course-orders").alias("topic"), F.lit(0).alias("partition"), "offset",
+             F.col("text").cast("binary").alias("value"), F.lit("2026-03-01").cast("timestamp").alias("timestamp"))
+     .write.parquet(f"{scratch}/in"))
+    courses.start_landing_job(spark, courses.topic_stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/ck",
+                              positional=True).awaitTermination()
+    landed = courses.read_landed(spark, f"{scratch}/out", positional=True)
+    assert sorted(r["id"] for r in landed.collect()) == [1, 2]
+    assert [r["offset"] for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()] == [2]
