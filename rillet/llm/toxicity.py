@@ -38,6 +38,9 @@ PRIOR = 0.5
 PRIOR_SHARE = 0.002
 DEVIATIONS = 3.0
 COST = 0.25
+#: What a word must score to do so again right after itself: twice as common in
+#: toxic documents.  Weaker hints would add up to a toxic passage by repetition alone.
+REPEATABLE = math.log(2)
 #: One in so many training documents calibrates.
 CALIBRATING = 5
 LEAST_DOCS = 3
@@ -168,10 +171,12 @@ def _scan(texts: pa.Array, model: Model) -> Iterator[tuple[int, list[tuple[int,
             for hashes in tokens:
                 at = np.minimum(np.searchsorted(model.tokens, hashes), len(model.tokens) - 1)
                 gains = np.maximum(gains, np.where(model.tokens[at] == hashes, model.scores[at], 0.0))
-        # A word right after itself is noise, and says nothing new.
-        gains[1:][tokens[-1][1:] == tokens[-1][:-1]] = 0.0
-        gaining = np.flatnonzero(gains)
         cuts = np.searchsorted(starts, ends)
+        again = np.zeros(len(starts), bool)
+        again[1:] = tokens[-1][1:] == tokens[-1][:-1]
+        again[cuts[cuts < len(starts)]] = False
+        gains[again & (gains < REPEATABLE)] = 0.0
+        gaining = np.flatnonzero(gains)
         hits = np.searchsorted(gaining, cuts)
         first = hit = begin = 0
         for end, word, upto in zip(ends.tolist(), cuts.tolist(), hits.tolist()):

@@ -7,6 +7,7 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -220,3 +221,12 @@ def test_classifiers_on_held_out_rows(spark, empty):
 def test_maximal_segments():
     found = toxicity.maximal_segments(np.array([0, 2, 9]), np.array([2.0, 3.0, 1.0]), cost=1.0)
     assert found == [(0, 2, 4.0), (9, 9, 1.0)]
+
+
+def test_repeated_toxic_words_score_each_time():
+    hashes = toxicity.word_tokens(np.frombuffer(b"vilest salt ", np.uint8))[2][-1]
+    order = np.argsort(hashes)
+    model = toxicity.Model(hashes[order], np.array([3.0, 0.3])[order])
+    texts = ["vilest " * 5, "salt " * 50, "salt", "", "Salt, river"]
+    found = [sum(s for _, _, s in segments) for _, segments, _, _ in toxicity._scan(pa.array(texts), model)]
+    assert found == pytest.approx([15.0, 0.3, 0.3, 0.0, 0.3])
