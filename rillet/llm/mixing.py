@@ -19,7 +19,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.plans import table
@@ -29,11 +29,17 @@ BLOCK_ROWS = 4096
 FAN_IN = 512
 WORD = r"[^\x20\x09-\x0D]+"
 
-_UNIT = ["source_key", "doc_id", "text_hash", "rows", "size"]
-_SETTLED = ("source_key string, doc_id long, text_hash long, rows long, size long, block long, "
+#: Ids are 0 where ``no_id`` holds: pandas would turn a column with nulls to floats.
+_KEY = ["source_key", "no_id", "doc_id", "text_hash"]
+_UNIT = [*_KEY, "rows", "size"]
+_SETTLED = ("source_key string, no_id boolean, doc_id long, text_hash long, rows long, size long, block long, "
             "words double, open boolean")
 
 
+def _source_key() -> Column:
+    return F.when(F.col("source").isNull(), "2").otherwise(F.concat(F.lit("1"), F.col("source")))
+
+
 def source_targets(sources: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
     """``target`` words of each row of ``(source_key, source_size)``.
 
@@ -65,7 +71,7 @@ def source_targets(sources: DataFrame, weights: Sequence[float], share: float, m
 def _settle(units: pd.DataFrame, seed: int, level: int, last: bool) -> pd.DataFrame:
     """Round all fractional documents of one block but for at most one; with
     ``last``, that one too."""
-    units = units.sort_values(["doc_id", "text_hash"], ignore_index=True)
+    units = units.sort_values(["no_id", "doc_id", "text_hash"], ignore_index=True)
     block = int(units["block"].iloc[0])
     key = units["source_key"].iloc[0].encode()
     draws = np.random.default_rng([seed, level, block, *key]).random(len(units) + 1)
@@ -98,7 +104,7 @@ def _settle(units: pd.DataFrame, seed: int, level: int, last: bool) -> pd.DataFr
 
 def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
         seed: int = 7) -> DataFrame:
-    """``(doc_id, text_hash, size, source_size, target, copies, taken)`` for each row of ``docs``.
+    """``(doc_id, text_hash, size, source_size, target, copies, taken, source_key)`` for each row of ``docs``.
 
     ``size`` counts the words of the text (0 for null or empty), ``copies`` is
     how often the mix uses the document and ``taken`` the words that gives.
@@ -107,10 +113,11 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
     documents and ``seed`` only.  An empty table gives no rows."""
     spark = docs.sparkSession
     path = work_dir(spark, "mixing")
-    source_key = F.when(F.col("source").isNull(), "2").otherwise(F.concat(F.lit("1"), F.col("source")))
-    (docs.select(source_key.alias("source_key"), F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"),
+    doc_id = F.col("doc_id").cast("long")
+    (docs.select(_source_key().alias("source_key"), doc_id.isNull().alias("no_id"),
+                 F.coalesce(doc_id, F.lit(0)).alias("doc_id"), F.xxhash64("text").alias("text_hash"),
                  F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-         .groupBy("source_key", "doc_id", "text_hash", "size").agg(F.count("*").alias("rows"))
+         .groupBy(*_KEY, "size").agg(F.count("*").alias("rows"))
          .write.parquet(f"{path}/units"))
     units = spark.read.parquet(f"{path}/units")
     totals = units.groupBy("source_key").agg(F.sum(F.col("size") * F.col("rows")).alias("source_size"),
@@ -144,21 +151,23 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
         level += 1
 
     settled = spark.read.parquet(f"{path}/settled").where("not open") \
-        .select("source_key", "doc_id", "text_hash", (F.col("words") > 0).cast("long").alias("further"))
+        .select(*_KEY, (F.col("words") > 0).cast("long").alias("further"))
     copies = F.when(F.col("size") > 0, F.floor(expected) + F.coalesce("further", F.lit(0))).otherwise(F.lit(1))
-    return (units.join(targets, "source_key").join(settled, ["source_key", "doc_id", "text_hash"], "left")
+    return (units.join(targets, "source_key").join(settled, _KEY, "left")
             .withColumn("copies", copies.cast("long"))
             .withColumn("_row", F.explode(F.sequence(F.lit(1), F.col("rows"))))
-            .select("doc_id", "text_hash", "size", "source_size", "target", "copies",
-                    (F.col("copies") * F.col("size")).alias("taken")))
+            .select(F.when(~F.col("no_id"), F.col("doc_id")).alias("doc_id"), "text_hash", "size", "source_size",
+                    "target", "copies", (F.col("copies") * F.col("size")).alias("taken"), "source_key"))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix, each row as often as it is used.  Documents
     without words are kept once.  Columns are those of ``docs``."""
     plan = (mix(docs, **options).where("copies > 0")
-            .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "copies").distinct())
-    joined = docs.join(plan, docs["doc_id"].eqNullSafe(plan["_id"]) & (F.xxhash64(docs["text"]) == plan["_hash"]))
+            .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("source_key").alias("_source"),
+                    "copies").distinct())
+    joined = docs.join(plan, docs["doc_id"].eqNullSafe(plan["_id"]) & (F.xxhash64(docs["text"]) == plan["_hash"])
+                       & (_source_key() == plan["_source"]))
     return joined.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies")))) \
         .select(*[docs[c] for c in docs.columns])
 

@@ -147,6 +147,21 @@ def test_mix_hits_targets(docs, empty):
     assert mixing.mix(empty).count() == 0
 
 
+def test_mix_draws_documents_without_an_id(spark):
+    rows = [(None, sentence(i, 10), "few") for i in range(40)] + [(2**60 + 1, sentence(50, 10), "few")]
+    rows += [(None, sentence(i, 10), "many") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    options = {"weights": (1, 8), "share": 0.5}
+    mixed = mixing.mix(docs, **options).collect()
+    assert {r["doc_id"] for r in mixed} == {None, 2**60 + 1}
+    used = {r["source"]: r["count"] for r in mixing.mixed_documents(docs, **options).groupBy("source").count().collect()}
+    for source in ("few", "many"):
+        found = [r for r in mixed if r["source_key"] == f"1{source}"]
+        assert 0 < found[0]["target"] < found[0]["source_size"]
+        assert abs(sum(r["taken"] for r in found) - found[0]["target"]) <= 10
+        assert used[source] == sum(r["copies"] for r in found)
+
+
 def test_licenses(spark, empty):
     made_up = {1: "Licensed under CC BY-NC 4.0. All rights reserved.", 2: "the MIT License", 3: None,
                4: "GNU General Public License, version 3; cc by cc by", 5: "mit dem all"}
