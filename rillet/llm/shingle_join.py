@@ -70,15 +70,16 @@ def _sets(texts: pa.Array, words: int) -> Iterator[tuple[np.ndarray, np.ndarray,
 
 
 def document_nodes(docs: DataFrame, words: int = WORDS) -> DataFrame:
-    """``(doc_id, node, n_shingles)``: documents with equal sets share a node."""
+    """``(doc_id, text_hash, node, n_shingles)``: documents with equal sets share a node."""
     def nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(node, sizes) for node, sizes, _ in _sets(batch.column("text"), words)]
-            yield pa.record_batch({"doc_id": batch.column("doc_id"),
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "text_hash": batch.column("text_hash"),
                                    "node": np.concatenate([f[0] for f in found] or [np.zeros(0, np.int64)]),
                                    "n_shingles": np.concatenate([f[1] for f in found] or [np.zeros(0, np.int64)])})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(nodes, "doc_id long, node long, n_shingles long")
+    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        nodes, "doc_id long, text_hash long, node long, n_shingles long")
 
 
 def shared_shingles(docs: DataFrame, words: int, buckets: int) -> DataFrame:
@@ -226,25 +227,21 @@ def _candidates(prefixes: DataFrame, known: DataFrame, percent: int) -> DataFram
             .select("a", "b"))
 
 
-def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` for each row of ``docs``.
+def _first(doc_id: str, text_hash: str) -> Column:
+    """Orders documents by id, those without one last, and tells texts of one id apart."""
+    return F.struct(F.col(doc_id).isNull().alias("no_id"), F.coalesce(doc_id, F.lit(0)).alias("id"),
+                    F.col(text_hash).alias("text_hash"))
 
-    Words are what stands between white space, A-Z in lower case.  A document's
-    set has its runs of ``words`` words, or all its words as one run if they are
-    fewer.  Two documents link when their sets share ``percent`` in a hundred of
-    what both have; ``component_id`` is the smallest id that links lead to, the
-    document's own included.  Null, empty and blank texts have empty sets and
-    link to nothing.  Rows that share an id are one document for that purpose if
-    their texts are equal, else each has its own links.  An empty table gives no
-    rows; further columns are not read.
 
-    Runs are compared by 64-bit hashes."""
+def _groups(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """All rows' :func:`document_nodes`, and ``(node, component, first)`` of each
+    node with shingles, where ``first`` is the node's first document."""
     spark = docs.sparkSession
     path = work_dir(spark, "near_duplicates")
     document_nodes(docs, words).write.parquet(f"{path}/nodes")
     members = spark.read.parquet(f"{path}/nodes")
     nodes = members.where("n_shingles > 0").groupBy("node").agg(
-        F.first("n_shingles").alias("n_shingles"), F.min("doc_id").alias("least_id"))
+        F.first("n_shingles").alias("n_shingles"), F.min(_first("doc_id", "text_hash")).alias("first"))
 
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     pairs = F.arrays_zip(F.flatten(F.collect_list("found_in")).alias("found_in"),
@@ -271,19 +268,46 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     links = spark.read.parquet(f"{path}/links").select("a", "b")
     groups = components(links, f"{path}/all")
 
-    placed = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = placed.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    ids = placed.join(least, "component").select("node", "component_id")
+    return members, nodes.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("component"), "first")
+
+
+def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """``(doc_id, n_shingles, component_id)`` for each row of ``docs``.
+
+    Words are what stands between white space, A-Z in lower case.  A document's
+    set has its runs of ``words`` words, or all its words as one run if they are
+    fewer.  Two documents link when their sets share ``percent`` in a hundred of
+    what both have; ``component_id`` is the smallest id that links lead to, the
+    document's own included.  Null, empty and blank texts have empty sets and
+    link to nothing.  Rows that share an id are one document for that purpose if
+    their texts are equal, else each has its own links.  An empty table gives no
+    rows; further columns are not read.
+
+    Runs are compared by 64-bit hashes."""
+    members, placed = _groups(docs, words, percent)
+    least = placed.groupBy("component").agg(F.min("first").alias("least"))
+    ids = placed.join(least, "component").select(
+        "node", F.when(~F.col("least.no_id"), F.col("least.id")).alias("component_id"))
     return (members.join(ids, "node", "left")
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id"))
                     .otherwise(F.col("component_id")).alias("component_id")))
 
 
 def keep_one_of_each(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """The rows of ``docs``, all columns, that have the smallest id of their group of near duplicates."""
-    first = (near_duplicates(docs, words, percent).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-             .select(F.col("doc_id").alias("_first")).distinct())
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["_first"]), "left_semi")
+    """One row of ``docs``, all columns, for each group of near duplicates: one with its smallest id.
+
+    Texts without words are in no group; of those, rows that repeat id and text are kept once."""
+    members, placed = _groups(docs, words, percent)
+    first = placed.groupBy("component").agg(F.min("first").alias("first")).select("first.*").union(
+        members.where("n_shingles = 0").select(_first("doc_id", "text_hash").alias("first")).select("first.*"))
+    first = first.select(*[F.col(c).alias(f"_{c}") for c in first.columns])
+    doc_id = F.col("doc_id").cast("long")
+    keyed = docs.withColumns({"_no_id": doc_id.isNull(), "_id": F.coalesce(doc_id, F.lit(0)), "_text_hash": F.xxhash64("text")})
+    # Maps have no hash.
+    others = F.xxhash64(*[c for c, kind in docs.dtypes if "map<" not in kind])
+    repeats = Window.partitionBy(*first.columns).orderBy(others)
+    return (keyed.withColumn("_repeat", F.row_number().over(repeats)).where("_repeat = 1")
+            .join(first, first.columns, "left_semi").select(*docs.columns))
 
 
 def near_duplicates_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,6 +118,16 @@ def test_near_duplicates_match_brute_force(spark, docs, empty, texts):
     assert shingle_join.near_duplicates(empty).count() == 0
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    a, b, c = sentence(61, 80), sentence(62, 80), sentence(63, 80)
+    rows = [(1, a, "x"), (1, a, "x"), (1, a, "y"), (2, a + " end", "x"), (3, b, "x"), (3, c, "x"), (3, a, "x"),
+            (3, c.upper(), "x"), (None, sentence(64, 80), "x"), (None, b, "x"), (4, "", "x"), (4, "", "x"), (5, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    kept = [(r["doc_id"], (r["text"] or "").lower()) for r in shingle_join.keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted(
+        [(1, a), (3, b), (3, c), (None, sentence(64, 80)), (4, ""), (5, "")], key=str)
+
+
 def test_shards_are_stable_and_gapless(docs, empty):
     rows = sharding.shard_documents(docs, [1.0] * 6).collect()
     assert all(r["grown_shard"] in (r["shard"], 6) for r in rows)
