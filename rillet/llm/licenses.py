@@ -108,8 +108,9 @@ STATEMENTS = [
     ("permission to use copy modify and or distribute this software for any purpose", "isc"),
     ("this is free and unencumbered software released into the public domain", "unlicense"),
 ]
-#: One of these words is in all that a rule matches.
-GATE = (r" (?:licen[sc]ed?|copyright(?:ed)?|reserved|cc0?|[la]?gpl|domain|permission|redistribution|creative|"
+#: One of these is in all that names a license; "apache" alone may be anything.
+GATE = (r" (?:licen[sc]ed?|copyright(?:ed)?|reserved|cc|(?:cc0|[la]?gpl)(?:v?[0-9]+)?|domain|permission|redistribution|"
+        r"creative|apache(?: software)?(?: version)? ?v?[12] [01]|"
         r"(?:released|distributed|published|available|covered) under) ")
 LONGEST = 20
 
@@ -118,20 +119,24 @@ def signature_rules() -> list[tuple[str, str, str, float]]:
     """(first word, expression, label, certainty), in the order in which they are tried.
 
     Statements come first, then notices ("under the terms of ..."), then bare names;
-    in each group, names with a version stand before those without."""
+    in each group, longer versions stand before shorter ones, and names without one last."""
     names = [(name, label, v) for name, label, versions in NAMES for v in [*versions, ""]]
     for code, words, label in COMMONS:
         names += [(f"{start}{name}(?: international)?", label, v) for v in [*COMMONS_VERSIONS, ""]
                   for start, name in (("cc ", code), ("creative commons ", words))]
-    versioned = []
-    for name, label, v in sorted(names, key=lambda n: not n[2]):
-        number = f"(?: license)?(?: version)? v?{v}" if v else "(?: license)?"
-        versioned.append((name + number, f"{label}-{v.replace(' ', '.')}" if v else label))
+    versioned, bare = [], []
+    for name, label, v in sorted(names, key=lambda n: -len(n[2])):
+        e = name + (f"(?: license)?(?: version)? ?v?{v}" if v else "(?: license)?")
+        label = f"{label}-{v.replace(' ', '.')}" if v else label
+        versioned.append((e, label))
+        first = re.match("[a-z0-9]+", e)[0]
+        # In "GPLv3" and "GPL3", name and version are one word.
+        joined = [start for start in (f"{first}v{v}", f"{first}{v}") if v and re.fullmatch(e, start)]
+        bare += [(start.split()[0], e, label, 0.7) for start in [first, *joined]]
     rules = [(e.split()[0], e, label, 0.9) for e, label in STATEMENTS]
     under = "under (?:the )?(?:terms of (?:the )?)?(?:an? )?"
     rules += [("under", under + e, label, 1.0) for e, label in versioned]
-    rules += [(re.match("[a-z0-9]+", e)[0], e, label, 0.7) for e, label in versioned]
-    return rules
+    return rules + bare
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:

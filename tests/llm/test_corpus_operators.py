@@ -185,6 +185,13 @@ def test_licenses(spark, empty):
     assert licenses.find_licenses(empty).count() == 0
 
 
+def test_license_names_joined_to_their_version(spark):
+    made_up = {"It is GPLv3.": "gpl-3", "LGPLv2.1+": "lgpl-2.1", "agpl3": "agpl-3", "the GNU GPLv2": "gpl-2",
+               "Apache 2.0": "apache-2.0", "Apache-2.0": "apache-2.0", "An Apache helicopter": "", "GPL": "gpl"}
+    rows = licenses.find_licenses(spark.createDataFrame(list(enumerate(made_up)), "doc_id long, text string")).collect()
+    assert {list(made_up)[r["doc_id"]]: r["labels"] for r in rows} == made_up
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     random = np.random.default_rng(9)
