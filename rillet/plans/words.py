@@ -15,7 +15,7 @@ from rillet.operators.records import tokenize
 from rillet.session import work_dir
 from rillet.sinks.changelog import all_rows, batch_writer, latest_per_key
 from rillet.sources.files import read_table, read_text_lines, stream_table
-from rillet.streaming.running_total import running_totals_stream
+from rillet.streaming.running_total import running_totals_writer
 from rillet.plans import table
 
 
@@ -39,10 +39,10 @@ def running_totals_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def start_running_totals(spark: SparkSession, lines_path: str, output_path: str, checkpoint: str,
                          available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Stream feed lines and append ``(seq, pos, word, total)`` rows per
-    micro-batch; totals live in the state store and survive restarts."""
+    micro-batch; totals live beside the checkpoint and survive restarts."""
     lines = stream_table(spark, lines_path, max_files_per_trigger=max_files_per_trigger)
-    rows = running_totals_stream(tokenize(lines))
-    writer = (rows.writeStream.outputMode("append").foreachBatch(batch_writer(output_path))
+    write = running_totals_writer(output_path, f"{checkpoint}/totals")
+    writer = (tokenize(lines).writeStream.outputMode("append").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

@@ -1,46 +1,53 @@
-"""Per-occurrence running totals on a stream, with state that never expires.
-
-Each token occurrence gets the token's new total.  The total of a token is
-kept in Spark's state store, keyed by token, so it survives micro-batches
-and restarts from the checkpoint.  Inside one micro-batch a token's rows
-are sorted by ``(seq, pos)`` before the cumulative count, because a group
-arrives in no particular order and possibly in several Arrow chunks.
+"""Per-occurrence running totals on a stream, with totals that never expire.
+
+Each token occurrence gets the token's new total.  Inside one micro-batch the
+occurrences are numbered in ranges, so a frequent token spreads over many tasks,
+and the token's total from earlier micro-batches is added.  The totals after
+each micro-batch are a table of their own, ``batch=<id>``, which the next one
+starts from; a replayed micro-batch starts from the same totals and replaces
+what it wrote before.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-# The state function runs in executor Python workers; shipping this module
-# by value means workers need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-OUTPUT_SCHEMA = "seq long, pos int, word string, total long"
-STATE_SCHEMA = "total long"
-
-
-def _advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (word,) = key
-    frames = [c[["seq", "pos"]] for c in chunks]
-    rows = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-    rows = rows.sort_values(["seq", "pos"], kind="mergesort").reset_index(drop=True)
-    start = int(state.get[0]) if state.exists else 0
-    totals = start + pd.RangeIndex(1, len(rows) + 1).to_numpy(dtype="int64")
-    state.update((int(totals[-1]),))
-    yield pd.DataFrame({"seq": rows["seq"].astype("int64"), "pos": rows["pos"].astype("int32"),
-                        "word": word, "total": totals})
-
-
-def running_totals_stream(tokens: DataFrame, token_col: str = "token") -> DataFrame:
-    """``(seq, pos, word, total)`` for a streaming frame of ``(seq, pos, token)``."""
-    return (
-        tokens.select("seq", "pos", tokens[token_col].alias("word"))
-        .groupBy("word")
-        .applyInPandasWithState(_advance, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    )
+from pyspark.sql import functions as F
+
+from rillet.operators.aggregate import running_count
+from rillet.session import delete_own
+from rillet.sinks.changelog import batch_writer
+
+#: Lines whose occurrences of a token are numbered in one task.
+SPAN = 10_000
+
+
+def running_totals_writer(path: str, totals_path: str, span: int = SPAN) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that writes ``(seq, pos, word, total)`` for a
+    micro-batch of ``(seq, pos, token)`` to ``<path>/batch=<id>``."""
+    write_rows = batch_writer(path)
+    written: set[int] = set()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        tokens = batch.select("seq", "pos", F.col("token").alias("word"))
+        rows = running_count(tokens, "word", ["seq", "pos"], span)
+        earlier = None
+        if batch_id > 0:
+            earlier = spark.read.schema("word string, total long").parquet(f"{totals_path}/batch={batch_id - 1}")
+            rows = (rows.join(earlier.withColumnRenamed("total", "_earlier"), "word", "left")
+                    .withColumn("total", F.col("total") + F.coalesce("_earlier", F.lit(0))))
+        write_rows(rows.select("seq", "pos", "word", "total"), batch_id)
+
+        totals = spark.read.schema("word string, total long").parquet(f"{path}/batch={batch_id}")
+        totals = totals if earlier is None else totals.union(earlier)
+        totals.groupBy("word").agg(F.max("total").alias("total")) \
+            .write.mode("overwrite").parquet(f"{totals_path}/batch={batch_id}")
+        written.add(batch_id)
+        # This micro-batch may be replayed, so the totals that it started from stay.
+        if batch_id - 2 in written:
+            delete_own(spark, f"{totals_path}/batch={batch_id - 2}")
+            written.remove(batch_id - 2)
+
+    return write

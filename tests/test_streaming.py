@@ -19,6 +19,7 @@ from rillet.sinks import files as file_sinks
 from rillet.sinks import jdbc as jdbc_sinks
 from rillet.sources import kafka
 from rillet.sources.files import read_table
+from rillet.streaming import running_total
 
 
 def write_parts(src: str, dest: str, parts: int, first: int = 0, last: int | None = None) -> None:
@@ -58,6 +59,21 @@ def test_running_totals_continue_across_restart(spark, sf_dir, scratch):
     assert_same_rows(got, spark_rows(expected))
 
 
+def test_running_totals_of_a_frequent_token_spread_and_replay(spark, scratch):
+    # Made-up occurrences: one token in every line.
+    lines = spark.range(400).select(F.col("id").alias("seq"), F.explode(F.array(F.lit(0), F.lit(1))).alias("pos"))
+    tokens = lines.withColumn("token", F.when(F.col("pos") == 0, "often").otherwise(F.concat(F.lit("t"), F.col("seq") % 7)))
+    write = running_total.running_totals_writer(f"{scratch}/out", f"{scratch}/totals", span=20)
+    for batch_id, (first, end) in enumerate([(0, 100), (100, 250), (250, 250), (250, 400)]):
+        batch = tokens.where((F.col("seq") >= first) & (F.col("seq") < end))
+        write(batch, batch_id)
+        write(batch, batch_id)
+    expected = running_count(tokens.withColumnRenamed("token", "word"), "word", ["seq", "pos"])
+    columns = ["seq", "pos", "word", "total"]
+    assert_same_rows(spark.read.parquet(f"{scratch}/out").select(*columns), spark_rows(expected.select(*columns)))
+    assert sorted(os.listdir(f"{scratch}/totals")) == ["batch=2", "batch=3"]
+
+
 def test_user_upsert_job_replay_and_restart(spark, sf_dir, scratch):
     src = f"{sf_dir}/user_lines.parquet"
     inp, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
