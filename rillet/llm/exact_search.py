@@ -1,7 +1,7 @@
 """Exact nearest vectors by integer inner product.
 
-Components become whole numbers, so scores are exact and ties are real.  Blocks
-of queries meet blocks of vectors in matrix products; each block keeps a
+Components become whole numbers, so scores are exact and ties are real.  Batches
+of queries meet shards of vectors in matrix products; each shard keeps a
 query's best, and the lists are merged in a tree.
 """
 
@@ -11,19 +11,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.vectors import best_of_blocks, concatenated, largest, usable_vectors
+from rillet.llm.vectors import Rows, Search, best_of_shards, concatenated, exact_products, largest, one_query_each, usable_vectors
 from rillet.plans import table
 
 SCALE = 1024
 TOP = 10
 QUERY_STEP = 100
-
-
-def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Exact products of whole numbers; in doubles as long as those hold them."""
-    if a.shape[1] * np.abs(a).max() * np.abs(b).max() < 2.0 ** 53:
-        return (a @ b.T).astype(np.int64)
-    return a.astype(np.int64) @ b.astype(np.int64).T
+#: Queries of one matrix product.
+TILE = 256
 
 
 def exact_top_k(vectors: DataFrame, is_query: Column, k: int = TOP, scale: int = SCALE) -> DataFrame:
@@ -37,16 +32,23 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = TOP, scale: int =
     tables give no rows; other columns are not read."""
     usable = usable_vectors(vectors)
 
-    def search(query_ids, queries, ids, rows):
-        scores = _products(np.floor(queries * scale), np.floor(rows * scale))
-        found = []
-        for at, query_id in enumerate(query_ids):
-            others = ids != query_id
-            best = largest(scores[at][others], k)
-            found.append((at, ids[others][best], scores[at][others][best]))
-        return concatenated(found)
+    def index(held: Rows) -> Search:
+        ids, rows = held["vec_id"], np.floor(held["vector"] * scale)
+
+        def search(asked: Rows):
+            found = []
+            for first in range(0, len(asked["query_id"]), TILE):
+                tile = slice(first, first + TILE)
+                scores = exact_products(np.floor(asked["vector"][tile] * scale), rows)
+                for at, query_id in enumerate(asked["query_id"][tile]):
+                    others = ids != query_id
+                    best = largest(scores[at][others], k)
+                    found.append((first + at, ids[others][best], scores[at][others][best]))
+            return concatenated(found)
+
+        return search
 
-    return best_of_blocks(usable.where(is_query), usable, search, k, "long")
+    return best_of_shards(one_query_each(usable.where(is_query)), usable, index, k, "long")
 
 
 def exact_search_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Approximate nearest neighbours with a permutation index.
 
 A vector is represented by the order in which it sees a set of pivots, nearest
-first.  Near vectors see them in almost the same order.  In each block of
+first.  Near vectors see them in almost the same order.  In each shard of
 vectors every pivot has an inverted file: the vectors that rank it among their
 first PREFIX pivots, with the place they give it.  A query reads the files of
 its own first pivots and adds up the footrule distance, how far each pivot's
@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.vectors import best_of_blocks, concatenated, largest, usable_vectors
+from rillet.llm.vectors import Rows, Search, best_of_shards, concatenated, largest, one_query_each, usable_vectors
 from rillet.plans import table
 
 TOP = 5
@@ -76,7 +76,7 @@ def approximate_top_k(vectors: DataFrame, is_query: Column, k: int = TOP, pivots
     """``(query_id, rank, vec_id, score)``: for each row where ``is_query``
     holds, its ``k`` nearest other rows by cosine, as far as the index finds them.
 
-    Of each block, ``rerank_share`` of the vectors, and at least
+    Of each shard, ``rerank_share`` of the vectors, and at least
     ``rerank_least``, are compared exactly; a share of 1 makes the search exact.
     So are all whose nearness is ``close`` to that of an equal vector, as orders
     of pivots can't tell the members of a dense group apart.
@@ -87,33 +87,36 @@ def approximate_top_k(vectors: DataFrame, is_query: Column, k: int = TOP, pivots
     usable = usable_vectors(vectors).where(F.exists("vector", lambda x: x != 0))
     chosen = choose_pivots(usable, pivots)
 
-    def search(query_ids, queries, ids, rows):
-        kept = _first_of_equal(ids, rows, k + 1)
-        ids, rows = ids[kept], _unit(rows[kept])
-        queries = _unit(queries)
+    def index(held: Rows) -> Search:
+        kept = _first_of_equal(held["vec_id"], held["vector"], k + 1)
+        ids, rows = held["vec_id"][kept], _unit(held["vector"][kept])
         # A length too rare for a pivot of its own is compared exactly.
         points = chosen.get(rows.shape[1], rows[:1])
         size = min(prefix, len(points))
         files = _inverted_files(_first_pivots(rows, points, size), len(points))
         count = max(rerank_least, int(np.ceil(rerank_share * len(ids)))) if rows.shape[1] in chosen else len(ids)
-        found = []
-        for at, first in enumerate(_first_pivots(queries, points, size)):
-            # With a pivot's place on a list that lacks it set to the list's end, the
-            # distance is the same for all vectors less twice this sum.
-            nearness = np.zeros(len(ids), np.int32)
-            for place, pivot in enumerate(first):
-                listed, places = files[pivot]
-                nearness[listed] += size - np.maximum(places, place)
-            near = np.flatnonzero(ids != query_ids[at])
-            if len(near) > count:
-                least = np.partition(nearness[near], -count)[-count]
-                near = near[nearness[near] >= min(least, close * size * (size + 1) / 2)]
-            cosines = (rows[near] * queries[at]).sum(axis=1)
-            best = largest(cosines, k)
-            found.append((at, ids[near][best], cosines[best]))
-        return concatenated(found)
-
-    return best_of_blocks(usable.where(is_query), usable, search, k, "double")
+
+        def search(asked: Rows):
+            queries, found = _unit(asked["vector"]), []
+            for at, first in enumerate(_first_pivots(queries, points, size)):
+                # With a pivot's place on a list that lacks it set to the list's end, the
+                # distance is the same for all vectors less twice this sum.
+                nearness = np.zeros(len(ids), np.int32)
+                for place, pivot in enumerate(first):
+                    listed, places = files[pivot]
+                    nearness[listed] += size - np.maximum(places, place)
+                near = np.flatnonzero(ids != asked["query_id"][at])
+                if len(near) > count:
+                    least = np.partition(nearness[near], -count)[-count]
+                    near = near[nearness[near] >= min(least, close * size * (size + 1) / 2)]
+                cosines = (rows[near] * queries[at]).sum(axis=1)
+                best = largest(cosines, k)
+                found.append((at, ids[near][best], cosines[best]))
+            return concatenated(found)
+
+        return search
+
+    return best_of_shards(one_query_each(usable.where(is_query)), usable, index, k, "double")
 
 
 def approximate_search_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,67 +1,108 @@
-"""Queries against vectors in blocks: deal both out, search each pair of
-blocks in one task, and merge the blocks' best lists in a tree."""
+"""Queries against vectors in shards: deal the vectors out once, let all queries
+stream past each shard, and merge the shards' best lists in a tree."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SHARD_ROWS = 8192
-QUERY_ROWS = 1024
+#: A shard's vectors take about this much of a task's memory.
+SHARD_BYTES = 32 << 20
+#: Shards that are not full have at least so many vectors.
+SHARD_ROWS = 4096
 FAN_IN = 16
 
-#: Finds the best of a block: (query ids, query vectors, ids, vectors) to
-#: (rows of the queries, ids, scores), at most k for each query.
-Search = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+#: Columns of some rows, by name; ``vector`` has a line for each row.
+Rows = dict[str, np.ndarray]
+#: Finds the best of a shard for some queries: (rows of the queries, ids, scores),
+#: at most k for each query.
+Search = Callable[[Rows], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
-def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """``(vec_id, vector)`` in double precision, without rows whose id or
-    vector is null, or whose vector is empty or has null or non-finite components."""
+def usable_vectors(vectors: DataFrame, *keep: str) -> DataFrame:
+    """``(vec_id, *keep, vector)`` in double precision, ``keep`` as whole numbers.
+    Without rows whose id or vector is null, or whose vector is empty or has null
+    or non-finite components."""
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return (vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
+    return (vectors.select(*[F.col(c).cast("long") for c in ("vec_id", *keep)], F.col("embedding").cast("array<double>").alias("vector"))
             .where(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & finite))
 
 
-def best_of_blocks(queries: DataFrame, vectors: DataFrame, search: Search, k: int, score: str) -> DataFrame:
-    """``(query_id, rank, vec_id, score)``: each query's ``k`` best of all vectors.
-
-    Every query meets every vector of its own length exactly once.  A task
-    holds about SHARD_ROWS vectors and QUERY_ROWS queries, whatever the tables'
-    sizes.  ``score`` is the type of the scores.  Queries that share an id are
-    one query, with the first of their vectors in array order."""
-    queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    shards = -(-vectors.count() // SHARD_ROWS) or 1
-    tiles = -(-queries.count() // QUERY_ROWS) or 1
-    block = lambda n: F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    asked = queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"),
-                           F.size("vector").alias("length"), block(tiles).alias("tile"), every(shards).alias("shard"))
-    held = vectors.select("vec_id", "vector", F.size("vector").alias("size"), every(tiles).alias("of_tile"),
-                          block(shards).alias("of_shard"))
-
-    def best(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        if asked.empty or held.empty:
-            return pd.DataFrame({"query_id": [], "shard": [], "vec_id": [], "score": []})
-        held = held.sort_values("vec_id", kind="stable")
-        rows, ids, scores = search(asked["query_id"].to_numpy(), np.vstack(asked["query"]),
-                                   held["vec_id"].to_numpy(), np.vstack(held["vector"]))
-        return pd.DataFrame({"query_id": asked["query_id"].to_numpy()[rows], "shard": asked["shard"].iloc[0],
-                             "vec_id": ids, "score": scores})
-
-    lists = asked.groupBy("length", "tile", "shard").cogroup(held.groupBy("size", "of_tile", "of_shard")).applyInPandas(
-        best, f"query_id long, shard int, vec_id long, score {score}")
+def _runs(batch: pa.RecordBatch, names: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Runs of rows that agree in the columns ``names``, with these values."""
+    keys = np.stack([batch.column(n).to_numpy(zero_copy_only=False).astype(np.int64) for n in names])
+    cuts = [0, *np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1, batch.num_rows]
+    for first, last in zip(cuts, cuts[1:]):
+        if last > first:
+            yield tuple(keys[:, first]), batch.slice(first, last - first)
+
+
+def _columns(rows: pa.RecordBatch, names: Sequence[str]) -> Rows:
+    found = {n: rows.column(n).to_numpy(zero_copy_only=False) for n in names if n != "vector"}
+    return found | {"vector": rows.column("vector").flatten().to_numpy().reshape(rows.num_rows, -1)}
+
+
+def best_of_shards(queries: DataFrame, vectors: DataFrame, index: Callable[[Rows], Search], k: int, score: str,
+                   key: Sequence[str] = ("query_id",)) -> DataFrame:
+    """``(*key, rank, vec_id, score)``: each query's ``k`` best of all vectors.
+
+    ``queries`` have the whole numbers ``key`` and a ``vector``, ``vectors`` have
+    ``vec_id`` and ``vector``; both may have further whole numbers.  Every query
+    meets every vector of its own length exactly once.  Each vector goes to one
+    shard, and ``index`` sees a shard's vectors, by id, once.  The queries then
+    come in batches, so a task's memory depends on neither table's size.
+    ``score`` is the type of the scores."""
+    rows, numbers = vectors.agg(F.count("*"), F.sum(F.size("vector"))).first()
+    shards = max(1, -(-8 * (numbers or 0) // SHARD_BYTES),
+                 min(vectors.sparkSession.sparkContext.defaultParallelism, rows // SHARD_ROWS))
+    held = vectors.withColumns({"_asks": F.lit(False), "_shard": F.pmod(F.xxhash64("vec_id", "vector"), F.lit(shards)).cast("int")})
+    asked = queries.withColumns({"_asks": F.lit(True), "_shard": F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))})
+    place = ["_shard", "_length", "_asks"]
+    of_vectors, of_queries = vectors.columns, queries.columns
+    met = (held.unionByName(asked, allowMissingColumns=True).withColumn("_length", F.size("vector"))
+           .repartitionById(shards, "_shard").sortWithinPartitions(*place, "vec_id", *key))
+
+    def best(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, waiting, search = None, [], None
+        for batch in batches:
+            for (shard, length, asks), part in _runs(batch, place):
+                if at != (shard, length):
+                    at, waiting, search = (shard, length), [], None
+                if not asks:
+                    waiting.append(_columns(part, of_vectors))
+                elif waiting or search:
+                    if waiting:
+                        search = index({n: np.concatenate([w[n] for w in waiting]) for n in of_vectors})
+                        waiting = []
+                    some = _columns(part, of_queries)
+                    found, ids, scores = search(some)
+                    yield pa.record_batch([*[some[n][found] for n in key], np.full(len(found), shard, np.int32), ids, scores],
+                                          names=[*key, "shard", "vec_id", "score"])
+
+    lists = met.mapInArrow(best, ", ".join(f"{n} long" for n in key) + f", shard int, vec_id long, score {score}")
     while True:
         shards = -(-shards // FAN_IN)
         lists = lists.withColumn("shard", F.floor(F.col("shard") / FAN_IN))
-        order = Window.partitionBy("query_id", "shard").orderBy(F.desc("score"), "vec_id")
+        order = Window.partitionBy(*key, "shard").orderBy(F.desc("score"), "vec_id")
         lists = lists.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
         if shards == 1:
-            return lists.select("query_id", "rank", "vec_id", "score")
+            return lists.select(*key, "rank", "vec_id", "score")
+
+
+def one_query_each(vectors: DataFrame) -> DataFrame:
+    """``(query_id, vector)``: of rows that share an id, the first vector in array order."""
+    return vectors.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("vector"))
+
+
+def exact_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Products of rows of whole numbers; in doubles as long as those hold them.  Beyond 64 bits they wrap."""
+    if a.shape[1] * np.abs(a).max(initial=0) * np.abs(b).max(initial=0) < 2.0 ** 53:
+        return (a @ b.T).astype(np.int64)
+    return a.astype(np.int64) @ b.astype(np.int64).T
 
 
 def largest(scores: np.ndarray, k: int) -> np.ndarray:
