@@ -34,12 +34,13 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = TOP, scale: int =
 
     def index(held: Rows) -> Search:
         ids, rows = held["vec_id"], np.floor(held["vector"] * scale)
+        most = np.abs(rows).max()
 
         def search(asked: Rows):
             found = []
             for first in range(0, len(asked["query_id"]), TILE):
                 tile = slice(first, first + TILE)
-                scores = exact_products(np.floor(asked["vector"][tile] * scale), rows)
+                scores = exact_products(np.floor(asked["vector"][tile] * scale), rows, most)
                 for at, query_id in enumerate(asked["query_id"][tile]):
                     others = ids != query_id
                     best = largest(scores[at][others], k)

@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillet.llm.vectors import Rows, Search, best_of_shards, concatenated, exact_products, largest, usable_vectors
+from rillet.llm.vectors import Rows, Search, best_of_shards, concatenated, exact_products, usable_vectors
 from rillet.session import work_dir
 
 SCALE = 256
@@ -47,7 +47,7 @@ def _packed(bits: np.ndarray) -> np.ndarray:
 
 
 class Codes(NamedTuple):
-    """One-bit codes of some vectors.
+    """One-bit codes of some vectors; ``words`` has a line for each 64 bits.
 
     ``scale`` times the code vector, whose squared length is ``norm``, is the part
     of a vector that lies along it; ``rest`` is the length of the other part."""
@@ -65,7 +65,7 @@ def encode(rows: np.ndarray) -> Codes:
     norm = np.maximum((code * code).sum(axis=1), np.finfo(float).tiny)
     scale = (rows * code).sum(axis=1) / norm
     rest = rows - scale[:, None] * code
-    return Codes(_packed(bits), bits.sum(axis=1), scale, norm, np.sqrt((rest * rest).sum(axis=1)))
+    return Codes(np.ascontiguousarray(_packed(bits).T), bits.sum(axis=1), scale, norm, np.sqrt((rest * rest).sum(axis=1)))
 
 
 def intervals(codes: Codes, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,10 +73,13 @@ def intervals(codes: Codes, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     turned = query @ _rotations(len(query))
     low, step = turned.min(), max(np.ptp(turned) / (2 ** QUERY_BITS - 1), np.finfo(float).tiny)
     steps = np.rint((turned - low) / step).astype(np.int64)
-    counted = np.zeros(len(codes.words), np.int64)
-    for bit in range(QUERY_BITS):
-        plane, = _packed((steps[None] >> bit & 1).astype(bool))
-        counted += np.bitwise_count(codes.words & plane).sum(axis=1, dtype=np.int64) << bit
+    counted = np.zeros(codes.words.shape[1], np.int64)
+    planes = _packed((steps >> np.arange(QUERY_BITS)[:, None] & 1).astype(bool))
+    for bit, plane in enumerate(planes):
+        ones = np.zeros(len(counted), np.uint32)
+        for word, part in zip(codes.words, plane):
+            ones += np.bitwise_count(word & part)
+        counted += ones.astype(np.int64) << bit
     along = low * (2 * codes.ones - len(turned)) + step * (2 * counted - steps.sum())
     # What rounding the query to steps can have changed.
     rounded = np.abs(turned - low - step * steps).sum()
@@ -87,41 +90,52 @@ def intervals(codes: Codes, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes.scale * along - spread, codes.scale * along + spread
 
 
-def _best(least: np.ndarray, most: np.ndarray, rows: np.ndarray, query: np.ndarray, k: int, low: float = -np.inf,
-          high: float = np.inf) -> tuple[np.ndarray, np.ndarray]:
-    """Places and products of the ``k`` largest products from ``low`` to ``high``."""
-    sure = least[(least >= low) & (most <= high)]
-    if len(sure) >= k:
-        low = max(low, np.partition(sure, -k)[-k])
-    near = np.flatnonzero((most >= low) & (least <= high))
-    scores = exact_products(query[None], rows[near])[0]
-    within = (scores >= low) & (scores <= high)
-    near, scores = near[within], scores[within]
-    best = largest(scores, k)
-    return near[best], scores[best]
+def _best(least: np.ndarray, most: np.ndarray, ids: np.ndarray, rows: np.ndarray, largest: float, query: np.ndarray,
+          k: int, reaches: list[tuple[float, float]]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each reach ``(low, high)``: ids and products of the ``k`` largest products in it, ties by id."""
+    near = np.zeros(len(ids), bool)
+    for low, high in reaches:
+        sure = least[(least >= low) & (most <= high)]
+        if len(sure) >= k:
+            low = max(low, np.partition(sure, -k)[-k])
+        near |= (most >= low) & (least <= high)
+    ids, scores = ids[near], exact_products(query[None], rows[near], largest)[0]
+    found = []
+    for low, high in reaches:
+        within = np.flatnonzero((scores >= low) & (scores <= high))
+        if len(within) > k:
+            within = within[scores[within] >= np.partition(scores[within], -k)[-k]]
+        within = within[np.lexsort((ids[within], -scores[within]))][:k]
+        found.append((ids[within], scores[within]))
+    return found
 
 
 def _index(k: int, close_percent: int, same_label: bool):
     """Looks for the best of the query's own label, or of others within reach of ``positive_score``."""
     def index(held: Rows) -> Search:
-        ids, labels, rows = held["vec_id"], held["label"], held["vector"]
-        codes = encode(rows)
+        by_label = np.argsort(held["label"], kind="stable")
+        ids, labels, rows = (held[c][by_label] for c in ("vec_id", "label", "vector"))
+        codes, largest = encode(rows), np.abs(rows).max()
 
         def search(asked: Rows):
-            found, last = [], None
-            for at, (anchor, label, query) in enumerate(zip(asked["anchor_id"], asked["label"], asked["vector"])):
-                if anchor != last:
-                    wanted = np.flatnonzero((labels == label) == same_label)
-                    wanted = wanted[ids[wanted] != anchor]
-                    least, most = (x[wanted] for x in intervals(codes, query))
-                    last = anchor
+            anchors, found = asked["anchor_id"], []
+            starts = np.flatnonzero(np.diff(anchors, prepend=anchors[:1] - 1))
+            for first, last in zip(starts, [*starts[1:], len(anchors)]):
+                query, label = asked["vector"][first], asked["label"][first]
+                own = slice(*np.searchsorted(labels, [label, label + 1]))
+                some = own if same_label else slice(None)
+                least, most = intervals(Codes(codes.words[:, some], *(c[some] for c in codes[1:])), query)
+                # No product reaches what is ruled out here.
+                out = ids[some] == anchors[first]
+                if not same_label:
+                    out[own] = True
+                most[out], least[out] = -np.inf, -np.inf
                 if same_label:
-                    reach = ()
+                    reaches = [(np.finfo(float).min, np.inf)]
                 else:
-                    score = int(asked["positive_score"][at])
-                    reach = (-(-close_percent * score // 100), score)
-                best, scores = _best(least, most, rows[wanted], query, k, *reach)
-                found.append((at, ids[wanted][best], scores))
+                    reaches = [(-(-close_percent * int(s) // 100), int(s)) for s in asked["positive_score"][first:last]]
+                best = _best(least, most, ids[some], rows[some], largest, query, k, reaches)
+                found += [(first + at, *one) for at, one in enumerate(best)]
             return concatenated(found)
 
         return search

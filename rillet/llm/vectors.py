@@ -98,9 +98,11 @@ def one_query_each(vectors: DataFrame) -> DataFrame:
     return vectors.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("vector"))
 
 
-def exact_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Products of rows of whole numbers; in doubles as long as those hold them.  Beyond 64 bits they wrap."""
-    if a.shape[1] * np.abs(a).max(initial=0) * np.abs(b).max(initial=0) < 2.0 ** 53:
+def exact_products(a: np.ndarray, b: np.ndarray, largest_b: float | None = None) -> np.ndarray:
+    """Products of rows of whole numbers; in doubles as long as those hold them.  Beyond 64 bits they wrap.
+
+    ``largest_b`` is a bound of the numbers in ``b``, if it is known."""
+    if a.shape[1] * np.abs(a).max(initial=0) * (np.abs(b).max(initial=0) if largest_b is None else largest_b) < 2.0 ** 53:
         return (a @ b.T).astype(np.int64)
     return a.astype(np.int64) @ b.astype(np.int64).T
 
