@@ -163,13 +163,12 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix, each row as often as it is used.  Documents
     without words are kept once.  Columns are those of ``docs``."""
-    plan = (mix(docs, **options).where("copies > 0")
-            .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("source_key").alias("_source"),
-                    "copies").distinct())
-    joined = docs.join(plan, docs["doc_id"].eqNullSafe(plan["_id"]) & (F.xxhash64(docs["text"]) == plan["_hash"])
-                       & (_source_key() == plan["_source"]))
-    return joined.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies")))) \
-        .select(*[docs[c] for c in docs.columns])
+    plan = mix(docs, **options).where("copies > 0").select("doc_id", "text_hash", "source_key", "copies").distinct()
+    # The row itself is one column, so that its names can't clash with these.
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("hash"), _source_key().alias("source"))
+    joined = rows.join(plan, F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash"))
+                       & (F.col("source") == F.col("source_key")))
+    return joined.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def mixing_query(spark: SparkSession, data_dir: str) -> DataFrame:

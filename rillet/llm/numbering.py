@@ -20,6 +20,7 @@ def numbered(rows: DataFrame, group: str, order: str, name: str, total: int) ->
     before = Window.partitionBy(group).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
     starts = (cut.groupBy(group, "_run").count()
               .select(group, "_run", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start")))
-    place = F.row_number().over(Window.partitionBy(group, "_run").orderBy(order))
+    # Rows that tie in all columns are alike, so a repeated task gives the same numbers.
+    place = F.row_number().over(Window.partitionBy(group, "_run").orderBy(order, F.xxhash64(*rows.columns)))
     return (cut.withColumn("_place", place).join(starts, [group, "_run"])
             .withColumn(name, F.col("_start") + F.col("_place") - 1).drop("_run", "_start", "_place"))

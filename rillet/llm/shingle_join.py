@@ -17,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,6 +35,10 @@ COMPARING = 20.0
 #: Likely partners are compared in turns, until one links less than 1 in FEW nodes.
 MOST_TURNS = 12
 FEW = 200
+#: Shingles that a task handles at once: when it sorts them by document, and when it
+#: counts the documents that have each.
+SLICE_SHINGLES = 500_000
+BUCKET_SHINGLES = 2_000_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
@@ -143,28 +146,43 @@ def adaptive_prefixes(sets: DataFrame, percent: int, most_shared: int = MOST_SHA
     ``shared`` is how many shingles the node's prefix must share, and ``level``
     the smallest such number for which the shingle is in its prefix.  Shingles
     that no other node has come first in the order, and take their places."""
-    def prefixes(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for node, size, shingles in zip(batch["node"], batch["n_shingles"], batch["shingles"]):
-                needed = -(-percent * size // 100)
-                levels = np.maximum(1, np.arange(len(shingles)) + 1 + needed - len(shingles))
-                lists = np.fromiter((s["found_in"] for s in shingles), float, len(shingles)) - 1
-                most = min(most_shared, needed)
-                kept = int(np.searchsorted(levels, most, "right"))
-                steps = np.bincount(levels[:kept], lists[:kept], most + 1)[1:].cumsum()
-                # At most a share of 1 / n of the documents met are met n times.
-                shared = int(np.argmin(steps + COMPARING * steps / np.arange(1, most + 1))) + 1
-                out.append(pd.DataFrame({"shingle": [s["shingle"] for s in shingles[:kept]], "node": node,
-                                         "n_shingles": size, "before": np.arange(kept),
-                                         "after": len(shingles) - 1 - np.arange(kept), "level": levels[:kept], "shared": shared}))
-            if out:
-                yield pd.concat(out)
-
-    return sets.mapInPandas(prefixes, "shingle long, node long, n_shingles long, before int, after int, "
+            ends = batch.column("shingles").offsets.to_numpy()[1:] - batch.column("shingles").offsets[0].as_py()
+            first = 0
+            while first < len(batch):
+                upto = (ends[first - 1] if first else 0) + SLICE_SHINGLES
+                last = max(first + 1, int(np.searchsorted(ends, upto, "right")))
+                yield _prefixes_of(batch.slice(first, last - first), percent, most_shared)
+                first = last
+
+    return sets.mapInArrow(prefixes, "shingle long, node long, n_shingles long, before int, after int, "
                                      "level int, shared int")
 
 
+def _prefixes_of(sets: pa.RecordBatch, percent: int, most_shared: int) -> pa.RecordBatch:
+    node, size = (sets.column(c).to_numpy() for c in ("node", "n_shingles"))
+    lengths, shingles = sets.column("shingles").value_lengths().to_numpy(), sets.column("shingles").flatten()
+    needed = -(-percent * size // 100)
+    most = np.minimum(most_shared, needed)
+    # What comes after these is beyond the longest prefix.
+    kept = np.clip(lengths - needed + most, 0, lengths)
+    row = np.repeat(np.arange(len(node)), kept)
+    before = np.arange(len(row)) - np.repeat(np.cumsum(kept) - kept, kept)
+    at = np.repeat(np.cumsum(lengths) - lengths, kept) + before
+    level = np.maximum(1, before + 1 + (needed - lengths)[row])
+    # Costs of a prefix that must share 1, 2, ... shingles.
+    met = np.bincount(row * most_shared + level - 1, shingles.field("found_in").to_numpy()[at] - 1, len(node) * most_shared)
+    steps, shared = met.reshape(-1, most_shared).cumsum(axis=1), np.arange(1, most_shared + 1)
+    # At most a share of 1 / n of the documents met are met n times.
+    cost = np.where(shared <= most[:, None], steps + COMPARING * steps / shared, np.inf)
+    shared = np.argmin(cost, axis=1) + 1
+    return pa.record_batch({
+        "shingle": shingles.field("shingle").to_numpy()[at], "node": node[row], "n_shingles": size[row],
+        "before": before.astype(np.int32), "after": (lengths[row] - 1 - before).astype(np.int32),
+        "level": level.astype(np.int32), "shared": shared[row].astype(np.int32)})
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of nodes that reach the similarity, by their whole sets."""
     side = lambda name: sets.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"),
@@ -233,6 +251,12 @@ def _first(doc_id: str, text_hash: str) -> Column:
                     F.col(text_hash).alias("text_hash"))
 
 
+def _first_of_row() -> Column:
+    """:func:`_first` of a document's own columns."""
+    doc_id = F.col("doc_id").cast("long")
+    return F.struct(doc_id.isNull().alias("no_id"), F.coalesce(doc_id, F.lit(0)).alias("id"), F.xxhash64("text").alias("text_hash"))
+
+
 def _groups(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """All rows' :func:`document_nodes`, and ``(node, component, first)`` of each
     node with shingles, where ``first`` is the node's first document."""
@@ -243,7 +267,8 @@ def _groups(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataF
     nodes = members.where("n_shingles > 0").groupBy("node").agg(
         F.first("n_shingles").alias("n_shingles"), F.min(_first("doc_id", "text_hash")).alias("first"))
 
-    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shingles = members.agg(F.sum("n_shingles")).first()[0] or 0
+    buckets = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), shingles // BUCKET_SHINGLES)
     pairs = F.arrays_zip(F.flatten(F.collect_list("found_in")).alias("found_in"),
                          F.flatten(F.collect_list("shingles")).alias("shingle"))
     (shared_shingles(docs, words, buckets).groupBy("node").agg(F.array_sort(pairs).alias("shingles"))
@@ -300,14 +325,14 @@ def keep_one_of_each(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
     members, placed = _groups(docs, words, percent)
     first = placed.groupBy("component").agg(F.min("first").alias("first")).select("first.*").union(
         members.where("n_shingles = 0").select(_first("doc_id", "text_hash").alias("first")).select("first.*"))
-    first = first.select(*[F.col(c).alias(f"_{c}") for c in first.columns])
-    doc_id = F.col("doc_id").cast("long")
-    keyed = docs.withColumns({"_no_id": doc_id.isNull(), "_id": F.coalesce(doc_id, F.lit(0)), "_text_hash": F.xxhash64("text")})
+    # The row itself is one column, so that its names can't clash with these.
     # Maps have no hash.
     others = F.xxhash64(*[c for c, kind in docs.dtypes if "map<" not in kind])
-    repeats = Window.partitionBy(*first.columns).orderBy(others)
-    return (keyed.withColumn("_repeat", F.row_number().over(repeats)).where("_repeat = 1")
-            .join(first, first.columns, "left_semi").select(*docs.columns))
+    keyed = docs.select(F.struct("*").alias("row"), _first_of_row().alias("first"), others.alias("others")) \
+        .select("row", "others", "first.*")
+    repeats = Window.partitionBy(*first.columns).orderBy("others")
+    return (keyed.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
+            .join(first, first.columns, "left_semi").select("row.*"))
 
 
 def near_duplicates_query(spark: SparkSession, data_dir: str) -> DataFrame:

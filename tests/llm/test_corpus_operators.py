@@ -93,7 +93,8 @@ def test_sweep_is_best_fit_decreasing():
     assert sorted(100 - f for f in filled.values()) == sorted(gaps)
 
 
-def brute_force_groups(texts) -> dict[int, int]:
+def brute_force_groups(texts) -> dict[int, tuple[int, int]]:
+    """The size of each text's set, and its group."""
     sets = {}
     for i, t in texts.items():
         w = (t or "").lower().split()
@@ -104,15 +105,17 @@ def brute_force_groups(texts) -> dict[int, int]:
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = {k: new if g == old else g for k, g in group.items()}
-    return group
+    return {i: (len(sets[i]), group[i]) for i in sets}
 
 
-def test_near_duplicates_match_brute_force(spark, docs, empty, texts):
+@pytest.mark.parametrize("slice_shingles", [shingle_join.SLICE_SHINGLES, 100])
+def test_near_duplicates_match_brute_force(spark, docs, empty, texts, slice_shingles, monkeypatch):
+    monkeypatch.setattr(shingle_join, "SLICE_SHINGLES", slice_shingles)
     base = sentence(77, 120).split()
     family = {100 + i: " ".join([*base[:3 * i], "changed", *base[3 * i + 1:]]) for i in range(30)}
     more = spark.createDataFrame([(i, t, None, None, 0, None, None) for i, t in family.items()], SCHEMA)
     known = {i: t for i, t in (texts | family).items() if i != 11}
-    got = {r["doc_id"]: r["component_id"] for r in
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in
            shingle_join.near_duplicates(docs.where("doc_id <> 11").union(more)).collect()}
     assert got == brute_force_groups(known)
     assert shingle_join.near_duplicates(empty).count() == 0
@@ -128,6 +131,17 @@ def test_one_row_of_each_group_is_kept(spark):
         [(1, a), (3, b), (3, c), (None, sentence(64, 80)), (4, ""), (5, "")], key=str)
 
 
+def test_pipeline_stages_keep_columns_of_any_name(spark):
+    names = ["doc_id", "source", "text", "_id", "_no_id", "copies", "row", "first", "hash", "repeat", "id", "text_hash"]
+    docs = spark.createDataFrame([(i, f"s{i % 2}", sentence(i % 30, 50), *range(100 * i, 100 * i + 9)) for i in range(60)], names)
+    before = set(map(tuple, docs.collect()))
+    for stage, least in ((shingle_join.keep_one_of_each, 30), (mixing.mixed_documents, 60)):
+        after = stage(docs)
+        assert after.columns == names
+        rows = list(map(tuple, after.collect()))
+        assert set(rows) <= before and len(rows) >= least
+
+
 def test_shards_are_stable_and_gapless(docs, empty):
     rows = sharding.shard_documents(docs, [1.0] * 6).collect()
     assert all(r["grown_shard"] in (r["shard"], 6) for r in rows)
