@@ -39,16 +39,16 @@ def _bucketed_orders(spark: SparkSession, data_dir: str, fmt: str, positional: b
     rows = file_sinks.with_bucket(stream_table(spark, path), "created_at", unit="ms")
     if positional:
         rows = file_sinks.positional_names(rows)
-    q = file_sinks.start_bucketed_stream(rows, fmt, f"{base}/out", f"{base}/checkpoint",
-                                         salt_cols=[rows.columns[0]])
+    q = file_sinks.start_bucketed_batches(rows, fmt, f"{base}/out", f"{base}/checkpoint",
+                                          salt_cols=[rows.columns[0]])
     q.awaitTermination()
     if positional:
         from pyspark.sql.types import StructField, StructType
 
         pos = StructType([StructField(f"_col{i}", f.dataType, True) for i, f in enumerate(schema.fields)])
-        back = file_sinks.read_bucketed(spark, f"{base}/out", fmt, pos)
+        back = file_sinks.read_bucketed_batches(spark, f"{base}/out", fmt, pos)
         return back.toDF(*schema.fieldNames(), "bucket")
-    return file_sinks.read_bucketed(spark, f"{base}/out", fmt, schema)
+    return file_sinks.read_bucketed_batches(spark, f"{base}/out", fmt, schema)
 
 
 def sink_parquet_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,13 +23,16 @@ from rillet.streaming import running_total
 
 
 def write_parts(src: str, dest: str, parts: int, first: int = 0, last: int | None = None) -> None:
-    """Write rows of a table file as ``parts`` Parquet files (``first``..``last``)."""
+    """Write rows of a table file as ``parts`` Parquet files (``first``..``last``), an
+    hour apart, so that a stream reads them in this order."""
     table = pq.read_table(src)
     n = table.num_rows
     step = (n + parts - 1) // parts
     os.makedirs(dest, exist_ok=True)
     for i in range(first, parts if last is None else last):
-        pq.write_table(table.slice(i * step, step), os.path.join(dest, f"part-{i:03d}.parquet"))
+        path = os.path.join(dest, f"part-{i:03d}.parquet")
+        pq.write_table(table.slice(i * step, step), path)
+        os.utime(path, (3600 * i, 3600 * i))
 
 
 def test_word_count_job_resumes_without_loss_or_doubles(spark, sf_dir, scratch):
