@@ -133,9 +133,9 @@ def capture_lag(changes: DataFrame, late_ms: int = 60_000) -> DataFrame:
     captured more than ``late_ms`` after they happened.  Replays of one
     change (equal ``lsn``) count once."""
     v = F.col("value")
-    per_change = live_changes(changes).dropDuplicates(["lsn"]).select(
-        v["source"]["db"].alias("db"), v["source"]["table"].alias("table"),
-        (v["ts_ms"] - v["source"]["ts_ms"]).alias("lag_ms"))
+    per_change = live_changes(changes).select(
+        "lsn", v["source"]["db"].alias("db"), v["source"]["table"].alias("table"),
+        (v["ts_ms"] - v["source"]["ts_ms"]).alias("lag_ms")).dropDuplicates(["lsn"])
     return per_change.groupBy("db", "table").agg(
         F.count(F.lit(1)).alias("changes"),
         F.max("lag_ms").alias("max_lag_ms"),
@@ -190,7 +190,8 @@ def last_events(start: DataFrame, changes: DataFrame, key: str = "order_id", db_
     truncate side has one row per table.
     """
     v = F.col("value")
-    live = live_changes(changes).dropDuplicates(["lsn"])
+    # Copies of a change do no harm to maxima.
+    live = live_changes(changes)
     events = live.where(v["op"].isin(*UPSERT_OPS, "d")).select(
         F.col("key")[key].alias(key),
         F.col("lsn").alias("_lsn"),

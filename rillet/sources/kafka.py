@@ -161,5 +161,5 @@ def record_id(df: DataFrame) -> DataFrame:
 def drop_repeated_record_ids(df: DataFrame) -> DataFrame:
     """Reader side of the at-least-once sink: keep one message per record id,
     and every message that has none."""
-    own = F.coalesce("record_id", F.concat(F.lit("none "), F.uuid()))
-    return record_id(df).withColumn("_own_id", own).dropDuplicates(["_own_id"]).drop("_own_id")
+    named = record_id(df)
+    return named.where("record_id is not null").dropDuplicates(["record_id"]).unionByName(named.where("record_id is null"))

@@ -74,7 +74,19 @@ def test_running_totals_of_a_frequent_token_spread_and_replay(spark, scratch):
     expected = running_count(tokens.withColumnRenamed("token", "word"), "word", ["seq", "pos"])
     columns = ["seq", "pos", "word", "total"]
     assert_same_rows(spark.read.parquet(f"{scratch}/out").select(*columns), spark_rows(expected.select(*columns)))
-    assert sorted(os.listdir(f"{scratch}/totals")) == ["batch=2", "batch=3"]
+
+
+def test_running_totals_write_only_touched_buckets(spark, scratch):
+    write = running_total.running_totals_writer(f"{scratch}/out", f"{scratch}/totals")
+    # Made-up occurrences: many tokens, then one of them again and again.
+    many = spark.range(200).selectExpr("id seq", "0 pos", "concat('t', id) token")
+    write(many, 0)
+    for batch_id in (1, 2, 3):
+        write(spark.createDataFrame([(1000 + batch_id, 0, "t7")], many.schema), batch_id)
+    buckets = {b: [d for d in os.listdir(f"{scratch}/totals/batch={b}") if d.startswith("bucket=")] for b in range(4)}
+    # Of the token's bucket, only the newest totals and those before them are left.
+    assert len(buckets[0]) == running_total.BUCKETS - 1 and buckets[1] == [] and len(buckets[2]) == len(buckets[3]) == 1
+    assert {r["total"] for r in spark.read.parquet(f"{scratch}/out").where("word = 't7'").collect()} == {1, 2, 3, 4}
 
 
 def test_user_upsert_job_replay_and_restart(spark, sf_dir, scratch):
