@@ -108,6 +108,18 @@ STATEMENTS = [
     ("permission to use copy modify and or distribute this software for any purpose", "isc"),
     ("this is free and unencumbered software released into the public domain", "unlicense"),
 ]
+#: Names that say nothing on their own, but do after "licensed under".
+SHORT_NAMES = ["mit", "bsd", "isc", "x11", "zlib", "artistic", "unlicense"]
+#: Identifiers of "SPDX-License-Identifier: ..." lines, as words, with their labels.
+SPDX_IDENTIFIERS = [
+    ("0bsd", "0bsd"), ("afl 3 0", "afl-3.0"), ("agpl 3 0", "agpl-3"), ("apache 1 1", "apache-1.1"), ("apache 2 0", "apache-2.0"),
+    ("artistic 2 0", "artistic-2.0"), ("bsd 2 clause", "bsd-2-clause"), ("bsd 3 clause", "bsd-3-clause"),
+    ("bsd 4 clause", "bsd-4-clause"), ("bsl 1 0", "bsl-1.0"), ("busl 1 1", "busl-1.1"), ("cc0 1 0", "cc0-1.0"),
+    ("cddl 1 0", "cddl-1.0"), ("epl 1 0", "epl-1.0"), ("epl 2 0", "epl-2.0"), ("eupl 1 2", "eupl-1.2"), ("gpl 2 0", "gpl-2"),
+    ("gpl 3 0", "gpl-3"), ("isc", "isc"), ("lgpl 2 1", "lgpl-2.1"), ("lgpl 3 0", "lgpl-3"), ("mit", "mit"), ("mpl 1 1", "mpl-1.1"),
+    ("mpl 2 0", "mpl-2.0"), ("ms pl", "ms-pl"), ("ncsa", "ncsa"), ("ofl 1 1", "ofl-1.1"), ("postgresql", "postgresql"),
+    ("unlicense", "unlicense"), ("wtfpl", "wtfpl"), ("zlib", "zlib"),
+]
 #: One of these is in all that names a license; "apache" alone may be anything.
 GATE = (r" (?:licen[sc]ed?|copyright(?:ed)?|reserved|cc|(?:cc0|[la]?gpl)(?:v?[0-9]+)?|domain|permission|redistribution|"
         r"creative|apache(?: software)?(?: version)? ?v?[12] [01]|"
@@ -134,6 +146,8 @@ def signature_rules() -> list[tuple[str, str, str, float]]:
         joined = [start for start in (f"{first}v{v}", f"{first}{v}") if v and re.fullmatch(e, start)]
         bare += [(start.split()[0], e, label, 0.7) for start in [first, *joined]]
     rules = [(e.split()[0], e, label, 0.9) for e, label in STATEMENTS]
+    rules += [("spdx", f"spdx license identifier {words}(?: only| or later)?", label, 1.0) for words, label in SPDX_IDENTIFIERS]
+    rules += [("licensed", f"licensed under (?:the )?(?:terms of (?:the )?)?{name}", name, 0.9) for name in SHORT_NAMES]
     under = "under (?:the )?(?:terms of (?:the )?)?(?:an? )?"
     rules += [("under", under + e, label, 1.0) for e, label in versioned]
     return rules + bare

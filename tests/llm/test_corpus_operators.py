@@ -199,6 +199,14 @@ def test_licenses(spark, empty):
     assert licenses.find_licenses(empty).count() == 0
 
 
+def test_license_tags_and_short_names(spark):
+    made_up = {"SPDX-License-Identifier: MIT": "mit", "// SPDX-License-Identifier: BSD-3-Clause\nint x;": "bsd-3-clause",
+               "SPDX-License-Identifier: GPL-2.0-or-later": "gpl-2", "It is licensed under MIT.": "mit", "We went with MIT people": "",
+               "licensed under the terms of the MIT license": "mit", "SPDX-License-Identifier: CC-BY-SA-4.0": "cc-by,cc-by-sa-4.0"}
+    rows = licenses.find_licenses(spark.createDataFrame(list(enumerate(made_up)), "doc_id long, text string")).collect()
+    assert {list(made_up)[r["doc_id"]]: r["labels"] for r in rows} == made_up
+
+
 def test_license_names_joined_to_their_version(spark):
     made_up = {"It is GPLv3.": "gpl-3", "LGPLv2.1+": "lgpl-2.1", "agpl3": "agpl-3", "the GNU GPLv2": "gpl-2",
                "Apache 2.0": "apache-2.0", "Apache-2.0": "apache-2.0", "An Apache helicopter": "", "GPL": "gpl"}
