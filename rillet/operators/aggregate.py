@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillet.functions.jsonfields import field_text, with_parsed_json
+from rillet.functions.jsonfields import exact_field_text, with_parsed_json
 from rillet.functions.temporal import floor_div
 
 
@@ -28,8 +28,8 @@ def count_by_json_field(df: DataFrame, field: str, text_col: str = "value") -> D
     or null when the text is not one JSON object, lacks the field or holds
     JSON null.  The output columns are ``(<field>, cnt)``.
     """
-    staged = with_parsed_json(df, text_col, [])
-    value = F.when(F.col("_is_object"), field_text(F.col("_json"), field))
+    staged = with_parsed_json(df, text_col, [text_col])
+    value = F.when(F.col("_is_object"), exact_field_text(text_col, F.col("_json"), field))
     return staged.select(value.alias(field)).groupBy(field).agg(F.count(F.lit(1)).alias("cnt"))
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rillet.operators.cdc import DEFAULT_ZONE, flatten_schema_messages
 from rillet.operators.keyed_changes import current_rows
 from rillet.operators.schema_messages import COLUMN_TYPES, read_messages, schema_history
 from rillet.plans import table
@@ -129,6 +130,12 @@ def tables_mirror_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_tables_mirror(spark, f"{base}/out")
 
 
+def mixed_tables_flatten_query(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """The changes of all tables as one stream of ``(pk, op, db, table, ts, data)``, with dates
+    and times as text.  Tombstones and broken messages are left out."""
+    return flatten_schema_messages(read_table(spark, table(data_dir, "change_messages")), zone=zone).where("op is not null")
+
+
 def schema_history_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the columns of all captured tables were declared along the log."""
     return schema_history(read_table(spark, table(data_dir, "change_messages")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from rillet.operators import cdc
 from rillet.operators.records import rows_to_string_json
@@ -120,10 +120,15 @@ def _start(writer, checkpoint: str, available_now: bool, interval: str):
 
 def start_change_source(spark: SparkSession, changes_path: str, output_path: str, checkpoint: str,
                         available_now: bool = True, max_files_per_trigger: int | None = None,
-                        interval: str = "3 seconds") -> StreamingQuery:
+                        interval: str = "3 seconds", image_type: StructType | None = None) -> StreamingQuery:
     """Stream the change log to Parquet as flat change columns (exactly once
-    through the file sink's commit log)."""
+    through the file sink's commit log).
+
+    A log of JSON text, bare or wrapped as ``{schema, payload}``, is unwrapped and
+    typed by ``image_type``, the type of the tables' rows."""
     changes = stream_table(spark, changes_path, max_files_per_trigger=max_files_per_trigger)
+    if isinstance(changes.schema["value"].dataType, StringType):
+        changes = cdc.envelopes_from_json(changes, image_type, StructType([image_type[ORDER_KEY]]))
     writer = change_columns(changes).writeStream.format("parquet").option("path", output_path)
     return _start(writer, checkpoint, available_now, interval)
 

@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from rillet.operators import schema_messages
-from rillet.plans import captured_tables
+from helpers import assert_matches_sql
+from rillet.plans import captured_tables, cdc
 from rillet.sources.files import stream_table
 
 
@@ -117,3 +118,20 @@ def test_schema_history(spark, any_dir):
     assert {tuple(r) for r in found} == {(*k, keyed, min(at), max(at), len(at)) for k, (keyed, at) in want.items()}
     assert len(found) == len(want)
     assert messages.where(F.col("value").isNull()).count() > 0
+
+
+def test_flattened_messages_of_all_tables(spark, any_dir):
+    rows = captured_tables.mixed_tables_flatten_query(spark, any_dir).collect()
+    assert {r["table"] for r in rows} == {"customers", "order_items", "payments", "daily_stock"}
+    day = next(json.loads(r["data"])["day"] for r in rows if r["table"] == "daily_stock" and r["data"])
+    assert len(day) == 10 and day.startswith("2026-0")
+    assert all((r["data"] is None) == (r["op"] == "t") for r in rows)
+
+
+def test_text_messages_of_one_table_are_unwrapped(spark, sf_dir, scratch):
+    changes = spark.read.parquet(f"{sf_dir}/order_changes.parquet")
+    text = lambda c: F.when(F.col(c).isNotNull(), F.concat(F.lit('{"schema":null,"payload":'), F.to_json(c), F.lit("}"))).alias(c)
+    changes.select("lsn", text("key"), text("value")).write.parquet(f"{scratch}/in")
+    cdc.start_change_source(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/checkpoint",
+                            image_type=changes.schema["value"].dataType["after"].dataType).awaitTermination()
+    assert_matches_sql(spark.read.parquet(f"{scratch}/out"), sf_dir, cdc.SOURCE_CDC_CHANGES_SQL)

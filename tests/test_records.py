@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.seeded import dotted_quad, seeded_draw
 from rillet.functions.text import split_commas
+from rillet.operators.aggregate import count_by_json_field
 from rillet.operators.records import (
     course_json_to_rows,
     delimited_to_rows,
@@ -142,3 +143,12 @@ def test_dotted_quad_signed_and_unsigned(spark):
     df = spark.createDataFrame([(2344878080,), (-1950089216,), (0,), (4294967295,)], "a long")
     assert [r[0] for r in df.select(dotted_quad("a")).collect()] == [
         "139.196.0.0", "139.196.0.0", "0.0.0.0", "255.255.255.255"]
+
+
+def test_numbers_are_counted_as_they_are_written(spark):
+    # Made-up messages; the same number is written in several ways.
+    values = ['{"os": 1.50}', '{"x": {"os": 7, "y": [1, {"z": "}"}]}, "s": "a,\\"os\\": 5", "os" :1e3}', '{"os":"1.50 "}', '{"os":true}',
+              '{"os":12345678901234567890123.10, "t": 1}', '{"n":-1,"os":-0.0}', '{"os":1.5}', '{"x":{"os":3}}', '[1.50]', '{"os":null}']
+    rows = count_by_json_field(spark.createDataFrame([(v,) for v in values], "value string"), "os").collect()
+    assert {r["os"]: r["cnt"] for r in rows} == {"1.50": 1, "1e3": 1, "1.50 ": 1, "true": 1, "12345678901234567890123.10": 1, "-0.0": 1,
+                                                 "1.5": 1, None: 3}
