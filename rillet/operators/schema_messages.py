@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillet.functions.jsonfields import parse_json_object
-
 #: Spark types of the declared types; any other is kept as text.
 COLUMN_TYPES = {"int8": "tinyint", "int16": "smallint", "int32": "int", "int64": "bigint", "float": "float",
                 "double": "double", "boolean": "boolean", "string": "string"}
@@ -36,11 +34,12 @@ def read_messages(messages: DataFrame) -> DataFrame:
 
     ``pk`` and ``data`` are the key's payload and the after image as JSON text with
     the fields in order of their names, so equal keys have equal text.  A message
-    is ``broken`` unless its value is one JSON object whose payload has ``op`` and
+    is ``broken`` unless its value is a JSON object whose payload has ``op`` and
     ``source`` with ``db`` and ``table``, and its key has a payload; a truncate needs no key."""
-    (value, is_object), key = parse_json_object("value"), F.try_parse_json("key")
+    # The parser stops at the end of the first value, so what follows is looked at here.
+    whole = F.trim("value").startswith("{") & F.trim("value").endswith("}")
     parsed = messages.where("value is not null").select(
-        "lsn", "key", "value", F.when(is_object, value).alias("_value"), key.alias("_key"))
+        "lsn", "key", "value", F.when(whole, F.try_parse_json("value")).alias("_value"), F.try_parse_json("key").alias("_key"))
     get = lambda what, path, kind: F.try_variant_get(what, path, kind)
     text = lambda v: F.when(~F.is_variant_null(v), F.to_json(v))
     rows = parsed.where(~F.coalesce(F.is_variant_null(get(F.col("_value"), "$.payload", "variant")), F.lit(False))).select(
