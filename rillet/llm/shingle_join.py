@@ -9,7 +9,9 @@ shingles and comparing what they yield is expected to cost least.
 Three things keep large groups of copies from costing their square.  Documents
 with equal sets are one node.  Nodes are first compared with single others that
 share much of their prefix, in turns, which joins most of a group.  After that,
-only pairs from different components are looked for; those, all of them.
+only pairs from different components are looked for; those, all of them.  Bitmaps
+of the sets tell most pairs just below the similarity before the sets are compared
+(Sandes, Teodoro and Melo, 2020).
 """
 
 from __future__ import annotations
@@ -39,6 +41,11 @@ FEW = 200
 #: counts the documents that have each.
 SLICE_SHINGLES = 500_000
 BUCKET_SHINGLES = 2_000_000
+#: Bytes that tell the shingles of one bucket apart.  Buckets don't grow with the
+#: data, so neither does the chance that two of a bucket's shingles are taken for one.
+KEY_BYTES = 5
+#: 64-bit numbers in a set's bitmap.
+BITMAP_LONGS = 8
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
@@ -90,7 +97,8 @@ def shared_shingles(docs: DataFrame, words: int, buckets: int) -> DataFrame:
     too, and how many nodes have each.  A node has a row for each bucket.
 
     Shingles are dealt out by their hash, packed by node to spare the shuffle a
-    row for each."""
+    row for each.  From there on, a bucket's number and KEY_BYTES of the hash
+    stand for the shingle."""
     def dealt(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
@@ -107,7 +115,7 @@ def shared_shingles(docs: DataFrame, words: int, buckets: int) -> DataFrame:
                 for b in np.flatnonzero(np.diff(edges)):
                     held, count = np.unique(text[edges[b]:edges[b + 1]], return_counts=True)
                     rows.append((b, nodes[held].tobytes(), count.astype(np.int32).tobytes(),
-                                 runs[edges[b]:edges[b + 1]].tobytes()))
+                                 runs[edges[b]:edges[b + 1], None].view(np.uint8)[:, :KEY_BYTES].tobytes()))
                 if rows:
                     columns = list(zip(*rows))
                     yield pa.record_batch([pa.array(columns[0], pa.int32())] + [pa.array(c, pa.binary()) for c in columns[1:]],
@@ -116,7 +124,10 @@ def shared_shingles(docs: DataFrame, words: int, buckets: int) -> DataFrame:
     def counted(part: pa.Table) -> pa.Table:
         joined = lambda name, kind: np.frombuffer(b"".join(part.column(name).to_pylist()), kind)
         node = np.repeat(joined("nodes", np.int64), joined("counts", np.int32))
-        runs = joined("shingles", np.int64)
+        keys = joined("shingles", np.uint8).reshape(-1, KEY_BYTES)
+        runs = np.zeros((len(keys), 8), np.uint8)
+        runs[:, :KEY_BYTES] = keys
+        runs = runs.view(np.int64)[:, 0] + (part.column("bucket")[0].as_py() << 8 * KEY_BYTES)
         order = np.lexsort((node, runs))
         node, runs = node[order], runs[order]
         # The same node may come from several tasks.
@@ -183,10 +194,48 @@ def _prefixes_of(sets: pa.RecordBatch, percent: int, most_shared: int) -> pa.Rec
         "level": level.astype(np.int32), "shared": shared[row].astype(np.int32)})
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` of nodes that reach the similarity, by their whole sets."""
-    side = lambda name: sets.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"),
-                                    F.transform("shingles", lambda s: s["shingle"]).alias(f"s_{name}"))
+def set_bitmaps(sets: DataFrame) -> DataFrame:
+    """``(node, own, bits)``: how many shingles a node has alone, and a bitmap in
+    which each of its other shingles turns one bit over.
+
+    Two sets differ in at least as many shingles as their bitmaps in bits."""
+    size = 64 * BITMAP_LONGS
+
+    def bitmaps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles, lengths = batch.column("shingles"), batch.column("shingles").value_lengths().to_numpy()
+            hashes = hashed_text.mixed(shingles.flatten().field("shingle").to_numpy().view(np.uint64))
+            bit = (hashes >> np.uint64(32)).astype(np.int64) % size
+            turned = np.bincount(np.repeat(np.arange(len(batch)), lengths) * size + bit, minlength=len(batch) * size)
+            bits = np.packbits((turned & 1).astype(np.uint8)).view(np.int64)
+            yield pa.record_batch({
+                "node": batch.column("node"), "own": batch.column("n_shingles").to_numpy() - lengths,
+                "bits": pa.ListArray.from_arrays(np.arange(0, len(bits) + 1, BITMAP_LONGS, dtype=np.int32), bits)})
+
+    return sets.select("node", "n_shingles", "shingles").mapInArrow(bitmaps, "node long, own long, bits array<long>")
+
+
+def _may_be_similar(percent: int) -> Column:
+    """False if the bitmaps of ``a`` and ``b`` show that they differ in too many shingles."""
+    apart = F.col("a.own") + F.col("b.own")
+    for i in range(BITMAP_LONGS):
+        apart += F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i]))
+    return (100 + percent) * apart <= (100 - percent) * (F.col("a.n_shingles") + F.col("b.n_shingles"))
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int, path: str) -> DataFrame:
+    """The pairs ``(a, b)`` of nodes that reach the similarity, by their whole sets.
+
+    Pairs are written to the new folder ``path`` first: only sets that are in some
+    pair are then shuffled, and few pairs go to the sets instead."""
+    pairs.write.parquet(path)
+    pairs = sets.sparkSession.read.parquet(path)
+
+    def side(name: str) -> DataFrame:
+        return (sets.join(pairs.select(F.col(name).alias("node")).distinct(), "node", "left_semi")
+                .select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"),
+                        F.transform("shingles", lambda s: s["shingle"]).alias(f"s_{name}")))
+
     common = F.size(F.array_intersect("s_a", "s_b"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
             .where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)).select("a", "b"))
@@ -219,19 +268,24 @@ def _likely_partners(prefixes: DataFrame, known: DataFrame, turn: int) -> DataFr
             .withColumn("rank", F.row_number().over(most)).where("rank = 1").select("a", "b"))
 
 
-def _candidates(prefixes: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+def _candidates(prefixes: DataFrame, known: DataFrame, bitmaps: DataFrame, percent: int, path: str) -> DataFrame:
     """``(a, b)``: all pairs of different components whose prefixes share enough.
 
     Every such pair has a node away from home, so only those are matched with a
     shingle's list.  Both sets are in one order, so what they share lies before the
     shingle in both or after it in both; the shorter sides bound how much that is.
-    Up to the last shingle that two prefixes share, the count is known."""
-    placed = _placed(prefixes, known)
+    Up to the last shingle that two prefixes share, the count is known.
+
+    What is left of the prefixes is written to the new folder ``path`` before it
+    gets the bitmaps."""
+    _placed(prefixes, known).write.parquet(path)
+    placed = prefixes.sparkSession.read.parquet(path).join(bitmaps, "node")
     a, b = placed.where("component <> home").alias("a"), placed.alias("b")
     most = F.least("a.before", "b.before") + 1 + F.least("a.after", "b.after")
     both = F.col("a.n_shingles") + F.col("b.n_shingles")
     met = (a.join(b, F.col("a.shingle") == F.col("b.shingle"))
            .where((F.col("a.component") != F.col("b.component")) & ((100 + percent) * most >= percent * both)
+                  & _may_be_similar(percent)
                   & ((F.col("b.component") == F.col("b.home")) | (F.col("a.node") < F.col("b.node"))))
            .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"),
                    F.greatest("a.level", "b.level").alias("level"), both.alias("both"),
@@ -284,12 +338,13 @@ def _groups(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataF
     total = sets.count()
     for turn in range(MOST_TURNS):
         joined = components(links, f"{path}/components={turn}")
-        _similar(_likely_partners(prefixes, joined, turn), sets, percent).write.parquet(f"{path}/links/turn={turn}")
+        _similar(_likely_partners(prefixes, joined, turn), sets, percent, f"{path}/pairs={turn}").write.parquet(f"{path}/links/turn={turn}")
         links = spark.read.parquet(f"{path}/links").select("a", "b")
         if spark.read.parquet(f"{path}/links/turn={turn}").count() * FEW <= total:
             break
     joined = components(links, f"{path}/components=likely")
-    _similar(_candidates(prefixes, joined, percent), sets, percent).write.parquet(f"{path}/links/turn={MOST_TURNS}")
+    pairs = _candidates(prefixes, joined, set_bitmaps(sets), percent, f"{path}/unjoined")
+    _similar(pairs, sets, percent, f"{path}/pairs=all").write.parquet(f"{path}/links/turn={MOST_TURNS}")
     links = spark.read.parquet(f"{path}/links").select("a", "b")
     groups = components(links, f"{path}/all")
 
