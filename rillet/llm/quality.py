@@ -1,7 +1,8 @@
 """A text classifier of hashed subword embeddings.
 
-Every word, every run of 3 to 5 characters that doesn't cross a word, and every
-repetition of the word before has a hashed vector.  A document is the mean of
+Every word, every pair of words in a row, and every run of 3 to 5 characters that
+doesn't cross a word has a hashed vector.  Pairs of equal words share one, so that
+repetition is learned once for all words.  A document is the mean of
 its vectors, and a softmax layer turns that into class odds.  Vectors and layer
 are learned together by stochastic gradient descent, in rounds: tasks train
 copies of the model on their share of the documents, and the copies are averaged.
@@ -53,9 +54,11 @@ def features(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     starts, stops = hashed_text.word_spans(data)
     words, = hashed_text.span_hashes(data, starts, stops)
     text_of_word = np.searchsorted(ends, starts, "right").astype(np.int32)
-    again = (words[1:] == words[:-1]) & (text_of_word[1:] == text_of_word[:-1])
-    hashes = [(words >> np.uint64(64 - HASH_BITS)).astype(np.int32) + 1, np.full(again.sum(), _REPEATED, np.int32)]
-    texts = [text_of_word, text_of_word[1:][again]]
+    paired = np.flatnonzero(text_of_word[1:] == text_of_word[:-1])
+    pairs = hashed_text.mixed(words[paired] * np.uint64(31) + words[paired + 1])
+    hashes = [(found >> np.uint64(64 - HASH_BITS)).astype(np.int32) + 1 for found in (words, pairs)]
+    hashes[1][words[paired] == words[paired + 1]] = _REPEATED
+    texts = [text_of_word, text_of_word[paired]]
 
     text_of_byte = np.repeat(np.arange(len(ends), dtype=np.int32), np.diff(ends, prepend=0))
     blank = np.concatenate([[0], np.cumsum(hashed_text.is_blank(data), dtype=np.int32)])
