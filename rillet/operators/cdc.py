@@ -253,14 +253,14 @@ def _unwrap(message: Column) -> Column:
     return F.when(has_both, F.try_variant_get(message, "$.payload", "variant")).otherwise(message)
 
 
-def _logical_types(message: Column, image_field: Column) -> Column:
-    """``MAP<field, logical type name>`` of one image from a message's schema block."""
+def _time_types(message: Column, image_field: Column) -> Column:
+    """``MAP<field, logical type name>`` of one image's temporal fields from a message's schema block."""
     fields = F.try_variant_get(message, "$.schema.fields", "array<variant>")
     image = F.get(F.filter(fields, lambda f: F.try_variant_get(f, "$.field", "string") == image_field), 0)
     cols = F.try_variant_get(image, "$.fields", "array<variant>")
     entries = F.transform(cols, lambda f: F.struct(F.try_variant_get(f, "$.field", "string").alias("k"),
                                                    F.try_variant_get(f, "$.name", "string").alias("v")))
-    return F.map_from_entries(F.filter(entries, lambda e: e["k"].isNotNull()))
+    return F.map_from_entries(F.filter(entries, lambda e: e["k"].isNotNull() & e["v"].isin(*LOGICAL_TIME_TYPES)))
 
 
 def _render_variant(value: Column, logical: Column, zone: str) -> Column:
@@ -268,9 +268,8 @@ def _render_variant(value: Column, logical: Column, zone: str) -> Column:
     out = value
     for name, enc in LOGICAL_TIME_TYPES.items():
         typed = F.try_variant_get(value, "$", "string" if enc == "zoned" else "bigint")
-        text = render_time(typed, enc, zone)
-        out = F.when(logical == F.lit(name), F.when(text.isNotNull(), text.cast("variant"))).otherwise(out)
-    return F.when(F.is_variant_null(value), value).otherwise(out)
+        out = F.when(logical == F.lit(name), render_time(typed, enc, zone).cast("variant")).otherwise(out)
+    return F.when(logical.isNull() | F.is_variant_null(value), value).otherwise(out)
 
 
 def flatten_schema_messages(messages: DataFrame, key_col: str = "key", value_col: str = "value",
@@ -283,25 +282,33 @@ def flatten_schema_messages(messages: DataFrame, key_col: str = "key", value_col
     block.  Output: ``pk`` (the key payload as JSON text), ``op``, ``db``,
     ``table``, ``ts`` (``source.ts_ms``) and ``data``, the image as a JSON
     object, or null for operations without one.
+
+    Each step is a projection of its own, so that a message is parsed once
+    and not again for every field that is read from it.
     """
-    msg = F.try_parse_json(F.col(value_col).cast("string"))
-    payload = _unwrap(msg)
-    op = F.try_variant_get(payload, "$.op", "string")
-    image_field = F.when(op == F.lit("d"), F.lit("before")).otherwise(F.lit("after"))
-    image = F.when(op.isin(*UPSERT_OPS), F.try_variant_get(payload, "$.after", "variant")) \
-        .when(op == F.lit("d"), F.try_variant_get(payload, "$.before", "variant"))
-    fields = F.try_variant_get(image, "$", "map<string,variant>")
-    types = _logical_types(msg, image_field)
-    rendered = F.transform_values(fields, lambda k, x: _render_variant(x, F.element_at(types, k), zone))
-    key = _unwrap(F.try_parse_json(F.col(key_col).cast("string")))
-    src = F.try_variant_get(payload, "$.source", "variant")
-    return messages.where(F.col(value_col).isNotNull()).select(
-        F.to_json(key).alias("pk"),
-        op.alias("op"),
-        F.try_variant_get(src, "$.db", "string").alias("db"),
-        F.try_variant_get(src, "$.table", "string").alias("table"),
-        F.try_variant_get(src, "$.ts_ms", "bigint").alias("ts"),
-        F.when(fields.isNotNull(), F.to_json(rendered)).alias("data"),
+    get = F.try_variant_get
+    parsed = messages.where(F.col(value_col).isNotNull()).select(
+        F.try_parse_json(F.col(key_col).cast("string")).alias("key"),
+        F.try_parse_json(F.col(value_col).cast("string")).alias("message"))
+    payloads = parsed.select(_unwrap(F.col("key")).alias("key"), "message", _unwrap(F.col("message")).alias("payload"))
+    op = F.col("op")
+    changes = payloads.select("key", "message", "payload", get("payload", "$.op", "string").alias("op"))
+    image = F.when(op.isin(*UPSERT_OPS), get("payload", "$.after", "variant")) \
+        .when(op == F.lit("d"), get("payload", "$.before", "variant"))
+    images = changes.select(
+        "key", "op", get("payload", "$.source", "variant").alias("source"),
+        get(image, "$", "map<string,variant>").alias("fields"),
+        _time_types(F.col("message"), F.when(op == F.lit("d"), F.lit("before")).otherwise(F.lit("after"))).alias("types"))
+    # Spark moves a column that is named once to where it is used, here into the loop over the fields.
+    # The types are named twice, so they are found once for each message.
+    rendered = F.when(F.size("types") > 0, F.transform_values(
+        "fields", lambda k, x: _render_variant(x, F.element_at("types", k), zone))).otherwise(F.col("fields"))
+    return images.select(
+        F.to_json("key").alias("pk"), "op",
+        get("source", "$.db", "string").alias("db"),
+        get("source", "$.table", "string").alias("table"),
+        get("source", "$.ts_ms", "bigint").alias("ts"),
+        F.when(F.col("fields").isNotNull(), F.to_json(rendered)).alias("data"),
     )
 
 

@@ -177,6 +177,12 @@ def test_flatten_schema_messages(spark):
     assert rows[4]["data"] is None and rows[4]["op"] == "t"
 
 
+def test_schema_messages_are_parsed_once(spark):
+    df = spark.createDataFrame(MESSAGES, "key string, value string")
+    plan = cdc.flatten_schema_messages(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("parseJson") == 2  # the key and the value
+
+
 def test_envelopes_from_json_round_trip(spark, sf_dir):
     changes = spark.read.parquet(f"{sf_dir}/order_changes.parquet")
     value_type = changes.schema["value"].dataType
