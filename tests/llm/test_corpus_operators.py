@@ -4,6 +4,7 @@ All texts and vectors are made up for the tests."""
 
 from __future__ import annotations
 
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -272,6 +273,19 @@ def test_classifiers_on_held_out_rows(spark, empty):
     assert quality.keep_good(docs, labels).columns == docs.columns
 
 
+def test_scoring_quality_holds_one_kind_of_feature_at_a_time():
+    size = 2 ** quality.HASH_BITS + 1
+    scores = quality.scorer(quality.Model(np.ones((size, 8), np.float32), np.ones((8, 2), np.float32), np.zeros(2, np.float32)))
+    texts = pa.array([" ".join(f"word{i * j % 977}" for j in range(250)) for i in range(1000)])
+    scores(texts.slice(0, 1))
+    tracemalloc.start()
+    try:
+        scores(texts)
+        assert tracemalloc.get_traced_memory()[1] < 70 * texts.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_maximal_segments():
     found = toxicity.maximal_segments(np.array([0, 2, 9]), np.array([2.0, 3.0, 1.0]), cost=1.0)
     assert found == [(0, 2, 4.0), (9, 9, 1.0)]
