@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from array import array
 from pathlib import Path
 
@@ -21,6 +22,8 @@ END_ID = 1
 _PIECES_PER_CALL = 20_000
 _PIECES_KEPT = 400_000
 _SLICE_BYTES = 4 << 20
+#: Western European letters and then perhaps signs: nothing to compose, and one cut at most.
+_WORD_AND_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -38,6 +41,13 @@ def _tokenizer(json_text: str):
     return Tokenizer.from_str(json_text)
 
 
+@functools.lru_cache(maxsize=2)
+def _letters(json_text: str) -> dict[int, str]:
+    """How the vocabulary writes letters beyond ASCII."""
+    split = _tokenizer(json_text).pre_tokenizer.pre_tokenize_str
+    return {ord(letter): split(letter)[0][0] for letter in map(chr, range(0xDF, 0x100)) if letter.isalpha()}
+
+
 @functools.lru_cache(maxsize=2)
 def _known_pieces(json_text: str) -> dict[str, bytes]:
     """Ids of pieces met before by this Python process; emptied when full."""
@@ -49,21 +59,21 @@ def _piece_ids(pieces: list[str], json_text: str) -> list[bytes]:
     if len(known) > _PIECES_KEPT:
         known.clear()
     tokenizer = _tokenizer(json_text)
-    model = tokenizer.model
+    model, letters = tokenizer.model, _letters(json_text)
 
-    def word(text: str) -> bytes:
+    def part_ids(text: str) -> bytes:
         found = known.get(text)
         if found is None:
-            found = known[text] = array("I", [t.id for t in model.tokenize(text)]).tobytes()
+            coded = text if text.isascii() else text.translate(letters)
+            found = known[text] = array("I", [t.id for t in model.tokenize(coded)]).tobytes()
         return found
 
     ids: list[bytes | None] = []
     for piece in pieces:
-        lower = piece.lower()
-        if lower.isascii() and lower.isalpha():  # nothing to normalize or to split
-            ids.append(word(lower))
-        elif lower.isascii() and lower[:-1].isalpha() and lower[-1] in ".,;:!?":
-            ids.append(word(lower[:-1]) + word(lower[-1]))
+        found = _WORD_AND_SIGNS.fullmatch(piece)
+        if found:
+            word, signs = found.groups()
+            ids.append(part_ids(word.lower()) + part_ids(signs) if signs else part_ids(word.lower()))
         else:
             ids.append(known.get(piece))
     rest = [at for at, one in enumerate(ids) if one is None]

@@ -61,6 +61,16 @@ def test_token_files_round_trip(spark, docs, empty, texts, scratch):
     assert token_files.read_token_files(spark, f"{scratch}/none").count() == 0
 
 
+def test_words_with_accents_and_signs_are_encoded_once():
+    tokenizer = tokens.read_tokenizer()
+    tokens._known_pieces(tokenizer).clear()
+    texts = ["Été", "été###", "ÉTÉ.", "naïve?! ÿÍß", "x<|endoftext|>", "it's", "e\u0301t"]
+    ids, sizes = tokens.encode(pa.array(texts), tokenizer)
+    assert ids.tolist() == [i for text in texts for i in library_ids(text).tolist()] and sizes.sum() == len(ids)
+    known = tokens._known_pieces(tokenizer)
+    assert "été" in known and not {"Été", "été###", "ÉTÉ."} & set(known)
+
+
 def test_packing_places_every_piece_once(docs, empty, texts):
     rows = packing.pack_documents(docs.union(docs.where("doc_id = 3")), tokens.read_tokenizer()).collect()
     ends: dict[int, int] = {}
