@@ -6,9 +6,12 @@ document (Wang, Li and Feng, 2012): a longer one must share correspondingly more
 shingles, and each document takes the length for which reading the lists of its
 shingles and comparing what they yield is expected to cost least.
 
+Most documents resemble no other.  Part of their shingles shows that, so the rest
+is only looked at for the others.
+
 Three things keep large groups of copies from costing their square.  Documents
-with equal sets are one node.  Nodes are first compared with single others that
-share much of their prefix, in turns, which joins most of a group.  After that,
+with equal sets are one node.  Nodes are first compared with the likeliest of a few
+others that they share shingles with, in turns, which joins most of a group.  After that,
 only pairs from different components are looked for; those, all of them.  Bitmaps
 of the sets tell most pairs just below the similarity before the sets are compared
 (Sandes, Teodoro and Melo, 2020).
@@ -40,10 +43,13 @@ FEW = 200
 #: Shingles that a task handles at once: when it sorts them by document, and when it
 #: counts the documents that have each.
 SLICE_SHINGLES = 500_000
-BUCKET_SHINGLES = 2_000_000
+BUCKET_SHINGLES = 1_000_000
 #: Bytes that tell the shingles of one bucket apart.  Buckets don't grow with the
 #: data, so neither does the chance that two of a bucket's shingles are taken for one.
 KEY_BYTES = 5
+#: Shingles with smaller hashes, three in eight, are counted for all nodes; the others
+#: only for nodes that may still have enough of them in common with others.
+EARLY = np.uint64(3 << 61)
 #: 64-bit numbers in a set's bitmap.
 BITMAP_LONGS = 8
 
@@ -80,22 +86,28 @@ def _sets(texts: pa.Array, words: int) -> Iterator[tuple[np.ndarray, np.ndarray,
 
 
 def document_nodes(docs: DataFrame, words: int = WORDS) -> DataFrame:
-    """``(doc_id, text_hash, node, n_shingles)``: documents with equal sets share a node."""
+    """``(doc_id, text_hash, node, n_shingles, n_early)``: documents with equal sets
+    share a node; ``n_early`` counts the shingles below EARLY."""
     def nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(node, sizes) for node, sizes, _ in _sets(batch.column("text"), words)]
+            found = [(np.zeros(0, np.int64),) * 3]
+            for node, sizes, runs in _sets(batch.column("text"), words):
+                text = np.repeat(np.arange(len(sizes)), sizes)
+                found.append((node, sizes, np.bincount(text[runs.view(np.uint64) < EARLY], minlength=len(sizes))))
+            node, sizes, early = (np.concatenate(f) for f in zip(*found))
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "text_hash": batch.column("text_hash"),
-                                   "node": np.concatenate([f[0] for f in found] or [np.zeros(0, np.int64)]),
-                                   "n_shingles": np.concatenate([f[1] for f in found] or [np.zeros(0, np.int64)])})
+                                   "node": node, "n_shingles": sizes, "n_early": early})
 
     return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
-        nodes, "doc_id long, text_hash long, node long, n_shingles long")
+        nodes, "doc_id long, text_hash long, node long, n_shingles long, n_early long")
 
 
-def shared_shingles(docs: DataFrame, words: int, buckets: int) -> DataFrame:
+def shared_shingles(docs: DataFrame, words: int, buckets: int, early: bool) -> DataFrame:
     """``(node, shingles, found_in)``: a node's shingles that other nodes have
     too, and how many nodes have each.  A node has a row for each bucket.
 
+    Only shingles below EARLY are looked at, or only the others.
+
     Shingles are dealt out by their hash, packed by node to spare the shuffle a
     row for each.  From there on, a bucket's number and KEY_BYTES of the hash
     stand for the shingle."""
@@ -105,7 +117,7 @@ def shared_shingles(docs: DataFrame, words: int, buckets: int) -> DataFrame:
             for nodes, sizes, runs in _sets(batch.column("text"), words):
                 fresh = np.array([not (n in seen or seen.add(n)) for n in nodes.tolist()], bool)
                 text = np.repeat(np.arange(len(nodes)), sizes)
-                kept = fresh[text]
+                kept = fresh[text] & ((runs.view(np.uint64) < EARLY) == early)
                 text, runs = text[kept], runs[kept]
                 bucket = (runs.view(np.uint64) >> np.uint64(20)) % np.uint64(buckets)
                 order = np.lexsort((text, bucket))
@@ -127,7 +139,7 @@ def shared_shingles(docs: DataFrame, words: int, buckets: int) -> DataFrame:
         keys = joined("shingles", np.uint8).reshape(-1, KEY_BYTES)
         runs = np.zeros((len(keys), 8), np.uint8)
         runs[:, :KEY_BYTES] = keys
-        runs = runs.view(np.int64)[:, 0] + (part.column("bucket")[0].as_py() << 8 * KEY_BYTES)
+        runs = runs.view(np.int64)[:, 0] + (2 * part.column("bucket")[0].as_py() + early << 8 * KEY_BYTES)
         order = np.lexsort((node, runs))
         node, runs = node[order], runs[order]
         # The same node may come from several tasks.
@@ -195,8 +207,8 @@ def _prefixes_of(sets: pa.RecordBatch, percent: int, most_shared: int) -> pa.Rec
 
 
 def set_bitmaps(sets: DataFrame) -> DataFrame:
-    """``(node, own, bits)``: how many shingles a node has alone, and a bitmap in
-    which each of its other shingles turns one bit over.
+    """``(node, n_shingles, own, bits)``: how many shingles a node has, how many of
+    them alone, and a bitmap in which each of the others turns one bit over.
 
     Two sets differ in at least as many shingles as their bitmaps in bits."""
     size = 64 * BITMAP_LONGS
@@ -209,18 +221,25 @@ def set_bitmaps(sets: DataFrame) -> DataFrame:
             turned = np.bincount(np.repeat(np.arange(len(batch)), lengths) * size + bit, minlength=len(batch) * size)
             bits = np.packbits((turned & 1).astype(np.uint8)).view(np.int64)
             yield pa.record_batch({
-                "node": batch.column("node"), "own": batch.column("n_shingles").to_numpy() - lengths,
+                "node": batch.column("node"), "n_shingles": batch.column("n_shingles"),
+                "own": batch.column("n_shingles").to_numpy() - lengths,
                 "bits": pa.ListArray.from_arrays(np.arange(0, len(bits) + 1, BITMAP_LONGS, dtype=np.int32), bits)})
 
-    return sets.select("node", "n_shingles", "shingles").mapInArrow(bitmaps, "node long, own long, bits array<long>")
+    return sets.select("node", "n_shingles", "shingles").mapInArrow(
+        bitmaps, "node long, n_shingles long, own long, bits array<long>")
 
 
-def _may_be_similar(percent: int) -> Column:
-    """False if the bitmaps of ``a`` and ``b`` show that they differ in too many shingles."""
+def _apart() -> Column:
+    """In how many shingles ``a`` and ``b`` differ at least, by their bitmaps."""
     apart = F.col("a.own") + F.col("b.own")
     for i in range(BITMAP_LONGS):
         apart += F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i]))
-    return (100 + percent) * apart <= (100 - percent) * (F.col("a.n_shingles") + F.col("b.n_shingles"))
+    return apart
+
+
+def _may_be_similar(percent: int) -> Column:
+    """False if the bitmaps of ``a`` and ``b`` show that they differ in too many shingles."""
+    return (100 + percent) * _apart() <= (100 - percent) * (F.col("a.n_shingles") + F.col("b.n_shingles"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int, path: str) -> DataFrame:
@@ -252,20 +271,25 @@ def _placed(prefixes: DataFrame, known: DataFrame) -> DataFrame:
     return placed.join(homes, "shingle")
 
 
-def _likely_partners(prefixes: DataFrame, known: DataFrame, turn: int) -> DataFrame:
-    """``(a, b)``: for each node away from home, one node of the home that it
-    shares most of its prefix with; another one each ``turn``.
+def _likely_partners(prefixes: DataFrame, known: DataFrame, bitmaps: DataFrame, percent: int, turn: int) -> DataFrame:
+    """``(a, b)``: for each node away from home, the node that is nearest by its
+    bitmap among one of the home for each shingle of its prefix; others each ``turn``.
 
     The first turn takes the nodes with the fewest shingles of their own: what
-    copies were made from, or what is nearest to it, links to most of them."""
+    copies were made from, or what is nearest to it, links to most of them.  Later
+    ones take any, for each shingle another: in a group of copies that differ
+    much, a node links to few of the others."""
     placed = _placed(prefixes.where("level = 1"), known)
-    own = F.col("n_shingles") - F.col("before") - F.col("after") if turn == 0 else F.lit(0)
+    order = F.col("n_shingles") - F.col("before") - F.col("after") if turn == 0 else F.xxhash64("node", "shingle", F.lit(turn))
     hosts = (placed.where("component = home").groupBy("shingle")
-             .agg(F.min(F.struct(own, F.xxhash64("node", F.lit(turn)), "node"))["node"].alias("b")))
-    most = Window.partitionBy("a").orderBy(F.desc("count"), "b")
-    return (placed.where("component <> home").join(hosts, "shingle")
-            .groupBy(F.col("node").alias("a"), "b").count()
-            .withColumn("rank", F.row_number().over(most)).where("rank = 1").select("a", "b"))
+             .agg(F.min(F.struct(order, F.xxhash64("node"), "node"))["node"].alias("host")))
+    met = placed.where("component <> home").join(hosts, "shingle").select("node", "host").distinct().alias("met")
+    nearest = Window.partitionBy("a").orderBy("apart", "b")
+    return (met.join(bitmaps.alias("a"), F.col("met.node") == F.col("a.node"))
+            .join(bitmaps.alias("b"), F.col("met.host") == F.col("b.node")).where(_may_be_similar(percent))
+            .select(F.col("met.node").alias("a"), F.col("met.host").alias("b"),
+                    (_apart() / (F.col("a.n_shingles") + F.col("b.n_shingles"))).alias("apart"))
+            .withColumn("rank", F.row_number().over(nearest)).where("rank = 1").select("a", "b"))
 
 
 def _candidates(prefixes: DataFrame, known: DataFrame, bitmaps: DataFrame, percent: int, path: str) -> DataFrame:
@@ -279,7 +303,7 @@ def _candidates(prefixes: DataFrame, known: DataFrame, bitmaps: DataFrame, perce
     What is left of the prefixes is written to the new folder ``path`` before it
     gets the bitmaps."""
     _placed(prefixes, known).write.parquet(path)
-    placed = prefixes.sparkSession.read.parquet(path).join(bitmaps, "node")
+    placed = prefixes.sparkSession.read.parquet(path).drop("n_shingles").join(bitmaps, "node")
     a, b = placed.where("component <> home").alias("a"), placed.alias("b")
     most = F.least("a.before", "b.before") + 1 + F.least("a.after", "b.after")
     both = F.col("a.n_shingles") + F.col("b.n_shingles")
@@ -311,6 +335,36 @@ def _first_of_row() -> Column:
     return F.struct(doc_id.isNull().alias("no_id"), F.coalesce(doc_id, F.lit(0)).alias("id"), F.xxhash64("text").alias("text_hash"))
 
 
+def _shared_sets(docs: DataFrame, nodes: DataFrame, words: int, percent: int, path: str) -> DataFrame:
+    """``(node, n_shingles, shingles)`` of nodes that may be similar to another, with
+    the shingles that others have, as :func:`adaptive_prefixes` takes them.
+
+    A node that is similar to another has few shingles alone.  Those of its early
+    shingles that it has alone are often too many already."""
+    spark = docs.sparkSession
+
+    def shared(texts: DataFrame, shingles: int | None, early: bool) -> DataFrame:
+        least = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return shared_shingles(texts, words, max(least, (shingles or 0) // BUCKET_SHINGLES), early)
+
+    shared(docs, nodes.agg(F.sum("n_early")).first()[0], True).write.parquet(f"{path}/early")
+    early = spark.read.parquet(f"{path}/early")
+    (nodes.join(early.groupBy("node").agg(F.sum(F.size("shingles")).alias("common")), "node", "left")
+     .where(100 * (F.col("n_early") - F.coalesce("common", F.lit(0))) <= (100 - percent) * F.col("n_shingles"))
+     .select("node", "n_shingles", "n_early", F.col("first.text_hash").alias("text_hash")).write.parquet(f"{path}/possible"))
+    possible = spark.read.parquet(f"{path}/possible")
+    texts = docs.select("text", F.xxhash64("text").alias("text_hash")).join(possible.select("text_hash"), "text_hash", "left_semi")
+    late = shared(texts, possible.agg(F.sum(F.col("n_shingles") - F.col("n_early"))).first()[0], False)
+    pairs = F.arrays_zip(F.flatten(F.collect_list("found_in")).alias("found_in"),
+                         F.flatten(F.collect_list("shingles")).alias("shingle"))
+    (early.union(late).join(possible.select("node", "n_shingles"), "node")
+     .groupBy("node", "n_shingles").agg(F.array_sort(pairs).alias("shingles"))
+     # With fewer shingles that others have, no other node is similar enough.
+     .where(100 * F.size("shingles") >= percent * F.col("n_shingles"))
+     .write.parquet(f"{path}/sets"))
+    return spark.read.parquet(f"{path}/sets")
+
+
 def _groups(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """All rows' :func:`document_nodes`, and ``(node, component, first)`` of each
     node with shingles, where ``first`` is the node's first document."""
@@ -319,31 +373,26 @@ def _groups(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataF
     document_nodes(docs, words).write.parquet(f"{path}/nodes")
     members = spark.read.parquet(f"{path}/nodes")
     nodes = members.where("n_shingles > 0").groupBy("node").agg(
-        F.first("n_shingles").alias("n_shingles"), F.min(_first("doc_id", "text_hash")).alias("first"))
+        F.first("n_shingles").alias("n_shingles"), F.first("n_early").alias("n_early"),
+        F.min(_first("doc_id", "text_hash")).alias("first"))
 
-    shingles = members.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), shingles // BUCKET_SHINGLES)
-    pairs = F.arrays_zip(F.flatten(F.collect_list("found_in")).alias("found_in"),
-                         F.flatten(F.collect_list("shingles")).alias("shingle"))
-    (shared_shingles(docs, words, buckets).groupBy("node").agg(F.array_sort(pairs).alias("shingles"))
-     .join(nodes.select("node", "n_shingles"), "node")
-     # With fewer shingles that others have, no other node is similar enough.
-     .where(100 * F.size("shingles") >= percent * F.col("n_shingles"))
-     .write.parquet(f"{path}/sets"))
-    sets = spark.read.parquet(f"{path}/sets")
+    sets = _shared_sets(docs, nodes, words, percent, path)
     adaptive_prefixes(sets, percent).write.parquet(f"{path}/prefixes")
     prefixes = spark.read.parquet(f"{path}/prefixes")
+    set_bitmaps(sets).write.parquet(f"{path}/bitmaps")
+    bitmaps = spark.read.parquet(f"{path}/bitmaps")
 
     links = spark.createDataFrame([], "a long, b long")
     total = sets.count()
     for turn in range(MOST_TURNS):
         joined = components(links, f"{path}/components={turn}")
-        _similar(_likely_partners(prefixes, joined, turn), sets, percent, f"{path}/pairs={turn}").write.parquet(f"{path}/links/turn={turn}")
+        pairs = _likely_partners(prefixes, joined, bitmaps, percent, turn)
+        _similar(pairs, sets, percent, f"{path}/pairs={turn}").write.parquet(f"{path}/links/turn={turn}")
         links = spark.read.parquet(f"{path}/links").select("a", "b")
         if spark.read.parquet(f"{path}/links/turn={turn}").count() * FEW <= total:
             break
     joined = components(links, f"{path}/components=likely")
-    pairs = _candidates(prefixes, joined, set_bitmaps(sets), percent, f"{path}/unjoined")
+    pairs = _candidates(prefixes, joined, bitmaps, percent, f"{path}/unjoined")
     _similar(pairs, sets, percent, f"{path}/pairs=all").write.parquet(f"{path}/links/turn={MOST_TURNS}")
     links = spark.read.parquet(f"{path}/links").select("a", "b")
     groups = components(links, f"{path}/all")

@@ -132,6 +132,32 @@ def test_near_duplicates_match_brute_force(spark, docs, empty, texts, slice_shin
     assert shingle_join.near_duplicates(empty).count() == 0
 
 
+def test_only_possible_copies_are_looked_at_whole(spark, scratch):
+    base = sentence(81, 200)
+    docs = spark.createDataFrame([(0, base), (1, base + " end"), *((i, sentence(100 + i, 200)) for i in range(2, 12))],
+                                 "doc_id long, text string")
+    nodes = shingle_join.document_nodes(docs).select(
+        "node", "n_shingles", "n_early", F.struct("doc_id", "text_hash").alias("first")).cache()
+    copies = {r["node"] for r in nodes.where("first.doc_id < 2").collect()}
+    sets = shingle_join._shared_sets(docs, nodes, 5, 75, scratch).collect()
+    assert {r["node"] for r in spark.read.parquet(f"{scratch}/possible").collect()} == copies
+    assert {r["node"]: len(r["shingles"]) for r in sets} == dict.fromkeys(copies, 196)
+
+
+def test_a_node_is_compared_with_the_nearest_of_a_group_that_differs_much(spark):
+    sets = {i: [*range(60), *range(1000 * i, 1000 * i + 40)] for i in range(1, 13)}
+    sets[99] = sets[7][:-2]
+    rows = spark.createDataFrame([(i, len(s), [(2, x) for x in s]) for i, s in sets.items()],
+                                 "node long, n_shingles long, shingles array<struct<found_in: long, shingle: long>>")
+    prefixes = spark.createDataFrame([(x, i, len(s), x, len(s) - 1 - x, 1, 1) for i, s in sets.items() for x in range(10)],
+                                     "shingle long, node long, n_shingles long, before int, after int, level int, shared int")
+    known = spark.createDataFrame([(i, 1) for i in range(1, 13)], "node long, component long")
+    bitmaps = shingle_join.set_bitmaps(rows).cache()
+    found = [tuple(r) for turn in range(1, 6)
+             for r in shingle_join._likely_partners(prefixes, known, bitmaps, 75, turn).collect()]
+    assert set(found) == {(99, 7)}
+
+
 def test_one_row_of_each_group_is_kept(spark):
     a, b, c = sentence(61, 80), sentence(62, 80), sentence(63, 80)
     rows = [(1, a, "x"), (1, a, "x"), (1, a, "y"), (2, a + " end", "x"), (3, b, "x"), (3, c, "x"), (3, a, "x"),
