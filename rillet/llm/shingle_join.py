@@ -52,6 +52,8 @@ KEY_BYTES = 5
 EARLY = np.uint64(3 << 61)
 #: 64-bit numbers in a set's bitmap.
 BITMAP_LONGS = 8
+#: Bits for each text that is looked for: one in so many of the other texts is taken too.
+FILTER_BITS = 16
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
@@ -102,15 +104,21 @@ def document_nodes(docs: DataFrame, words: int = WORDS) -> DataFrame:
         nodes, "doc_id long, text_hash long, node long, n_shingles long, n_early long")
 
 
-def shared_shingles(docs: DataFrame, words: int, buckets: int, early: bool) -> DataFrame:
-    """``(node, shingles, found_in)``: a node's shingles that other nodes have
-    too, and how many nodes have each.  A node has a row for each bucket.
+def _unpacked(part: pa.Table, column: str, kind: type) -> np.ndarray:
+    """The numbers that all rows of ``part`` have in a binary ``column``."""
+    return np.frombuffer(b"".join(part.column(column).to_pylist()), kind)
+
+
+def shared_shingles(docs: DataFrame, words: int, buckets: int, early: bool, parts: int) -> DataFrame:
+    """``(part, nodes, counts, shingles, found_in)``: nodes' shingles that other nodes
+    have too, and how many nodes have each, for nodes dealt into ``parts`` by their hash.
 
     Only shingles below EARLY are looked at, or only the others.
 
-    Shingles are dealt out by their hash, packed by node to spare the shuffle a
-    row for each.  From there on, a bucket's number and KEY_BYTES of the hash
-    stand for the shingle."""
+    Shingles are dealt out by their hash.  On both ways they are packed, node after
+    node with the ``counts`` of each, to spare the shuffles a row for each node or
+    shingle.  From there on, a bucket's number and KEY_BYTES of the hash stand for
+    the shingle."""
     def dealt(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
@@ -134,9 +142,8 @@ def shared_shingles(docs: DataFrame, words: int, buckets: int, early: bool) -> D
                                           names=["bucket", "nodes", "counts", "shingles"])
 
     def counted(part: pa.Table) -> pa.Table:
-        joined = lambda name, kind: np.frombuffer(b"".join(part.column(name).to_pylist()), kind)
-        node = np.repeat(joined("nodes", np.int64), joined("counts", np.int32))
-        keys = joined("shingles", np.uint8).reshape(-1, KEY_BYTES)
+        node = np.repeat(_unpacked(part, "nodes", np.int64), _unpacked(part, "counts", np.int32))
+        keys = _unpacked(part, "shingles", np.uint8).reshape(-1, KEY_BYTES)
         runs = np.zeros((len(keys), 8), np.uint8)
         runs[:, :KEY_BYTES] = keys
         runs = runs.view(np.int64)[:, 0] + (2 * part.column("bucket")[0].as_py() + early << 8 * KEY_BYTES)
@@ -149,14 +156,59 @@ def shared_shingles(docs: DataFrame, words: int, buckets: int, early: bool) -> D
         starts = np.flatnonzero(np.diff(runs, prepend=~runs[:1]))
         found_in = np.repeat(np.diff(starts, append=len(runs)), np.diff(starts, append=len(runs)))
         shared = np.flatnonzero(found_in > 1)
-        shared = shared[np.argsort(node[shared], kind="stable")]
-        held, at = np.unique(node[shared], return_index=True)
-        cuts = np.append(at, len(shared)).astype(np.int32)
-        return pa.table({"node": held, "shingles": pa.ListArray.from_arrays(cuts, runs[shared]),
-                         "found_in": pa.ListArray.from_arrays(cuts, found_in[shared].astype(np.int64))})
+        to = _part_of(node[shared], parts)
+        order = np.lexsort((node[shared], to))
+        shared, to = shared[order], to[order]
+        edges = np.searchsorted(to, np.arange(parts + 1))
+        rows = []
+        for p in np.flatnonzero(np.diff(edges)):
+            some = shared[edges[p]:edges[p + 1]]
+            held, count = np.unique(node[some], return_counts=True)
+            rows.append((p, held.tobytes(), count.astype(np.int32).tobytes(), runs[some].tobytes(),
+                         found_in[some].astype(np.int32).tobytes()))
+        return pa.table([pa.array(c, kind) for c, kind in zip(list(zip(*rows)) or [()] * 5, [pa.int32()] + [pa.binary()] * 4)],
+                        names=["part", "nodes", "counts", "shingles", "found_in"])
 
     return (docs.select("text").mapInArrow(dealt, "bucket int, nodes binary, counts binary, shingles binary")
-            .groupBy("bucket").applyInArrow(counted, "node long, shingles array<long>, found_in array<long>"))
+            .groupBy("bucket").applyInArrow(counted, "part int, nodes binary, counts binary, shingles binary, found_in binary"))
+
+
+def _part_of(nodes: np.ndarray, parts: int) -> np.ndarray:
+    return (nodes.view(np.uint64) >> np.uint64(33)).astype(np.int64) % parts
+
+
+def _with_shared(nodes: DataFrame, found: DataFrame, parts: int, percent: int) -> DataFrame:
+    """``nodes`` that may be similar to another, with all ``shingles`` known to be shared, the rarest first.
+
+    ``found`` is what :func:`shared_shingles` gives for them, ``looked_at`` how many
+    of a node's shingles were looked at so far.  A node that is similar to another
+    has few shingles alone."""
+    def gathered(nodes: pa.Table, found: pa.Table) -> pa.Table:
+        nodes = nodes.drop_columns("part").sort_by("node").combine_chunks()
+        node, size, looked_at = (nodes.column(c).to_numpy() for c in ("node", "n_shingles", "looked_at"))
+        known = nodes.column("shingles").combine_chunks()
+        owner = np.repeat(_unpacked(found, "nodes", np.int64), _unpacked(found, "counts", np.int32))
+        row = np.searchsorted(node, owner)
+        there = np.flatnonzero(np.append(node, 0)[row] == owner) if len(node) else np.zeros(0, np.int64)
+        row = np.concatenate([np.repeat(np.arange(len(node)), known.value_lengths().to_numpy()), row[there]])
+        found_in = np.concatenate([known.flatten().field("found_in").to_numpy(),
+                                   _unpacked(found, "found_in", np.int32)[there]]).astype(np.int64)
+        shingle = np.concatenate([known.flatten().field("shingle").to_numpy(), _unpacked(found, "shingles", np.int64)[there]])
+        shared = np.bincount(row, minlength=len(node))
+        possible = 100 * (looked_at - shared) <= (100 - percent) * size
+        order = np.lexsort((shingle, found_in, row))
+        order = order[possible[row[order]]]
+        cuts = np.concatenate([[0], np.cumsum(shared[possible])]).astype(np.int32)
+        pairs = pa.StructArray.from_arrays([found_in[order], shingle[order]], ["found_in", "shingle"])
+        return (nodes.filter(pa.array(possible)).drop_columns(["looked_at", "shingles"])
+                .append_column("shingles", pa.ListArray.from_arrays(cuts, pairs)))
+
+    # The same as _part_of.
+    part = (F.shiftrightunsigned("node", 33) % parts).cast("int")
+    kept = nodes.drop("looked_at", "shingles")
+    return (nodes.withColumn("part", part).groupBy("part").cogroup(found.groupBy("part"))
+            .applyInArrow(gathered, ", ".join(f"{c} {kind}" for c, kind in kept.dtypes)
+                          + ", shingles array<struct<found_in: long, shingle: long>>"))
 
 
 def adaptive_prefixes(sets: DataFrame, percent: int, most_shared: int = MOST_SHARED) -> DataFrame:
@@ -335,32 +387,39 @@ def _first_of_row() -> Column:
     return F.struct(doc_id.isNull().alias("no_id"), F.coalesce(doc_id, F.lit(0)).alias("id"), F.xxhash64("text").alias("text_hash"))
 
 
+def _texts_among(docs: DataFrame, wanted: DataFrame, count: int) -> DataFrame:
+    """``text`` of the rows of ``docs`` whose hash is one of ``count`` in ``wanted``, and of a few others.
+
+    Bitmaps of the hashes go to the texts, since shuffling all texts to find some would cost far more."""
+    place = F.pmod("text_hash", F.lit(FILTER_BITS * count + 1)) + 1
+    bitmaps = (wanted.select(F.bitmap_bucket_number(place).alias("number"), F.bitmap_bit_position(place).alias("bit"))
+               .repartition("number").groupBy("number").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    texts = docs.select("text", F.xxhash64("text").alias("text_hash")).select(
+        "text", F.bitmap_bucket_number(place).alias("number"), F.bitmap_bit_position(place).alias("bit"))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(F.col("bit") / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return texts.join(F.broadcast(bitmaps), "number").where(F.getbit(byte, F.col("bit") % 8) == 1).select("text")
+
+
 def _shared_sets(docs: DataFrame, nodes: DataFrame, words: int, percent: int, path: str) -> DataFrame:
     """``(node, n_shingles, shingles)`` of nodes that may be similar to another, with
     the shingles that others have, as :func:`adaptive_prefixes` takes them.
 
-    A node that is similar to another has few shingles alone.  Those of its early
-    shingles that it has alone are often too many already."""
+    Those of its early shingles that a node has alone are often too many already."""
     spark = docs.sparkSession
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def shared(texts: DataFrame, shingles: int | None, early: bool) -> DataFrame:
-        least = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return shared_shingles(texts, words, max(least, (shingles or 0) // BUCKET_SHINGLES), early)
+    def looked_at(nodes: DataFrame, texts: DataFrame, shingles: int, early: bool) -> DataFrame:
+        buckets, parts = (max(n, shingles // BUCKET_SHINGLES) for n in (2 * least, least))
+        return _with_shared(nodes, shared_shingles(texts, words, buckets, early, parts), parts, percent)
 
-    shared(docs, nodes.agg(F.sum("n_early")).first()[0], True).write.parquet(f"{path}/early")
-    early = spark.read.parquet(f"{path}/early")
-    (nodes.join(early.groupBy("node").agg(F.sum(F.size("shingles")).alias("common")), "node", "left")
-     .where(100 * (F.col("n_early") - F.coalesce("common", F.lit(0))) <= (100 - percent) * F.col("n_shingles"))
-     .select("node", "n_shingles", "n_early", F.col("first.text_hash").alias("text_hash")).write.parquet(f"{path}/possible"))
+    none = F.array().cast("array<struct<found_in: long, shingle: long>>")
+    first = nodes.select("node", "n_shingles", F.col("first.text_hash").alias("text_hash"),
+                         F.col("n_early").alias("looked_at"), none.alias("shingles"))
+    looked_at(first, docs, nodes.agg(F.sum("n_early")).first()[0] or 0, True).write.parquet(f"{path}/possible")
     possible = spark.read.parquet(f"{path}/possible")
-    texts = docs.select("text", F.xxhash64("text").alias("text_hash")).join(possible.select("text_hash"), "text_hash", "left_semi")
-    late = shared(texts, possible.agg(F.sum(F.col("n_shingles") - F.col("n_early"))).first()[0], False)
-    pairs = F.arrays_zip(F.flatten(F.collect_list("found_in")).alias("found_in"),
-                         F.flatten(F.collect_list("shingles")).alias("shingle"))
-    (early.union(late).join(possible.select("node", "n_shingles"), "node")
-     .groupBy("node", "n_shingles").agg(F.array_sort(pairs).alias("shingles"))
-     # With fewer shingles that others have, no other node is similar enough.
-     .where(100 * F.size("shingles") >= percent * F.col("n_shingles"))
+    count, shingles = possible.agg(F.count("*"), F.sum("n_shingles")).first()
+    (looked_at(possible.select("node", "n_shingles", F.col("n_shingles").alias("looked_at"), "shingles"),
+               _texts_among(docs, possible, count), shingles or 0, False)
      .write.parquet(f"{path}/sets"))
     return spark.read.parquet(f"{path}/sets")
 
@@ -382,20 +441,18 @@ def _groups(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataF
     set_bitmaps(sets).write.parquet(f"{path}/bitmaps")
     bitmaps = spark.read.parquet(f"{path}/bitmaps")
 
-    links = spark.createDataFrame([], "a long, b long")
+    joined = spark.range(0).select(F.col("id").alias("node"), F.col("id").alias("component"))
     total = sets.count()
     for turn in range(MOST_TURNS):
-        joined = components(links, f"{path}/components={turn}")
         pairs = _likely_partners(prefixes, joined, bitmaps, percent, turn)
-        _similar(pairs, sets, percent, f"{path}/pairs={turn}").write.parquet(f"{path}/links/turn={turn}")
-        links = spark.read.parquet(f"{path}/links").select("a", "b")
-        if spark.read.parquet(f"{path}/links/turn={turn}").count() * FEW <= total:
+        _similar(pairs, sets, percent, f"{path}/pairs={turn}").write.parquet(f"{path}/links={turn}")
+        links = spark.read.parquet(f"{path}/links={turn}")
+        joined = components(links.union(joined), f"{path}/components={turn}")
+        if links.count() * FEW <= total:
             break
-    joined = components(links, f"{path}/components=likely")
     pairs = _candidates(prefixes, joined, bitmaps, percent, f"{path}/unjoined")
-    _similar(pairs, sets, percent, f"{path}/pairs=all").write.parquet(f"{path}/links/turn={MOST_TURNS}")
-    links = spark.read.parquet(f"{path}/links").select("a", "b")
-    groups = components(links, f"{path}/all")
+    _similar(pairs, sets, percent, f"{path}/pairs=all").write.parquet(f"{path}/links=all")
+    groups = components(spark.read.parquet(f"{path}/links=all").union(joined), f"{path}/all")
 
     return members, nodes.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("component"), "first")
 

@@ -144,6 +144,28 @@ def test_only_possible_copies_are_looked_at_whole(spark, scratch):
     assert {r["node"]: len(r["shingles"]) for r in sets} == dict.fromkeys(copies, 196)
 
 
+def test_shared_shingles_have_no_row_for_each_node_and_bucket(spark):
+    base = sentence(82, 200)
+    docs = spark.createDataFrame([(f"{base} {i}",) for i in range(60)], "text string").coalesce(1)
+    found = shingle_join.shared_shingles(docs, 5, 8, True, 2).collect()
+    assert 0 < len(found) <= 16
+    assert len({n for r in found for n in np.frombuffer(r["nodes"], np.int64)}) == 60
+
+
+def test_possible_copies_are_found_without_shuffling_all_texts(spark):
+    docs = spark.createDataFrame([(i, sentence(i, 20)) for i in range(400)], "doc_id long, text string")
+    wanted = docs.where("doc_id % 20 = 0")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        texts = shingle_join._texts_among(docs, wanted.select(F.xxhash64("text").alias("text_hash")), 20)
+        found = {r["text"] for r in texts.collect()}
+        assert "SortMergeJoin" not in texts._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert {r["text"] for r in wanted.collect()} <= found and len(found) < 100
+
+
 def test_a_node_is_compared_with_the_nearest_of_a_group_that_differs_much(spark):
     sets = {i: [*range(60), *range(1000 * i, 1000 * i + 40)] for i in range(1, 13)}
     sets[99] = sets[7][:-2]
