@@ -63,28 +63,36 @@ def _sets(texts: pa.Array, words: int) -> Iterator[tuple[np.ndarray, np.ndarray,
     """For slices of the texts: each text's node and number of shingles, and all
     shingles, text after text, each once in a text."""
     for data, ends in hashed_text.slices(texts):
-        data = _LOWER[data]
-        starts, stops = hashed_text.word_spans(data)
-        word, = hashed_text.span_hashes(data, starts, stops)
-        cuts = np.searchsorted(starts, ends)
-        counts = np.diff(cuts, prepend=0)
-        # A run of words is the hash of its words in order; runs at a text's end are shorter.
-        runs = np.zeros(len(word), np.uint64)
-        left = np.repeat(cuts, counts) - np.arange(len(word))
-        for k in range(words):
-            there = np.flatnonzero(left > k)
-            runs[there] = hashed_text.mixed(runs[there] * np.uint64(31) + word[there + k] + np.uint64(k))
-        text = np.repeat(np.arange(len(ends)), counts)
-        whole = (left >= words) | (np.arange(len(word)) == np.repeat(cuts - counts, counts))
-        order = np.lexsort((runs[whole], text[whole]))
-        text, runs = text[whole][order], runs[whole][order]
-        first = np.ones(len(runs), bool)
-        first[1:] = (runs[1:] != runs[:-1]) | (text[1:] != text[:-1])
-        text, runs = text[first], runs[first]
-        sizes = np.bincount(text, minlength=len(ends))
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashed_text.mixed(runs ^ np.uint64(0x5BD1E995)))])
-        upto = np.cumsum(sizes)
-        yield (sums[upto] - sums[upto - sizes]).view(np.int64), sizes, runs.view(np.int64)
+        yield _sets_of_slice(data, ends, words)
+
+
+def _sets_of_slice(data: np.ndarray, ends: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    data = _LOWER[data]
+    starts, stops = hashed_text.word_spans(data)
+    word, = hashed_text.span_hashes(data, starts, stops)
+    cuts = np.searchsorted(starts, ends)
+    del data, starts, stops
+    counts = np.diff(cuts, prepend=0)
+    # A run of words is the hash of its words in order; runs at a text's end are shorter.
+    runs = np.zeros(len(word), np.uint64)
+    left = np.repeat(cuts.astype(np.int32), counts) - np.arange(len(word), dtype=np.int32)
+    for k in range(words):
+        upto = max(0, len(word) - k)
+        longer = hashed_text.mixed(runs[:upto] * np.uint64(31) + word[k:] + np.uint64(k))
+        np.copyto(runs[:upto], longer, where=left[:upto] > k)
+        del longer
+    whole = left >= words
+    whole[(cuts - counts)[counts > 0]] = True
+    text, runs = np.repeat(np.arange(len(ends), dtype=np.int32), counts)[whole], runs[whole]
+    del word, left, whole
+    runs = runs[np.lexsort((runs, text))]
+    first = np.ones(len(runs), bool)
+    first[1:] = (runs[1:] != runs[:-1]) | (text[1:] != text[:-1])
+    text, runs = text[first], runs[first]
+    sizes = np.bincount(text, minlength=len(ends))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashed_text.mixed(runs ^ np.uint64(0x5BD1E995)))])
+    upto = np.cumsum(sizes)
+    return (sums[upto] - sums[upto - sizes]).view(np.int64), sizes, runs.view(np.int64)
 
 
 def document_nodes(docs: DataFrame, words: int = WORDS) -> DataFrame:
@@ -222,38 +230,44 @@ def adaptive_prefixes(sets: DataFrame, percent: int, most_shared: int = MOST_SHA
     the smallest such number for which the shingle is in its prefix.  Shingles
     that no other node has come first in the order, and take their places."""
     def prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ends = batch.column("shingles").offsets.to_numpy()[1:] - batch.column("shingles").offsets[0].as_py()
-            first = 0
-            while first < len(batch):
-                upto = (ends[first - 1] if first else 0) + SLICE_SHINGLES
-                last = max(first + 1, int(np.searchsorted(ends, upto, "right")))
-                yield _prefixes_of(batch.slice(first, last - first), percent, most_shared)
-                first = last
+        for some in _in_slices(batches):
+            yield _prefixes_of(some, percent, most_shared)
+
+    needed = F.ceil(percent * F.col("n_shingles") / 100)
+    # What comes after these is beyond the longest prefix.
+    kept = F.greatest(F.lit(0), F.size("shingles") - needed + F.least(F.lit(most_shared), needed)).cast("int")
+    return sets.select("node", "n_shingles", F.size("shingles").alias("n_shared"), F.slice("shingles", 1, kept).alias("shingles")) \
+        .mapInArrow(prefixes, "shingle long, node long, n_shingles long, before int, after int, level int, shared int")
 
-    return sets.mapInArrow(prefixes, "shingle long, node long, n_shingles long, before int, after int, "
-                                     "level int, shared int")
+
+def _in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in runs that have about SLICE_SHINGLES ``shingles``."""
+    for batch in batches:
+        ends = batch.column("shingles").offsets.to_numpy()[1:] - batch.column("shingles").offsets[0].as_py()
+        first = 0
+        while first < len(batch):
+            upto = (ends[first - 1] if first else 0) + SLICE_SHINGLES
+            last = max(first + 1, int(np.searchsorted(ends, upto, "right")))
+            yield batch.slice(first, last - first)
+            first = last
 
 
 def _prefixes_of(sets: pa.RecordBatch, percent: int, most_shared: int) -> pa.RecordBatch:
-    node, size = (sets.column(c).to_numpy() for c in ("node", "n_shingles"))
-    lengths, shingles = sets.column("shingles").value_lengths().to_numpy(), sets.column("shingles").flatten()
+    node, size, lengths = (sets.column(c).to_numpy() for c in ("node", "n_shingles", "n_shared"))
+    kept, shingles = sets.column("shingles").value_lengths().to_numpy(), sets.column("shingles").flatten()
     needed = -(-percent * size // 100)
     most = np.minimum(most_shared, needed)
-    # What comes after these is beyond the longest prefix.
-    kept = np.clip(lengths - needed + most, 0, lengths)
     row = np.repeat(np.arange(len(node)), kept)
     before = np.arange(len(row)) - np.repeat(np.cumsum(kept) - kept, kept)
-    at = np.repeat(np.cumsum(lengths) - lengths, kept) + before
     level = np.maximum(1, before + 1 + (needed - lengths)[row])
     # Costs of a prefix that must share 1, 2, ... shingles.
-    met = np.bincount(row * most_shared + level - 1, shingles.field("found_in").to_numpy()[at] - 1, len(node) * most_shared)
+    met = np.bincount(row * most_shared + level - 1, shingles.field("found_in").to_numpy() - 1, len(node) * most_shared)
     steps, shared = met.reshape(-1, most_shared).cumsum(axis=1), np.arange(1, most_shared + 1)
     # At most a share of 1 / n of the documents met are met n times.
     cost = np.where(shared <= most[:, None], steps + COMPARING * steps / shared, np.inf)
     shared = np.argmin(cost, axis=1) + 1
     return pa.record_batch({
-        "shingle": shingles.field("shingle").to_numpy()[at], "node": node[row], "n_shingles": size[row],
+        "shingle": shingles.field("shingle"), "node": node[row], "n_shingles": size[row],
         "before": before.astype(np.int32), "after": (lengths[row] - 1 - before).astype(np.int32),
         "level": level.astype(np.int32), "shared": shared[row].astype(np.int32)})
 
@@ -266,9 +280,9 @@ def set_bitmaps(sets: DataFrame) -> DataFrame:
     size = 64 * BITMAP_LONGS
 
     def bitmaps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_slices(batches):
             shingles, lengths = batch.column("shingles"), batch.column("shingles").value_lengths().to_numpy()
-            hashes = hashed_text.mixed(shingles.flatten().field("shingle").to_numpy().view(np.uint64))
+            hashes = hashed_text.mixed(shingles.flatten().to_numpy().view(np.uint64))
             bit = (hashes >> np.uint64(32)).astype(np.int64) % size
             turned = np.bincount(np.repeat(np.arange(len(batch)), lengths) * size + bit, minlength=len(batch) * size)
             bits = np.packbits((turned & 1).astype(np.uint8)).view(np.int64)
@@ -277,7 +291,7 @@ def set_bitmaps(sets: DataFrame) -> DataFrame:
                 "own": batch.column("n_shingles").to_numpy() - lengths,
                 "bits": pa.ListArray.from_arrays(np.arange(0, len(bits) + 1, BITMAP_LONGS, dtype=np.int32), bits)})
 
-    return sets.select("node", "n_shingles", "shingles").mapInArrow(
+    return sets.select("node", "n_shingles", F.col("shingles.shingle").alias("shingles")).mapInArrow(
         bitmaps, "node long, n_shingles long, own long, bits array<long>")
 
 

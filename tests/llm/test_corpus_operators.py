@@ -12,8 +12,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rillet.llm import (exact_search, licenses, mixing, packing, permutation_index, quality, sharding, shingle_join,
-                        token_files, tokens, toxicity)
+from rillet.llm import (exact_search, hashed_text, licenses, mixing, packing, permutation_index, quality, sharding,
+                        shingle_join, token_files, tokens, toxicity)
 
 WORDS = ["river", "stone", "cloud", "green", "seven", "paper", "light", "under", "house", "music", "salt", "wind"]
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, component long"
@@ -344,6 +344,31 @@ def test_scoring_quality_holds_one_kind_of_feature_at_a_time():
         tracemalloc.stop()
 
 
+def test_texts_are_hashed_in_little_memory():
+    texts = pa.array([sentence(i, 400) for i in range(700)])
+    size = sum(map(len, texts.to_pylist()))
+    hashed_text._powers.cache_clear()
+    tracemalloc.start()
+    try:
+        assert sum(sizes.sum() for _, sizes, _ in shingle_join._sets(texts.slice(0, 1), 5)) == 396
+        assert sum(len(sizes) for _, sizes, _ in shingle_join._sets(texts, 5)) == 700
+        kept, peak = tracemalloc.get_traced_memory()
+        assert peak < 20 * size and kept < 2 * size
+    finally:
+        tracemalloc.stop()
+
+
+def test_equal_spans_have_equal_hashes_wherever_they_stand():
+    word, starts = b"salt wind", np.array([0, 65_530, 131_063, 200_000])
+    data = np.full(200_009, 0x78, np.uint8)
+    for start in starts:
+        data[start:start + len(word)] = np.frombuffer(word, np.uint8)
+    whole, shorter = hashed_text.span_hashes(data, starts, starts + len(word), starts + 4)
+    value = sum((c + 1) * 0x9E3779B97F4A7C15 ** i for i, c in enumerate(word)) + len(word)
+    assert set(whole) == set(hashed_text.mixed(np.array([value % 2 ** 64], np.uint64)))
+    assert len(set(shorter)) == 1 and shorter[0] != whole[0]
+
+
 def test_maximal_segments():
     found = toxicity.maximal_segments(np.array([0, 2, 9]), np.array([2.0, 3.0, 1.0]), cost=1.0)
     assert found == [(0, 2, 4.0), (9, 9, 1.0)]
