@@ -381,3 +381,29 @@ def test_landing_job_puts_every_message_in_one_output(spark, scratch):
     landed = courses.read_landed(spark, f"{scratch}/out", positional=True)
     assert sorted(r["id"] for r in landed.collect()) == [1, 2]
     assert [r["offset"] for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()] == [2]
+
+
+def test_landing_job_reads_its_source_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def deliver(messages):
+        (spark.createDataFrame(messages, "offset long, text string")
+         .select(F.lit("course-orders").alias("topic"), F.lit(0).alias("partition"), "offset",
+                 F.col("text").cast("binary").alias("value"), F.lit("2026-03-01").cast("timestamp").alias("timestamp"))
+         .coalesce(1).write.mode("append").parquet(f"{scratch}/in"))
+        records = courses.topic_stream(spark, f"{scratch}/in", drop_copies=False)
+        courses.start_landing_job(spark, records.mapInArrow(counted, records.schema), f"{scratch}/out",
+                                  f"{scratch}/ck").awaitTermination()
+
+    # Made-up messages: a copy, a record without a value, an empty one and one cut short.
+    deliver([(0, '{"id": 1}'), (0, '{"id": 1}'), (1, None), (2, ""), (3, '{"id": 3')])
+    assert read.value == 5
+    # Records that were delivered before, the one without a value too, are not landed again.
+    deliver([(0, '{"id": 1}'), (1, '{"id": 2}'), (2, ""), (4, '{"id": 4}'), (5, None)])
+    assert sorted(r["id"] for r in courses.read_landed(spark, f"{scratch}/out").collect()) == [1, 4]
+    assert_same_rows(courses.read_landing_quarantine(spark, f"{scratch}/out"), [(0, 2, ""), (0, 3, '{"id": 3')])
