course_orders_enrich_job: read the source once

Symptom: For each micro-batch, the job that adds list prices read all its messages twice.
Evidence: The plan had two scans of the source, one of them only for the bitmaps of delivered offsets.
Fix: Parsed messages are cached first, as before, and the bitmaps are made from them. Only messages that are set aside keep their text in the cache. From the second micro-batch on, the source is read once more, to find the bitmaps to compare with.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 721 -> 476 s, shuffle 0.60 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 1.32 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2064 -> 1876 s, shuffle 3.57 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 26.08 -> 7.68 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 533 -> 580 s, shuffle 0.60 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 1.32 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -43,19 +43,20 @@ def start_priced_orders(records: DataFrame, catalog: DataFrame, output_path: str
     """
     keep_orders, set_aside = batch_writer(f"{output_path}/orders"), batch_writer(f"{output_path}/quarantine")
 
-    def price(batch: DataFrame, batch_id: int) -> None:
-        messages = batch.where("value is not null").select(*_RECORD, F.col("value").cast("string").alias("value"))
+    def parse(batch: DataFrame) -> DataFrame:
+        kept = ["topic", *_RECORD]
+        messages = batch.select(*kept, F.col("value").cast("string").alias("value"))
         fields, bad = typed_fields(PAID_FIELDS)
-        parsed = with_parsed_json(messages, "value", [*_RECORD, "value"]).select(
-            *_RECORD, "value", *fields, bad.alias("bad")).persist()
-        try:
-            keep_orders(parsed.where("not bad").drop("value", "bad").join(list_prices(catalog), "name", "left")
-                        .select(*_RECORD, *[name for name, _, _ in PAID_FIELDS], "course_id", "list_price"), batch_id)
-            set_aside(parsed.where("bad").select(*_RECORD, "value"), batch_id)
-        finally:
-            parsed.unpersist()
-
-    writer = (records.writeStream.foreachBatch(first_copies(f"{output_path}/copies", price))
+        # Only messages that are set aside are written as text.
+        return with_parsed_json(messages, "value", [*kept, "value"]).select(
+            *kept, F.when(bad, F.col("value")).alias("value"), *fields, bad.alias("bad"))
+
+    def price(parsed: DataFrame, batch_id: int) -> None:
+        keep_orders(parsed.where("not bad").drop("topic", "value", "bad").join(list_prices(catalog), "name", "left")
+                    .select(*_RECORD, *[name for name, _, _ in PAID_FIELDS], "course_id", "list_price"), batch_id)
+        set_aside(parsed.where("bad and value is not null").select(*_RECORD, "value"), batch_id)
+
+    writer = (records.writeStream.foreachBatch(first_copies(f"{output_path}/copies", price, parse))
               .option("checkpointLocation", checkpoint))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 

@@ -29,3 +29,24 @@ def test_restart_copies_and_shared_names(spark, scratch):
     assert_same_rows(all_rows(spark, f"{scratch}/out/orders"),
                      [(0, 1, 1, "Go", 4.5, 10, 3, 5.0), (0, 3, 0, "Go ", 0.0, None, None, None), (0, 6, 0, None, 0.0, None, None, None)])
     assert sorted(r[1] for r in spark_rows(all_rows(spark, f"{scratch}/out/quarantine"))) == [4, 5]
+
+
+def test_source_is_read_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    # Made-up messages: a copy, a record without a value, an empty one and one cut short.
+    made_up = [(0, '{"name":"Go"}'), (0, '{"name":"Go"}'), (1, None), (2, ""), (3, '{"id":3')]
+    spark.createDataFrame([("course-orders", 0, at, text if text is None else text.encode()) for at, text in made_up],
+                          "topic string, partition int, offset long, value binary").coalesce(1).write.parquet(f"{scratch}/in")
+    records = topic_stream(spark, f"{scratch}/in", drop_copies=False)
+    catalog = spark.createDataFrame([(3, "Go", 5.0)], "course_id int, name string, money double")
+    priced_orders.start_priced_orders(records.mapInArrow(counted, records.schema), catalog, f"{scratch}/out",
+                                      f"{scratch}/checkpoint").awaitTermination()
+    assert read.value == len(made_up)
+    assert_same_rows(all_rows(spark, f"{scratch}/out/orders"), [(0, 0, 0, "Go", 0.0, None, 3, 5.0)])
+    assert_same_rows(all_rows(spark, f"{scratch}/out/quarantine"), [(0, 2, ""), (0, 3, '{"id":3')])
